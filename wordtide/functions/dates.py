@@ -9,10 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DIGITS = r"^[0-9]+$"
-_DAY_WITH_TIME = r"^[0-9]+(T.*)?$"
+# \A and \z anchor the whole text ('$' would also accept a trailing line break); (?s) lets
+# '.' run over line breaks in the time that may follow a 'T'.
+_DIGITS = r"\A[0-9]+\z"
+_DAY_WITH_TIME = r"(?s)\A[0-9]+(T.*)?\z"
 # year-month-day, optionally followed by a space or 'T', hour:minute and an optional :second.
-_POST_TIME = r"^([0-9]+)-([0-9]+)-([0-9]+)(?:[ T]([0-9]+):([0-9]+)(?::([0-9]+))?)?$"
+_POST_TIME = r"\A([0-9]+)-([0-9]+)-([0-9]+)(?:[ T]([0-9]+):([0-9]+)(?::([0-9]+))?)?\z"
 _MICROS_PER_DAY = 86_400_000_000
 
 

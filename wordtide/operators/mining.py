@@ -31,7 +31,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.session import broadcast_if_small, materialize
+from wordtide.session import broadcast_if_small, keep, materialize
 
 _W = "_weight"
 _MIN = "min_count"
@@ -56,13 +56,15 @@ def _thresholded(counts: DataFrame, group_cols: list[str], thresholds: DataFrame
 def mine_itemsets(baskets: DataFrame, group_cols: Sequence[str] = (), *,
                   thresholds: DataFrame | None = None, min_count: int | None = None,
                   items_col: str = "tokens", weight_col: str | None = None,
-                  min_size: int = 1, max_size: int | None = None) -> DataFrame:
+                  min_size: int = 1, max_size: int | None = None,
+                  n_groups: int | None = None) -> DataFrame:
     """Every word set contained in at least ``min_count`` baskets of its group.
 
     ``baskets`` holds ``group_cols`` and ``items_col`` (distinct words; order does not matter)
     and optionally a ``weight_col`` of positive counts. Either ``thresholds`` gives
     ``(group_cols..., min_count)`` per group (groups missing from it, or with a NULL count,
-    yield nothing), or a single ``min_count`` applies to all. Returns
+    yield nothing), or a single ``min_count`` applies to all; ``n_groups`` is the row count of
+    an already computed ``thresholds`` table, which is otherwise materialized here. Returns
     ``(group_cols..., items, freq)`` with ``items`` sorted by code point and sizes from
     ``min_size`` to ``max_size`` (no upper bound by default).
     """
@@ -71,13 +73,17 @@ def mine_itemsets(baskets: DataFrame, group_cols: Sequence[str] = (), *,
         raise ValueError("give exactly one of thresholds and min_count")
     if min_count is not None and min_count < 1:
         min_count = 1
-    n_groups = 1
     if thresholds is not None:
-        thresholds = materialize(thresholds.select(*g, _MIN).where(F.col(_MIN).isNotNull()))
-        n_groups = thresholds.count()
+        thresholds = thresholds.select(*g, _MIN).where(F.col(_MIN).isNotNull())
+        if n_groups is None:
+            thresholds = keep(thresholds)
+            n_groups = thresholds.count()
+    else:
+        n_groups = 1
     weight = F.col(weight_col).cast("long") if weight_col else F.lit(1).cast("long")
 
-    # 1. Merge identical baskets of a group.
+    # 1. Merge identical baskets of a group and give each merged basket a compact id, so the
+    #    shuffles below carry (group, id, word) rather than whole word arrays.
     merged = (baskets
               .select(*g, F.array_sort(F.array_distinct(F.col(items_col))).alias("_basket"),
                       weight.alias(_W))
@@ -85,21 +91,22 @@ def mine_itemsets(baskets: DataFrame, group_cols: Sequence[str] = (), *,
               .groupBy(*g, "_basket").agg(F.sum(_W).alias(_W)))
     if thresholds is not None:
         merged = merged.join(broadcast_if_small(thresholds.select(*g), n_groups), g, "left_semi")
+    with_id = materialize(merged.withColumn("_bid", F.monotonically_increasing_id()))
+    words = with_id.select(*g, "_bid", _W, F.explode("_basket").alias("_word"))
 
     # 2. Frequent words per group; keep only those in each basket and merge again.
-    words = merged.select(*g, "_basket", _W, F.explode("_basket").alias("_word"))
     singles = words.groupBy(*g, "_word").agg(F.sum(_W).alias("freq"))
-    singles = materialize(_thresholded(singles, g, thresholds, min_count, n_groups))
+    singles = keep(_thresholded(singles, g, thresholds, min_count, n_groups))
     n_singles = singles.count()
     results: list[DataFrame] = []
-    empty = merged.select(*g, F.col("_basket").alias("items"), F.col(_W).alias("freq")).where(F.lit(False))
+    empty = singles.select(*g, F.array("_word").alias("items"), "freq").where(F.lit(False))
     if min_size <= 1 and n_singles:
         results.append(singles.select(*g, F.array("_word").alias("items"), "freq"))
     if n_singles == 0 or (max_size is not None and max_size <= 1):
         return _union(results, empty)
     kept = words.join(broadcast_if_small(singles.select(*g, "_word"), n_singles),
                       g + ["_word"], "left_semi")
-    pruned = (kept.groupBy(*g, "_basket")
+    pruned = (kept.groupBy(*g, "_bid")
               .agg(F.array_sort(F.collect_list("_word")).alias("_rest"), F.max(_W).alias(_W))
               .where(F.size("_rest") >= 2)
               .groupBy(*g, "_rest").agg(F.sum(_W).alias(_W)))
@@ -117,7 +124,7 @@ def mine_itemsets(baskets: DataFrame, group_cols: Sequence[str] = (), *,
                 .select(*g, _W, F.concat("_prefix", F.array("_word")).alias("_prefix"),
                         F.slice("_rest", F.col("_pos") + 2, F.size("_rest") - F.col("_pos") - 1).alias("_rest")))
         counts = cand.groupBy(*g, "_prefix").agg(F.sum(_W).alias("freq"))
-        frequent = materialize(_thresholded(counts, g, thresholds, min_count, n_groups))
+        frequent = keep(_thresholded(counts, g, thresholds, min_count, n_groups))
         n_frequent = frequent.count()
         if n_frequent == 0:
             break

@@ -67,13 +67,15 @@ def window_calendar(baskets: DataFrame, day_col: str = "day", days: int = 4, sli
 
 
 def assign_windows(baskets: DataFrame, calendar: DataFrame, day_col: str = "day",
-                   days: int = 4) -> DataFrame:
+                   days: int = 4, n_windows: int | None = None) -> DataFrame:
     """Each basket once per window covering its day (``days`` windows at most).
 
-    The calendar is materialized and broadcast when its row count is within the limit.
+    The calendar is broadcast when its row count (counted here unless given) is within the limit.
     """
-    cal = materialize(calendar.select("window_start"))
-    n_windows = cal.count()
+    cal = calendar.select("window_start")
+    if n_windows is None:
+        cal = materialize(cal)
+        n_windows = cal.count()
     return (baskets.where(F.col(day_col).isNotNull())
             .withColumn("window_start", F.explode(F.sequence(F.date_sub(day_col, days - 1), F.col(day_col))))
             .join(broadcast_if_small(cal, n_windows), "window_start", "left_semi"))

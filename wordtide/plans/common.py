@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wordtide.operators.cleaning import clean_posts
+from wordtide.session import spread
 from wordtide.sources.baskets import mining_baskets, parse_baskets
 from wordtide.sources.tables import (
     load_stop_list, read_export_lines, read_posts_raw, read_stop_words, read_stored_baskets,
@@ -13,11 +14,11 @@ from wordtide.sources.tables import (
 
 
 def posts_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_posts_raw(spark, table_path(data_dir, "posts_raw"))
+    return spread(read_posts_raw(spark, table_path(data_dir, "posts_raw")))
 
 
 def export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_export_lines(spark, table_path(data_dir, "export_lines"))
+    return spread(read_export_lines(spark, table_path(data_dir, "export_lines")))
 
 
 def stop_list(spark: SparkSession, data_dir: str) -> list[str]:
@@ -30,12 +31,12 @@ def watch_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored baskets as row_index, tokens (stored order), day."""
-    return parse_baskets(read_stored_baskets(spark, table_path(data_dir, "stored_baskets")))
+    return parse_baskets(spread(read_stored_baskets(spark, table_path(data_dir, "stored_baskets"))))
 
 
 def baskets_for_mining(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored baskets as row_index, distinct sorted tokens, day."""
-    return mining_baskets(read_stored_baskets(spark, table_path(data_dir, "stored_baskets")))
+    return mining_baskets(spread(read_stored_baskets(spark, table_path(data_dir, "stored_baskets"))))
 
 
 def cleaned_posts(spark: SparkSession, data_dir: str, keep=("post_id",)) -> DataFrame:

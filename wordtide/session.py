@@ -39,12 +39,28 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage.
 
-    With a shared checkpoint folder the rows are written there (reliable checkpoint), so a
-    lost executor does not force a recomputation of earlier rounds. Without one the rows are
-    persisted to memory and disk and the lineage stays as the recovery path.
+    With a shared checkpoint folder the rows are written there as a Parquet table and read
+    back: one computation, and a lost executor never forces earlier rounds to be recomputed.
+    (A reliable ``checkpoint()`` would compute the rows twice, once to count and once to write.)
+    Without a shared folder the rows are persisted to memory and disk and the lineage stays
+    the recovery path.
+    """
+    spark = df.sparkSession
+    if checkpoint_dir(spark) is not None:
+        path = scratch_path(spark, "stage")
+        df.write.parquet(path)
+        return spark.read.parquet(path)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    return kept
+
+
+def keep(df: DataFrame) -> DataFrame:
+    """Persist a small derived table (memory, then disk) and compute it once.
+
+    For tables whose lineage is already short, such as one aggregation over a table written by
+    ``materialize``: losing a block costs one cheap recomputation, not a rescan of the input.
     """
-    if checkpoint_dir(df.sparkSession) is not None:
-        return df.checkpoint(eager=True)
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     kept.count()
     return kept
@@ -61,3 +77,15 @@ def bounded_collect(df: DataFrame, limit: int, what: str) -> list:
     if len(rows) > limit:
         raise ValueError(f"{what} has more than {limit} rows; refusing to collect it")
     return rows
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that scans as fewer partitions than the cluster's parallelism.
+
+    A large table scans as many splits and is returned unchanged (no extra shuffle); a small
+    single-file table would otherwise run every narrow step after the scan in a single task.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df

@@ -115,7 +115,7 @@ def records(lines: DataFrame) -> DataFrame:
 
 def _by_header(fields: Column, header: Column, name: str) -> Column:
     pos = F.array_position(header, F.lit(name))
-    return F.when(pos > 0, F.element_at(fields, pos.cast("int")))
+    return F.when(pos > 0, F.try_element_at(fields, pos.cast("int")))
 
 
 def read_posts_csv(lines: DataFrame) -> DataFrame:

@@ -34,6 +34,11 @@ def stored_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_baskets(spread(read_stored_baskets(spark, table_path(data_dir, "stored_baskets"))))
 
 
+def read_stored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored baskets table as stored: row_index, tokens text, date text."""
+    return read_stored_baskets(spark, table_path(data_dir, "stored_baskets"))
+
+
 def baskets_for_mining(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored baskets as row_index, distinct sorted tokens, day."""
     return mining_baskets(spread(read_stored_baskets(spark, table_path(data_dir, "stored_baskets"))))

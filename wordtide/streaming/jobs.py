@@ -226,3 +226,49 @@ def stream_topic_onsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts when a watched topic becomes frequent in a window after not being so the day before."""
     _, alerts = _window_stream(spark, data_dir)
     return alerts.read(spark, _ALERT_SCHEMA)
+
+
+# ---------------------------------------------------------------- incremental batches
+
+# Deliveries are replayed in batches of this many days, in arrival order.
+BATCH_DAYS = 14
+MAX_REPLAY_BATCHES = 100_000
+
+
+def _batch_numbers(df: DataFrame, key) -> list[int]:
+    from wordtide.session import bounded_collect
+    rows = bounded_collect(df.select(key.alias("_b")).distinct(), MAX_REPLAY_BATCHES, "replay batches")
+    return sorted(r["_b"] for r in rows)
+
+
+def incremental_window_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Windowed frequent sets kept current while stored baskets arrive in day-range batches.
+
+    Batches follow the baskets' days (rows without a valid day come last); after each batch
+    only the touched and newly added windows are recomputed.
+    """
+    from wordtide.functions.dates import parse_basket_day
+    from wordtide.streaming.incremental import WindowTopicsTable
+
+    stored = common.spread(common.read_stored(spark, data_dir))
+    day = parse_basket_day("date")
+    first = stored.select(F.min(day)).scalar()
+    batch_of = F.coalesce(F.floor(F.datediff(day, first) / BATCH_DAYS).cast("int"), F.lit(MAX_REPLAY_BATCHES))
+    keyed = keep(stored.withColumn("_b", batch_of))
+    table = WindowTopicsTable(spark, scratch_path(spark, "incremental-windows"))
+    for b in _batch_numbers(keyed, F.col("_b")):
+        table.apply(b, keyed.where(F.col("_b") == b).drop("_b"))
+    return table.result().select(F.col("window_start").cast("date").alias("window_start"), "items", "freq", "support")
+
+
+def merge_post_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert raw deliveries into a posts table keyed by post id, in ingest-day batches."""
+    from wordtide.streaming.incremental import PostsTable
+
+    raw = common.posts_raw(spark, data_dir)
+    first = raw.select(F.min(utc_day("ingest_ts"))).scalar()
+    keyed = keep(raw.withColumn("_b", F.floor(F.datediff(utc_day("ingest_ts"), first) / BATCH_DAYS).cast("int")))
+    table = PostsTable(spark, scratch_path(spark, "posts-table"))
+    for b in _batch_numbers(keyed, F.col("_b")):
+        table.merge(keyed.where(F.col("_b") == b).drop("_b"))
+    return table.posts()

@@ -279,3 +279,38 @@ def approx_topic_user_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     sets = keep(mine_corpus(baskets.select("tokens"), GLOBAL_SUPPORT, min_size=2))
     return post_ops.topic_user_spread(baskets, sets, exact=False)
 
+
+
+# ---------------------------------------------------------------- approximate and model-based
+
+def approx_word_counts(spark: SparkSession, data_dir: str, error: float = 0.001) -> DataFrame:
+    """Per word: a Count-Min estimate of its stored posts, never below the true count."""
+    from wordtide.operators.approx import count_min_word_counts
+    return count_min_word_counts(_baskets(spark, data_dir), error)
+
+
+def approx_distinct_words_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per four-day window: the estimated vocabulary size."""
+    from wordtide.operators.approx import distinct_words_per_window
+    baskets = _baskets(spark, data_dir)
+    cal = keep(window_calendar(baskets, min_support=WINDOW_SUPPORT))
+    return distinct_words_per_window(assign_windows(baskets, cal, n_windows=cal.count()), cal)
+
+
+def approx_global_topics_sampled(spark: SparkSession, data_dir: str, error: float = 0.001) -> DataFrame:
+    """Whole-corpus topics estimated from a sample sized for the given error on support."""
+    from wordtide.operators.approx import sampled_frequent_itemsets
+    return sampled_frequent_itemsets(_baskets(spark, data_dir), GLOBAL_SUPPORT, error)
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of cleaned raw posts with nearly equal word sets (MinHash LSH, no pairwise step)."""
+    from wordtide.operators.approx import near_duplicate_groups as groups
+    return groups(common.cleaned_posts(spark, data_dir))
+
+
+def lda_topic_model(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Per stored post: its main LDA topic, that topic's weight and the whole topic mixture."""
+    from wordtide.operators.topic_model import fit_topic_model
+    per_doc, _ = fit_topic_model(_baskets(spark, data_dir), k=k)
+    return per_doc

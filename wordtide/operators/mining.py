@@ -26,15 +26,52 @@ so the semi join broadcasts them after a size check and falls back to a shuffle
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.session import broadcast_if_small, keep, materialize
 
+# The per-group tail runs in Python workers; ship this module's code with it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _W = "_weight"
 _MIN = "min_count"
+# Once a round's rows number at most this many, each group finishes its remaining rounds in one
+# task (``_finish_group``): the count is checked first, so no task receives more rows than this.
+LOCAL_TAIL_ROWS = 200_000
+
+
+def _finish_group(key_cols: list[str]):
+    """Grow every prefix of one group to completion in memory; emit (key..., items, freq)."""
+    import pandas as pd
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        min_count = int(pdf[_MIN].iloc[0])
+        keys = {c: pdf[c].iloc[0] for c in key_cols}
+        rows = [(tuple(p), list(r), int(w)) for p, r, w in zip(pdf["_prefix"], pdf["_rest"], pdf[_W])]
+        found: list[tuple[list[str], int]] = []
+        while rows:
+            counts: dict[tuple, int] = {}
+            grown = []
+            for prefix, rest, w in rows:
+                for i, word in enumerate(rest):
+                    key = prefix + (word,)
+                    counts[key] = counts.get(key, 0) + w
+                    if i + 1 < len(rest):
+                        grown.append((key, rest[i + 1:], w))
+            frequent = {k: c for k, c in counts.items() if c >= min_count}
+            found.extend((list(k), c) for k, c in frequent.items())
+            rows = [r for r in grown if r[0] in frequent]
+        out = pd.DataFrame({"items": [f[0] for f in found], "freq": [f[1] for f in found]})
+        for c, v in keys.items():
+            out[c] = v
+        return out[key_cols + ["items", "freq"]]
+
+    return run
 
 
 def support_threshold(min_support: float, n: Column | str) -> Column:
@@ -119,6 +156,10 @@ def mine_itemsets(baskets: DataFrame, group_cols: Sequence[str] = (), *,
     # 3-4. One round per set size.
     size = 1
     while True:
+        n_state = state.count()
+        if n_state <= LOCAL_TAIL_ROWS and (max_size is None) and min_size <= size + 1:
+            results.append(_local_tail(state, g, thresholds, min_count, n_groups))
+            break
         size += 1
         cand = (state.select(*g, _W, "_prefix", F.posexplode("_rest").alias("_pos", "_word"), "_rest")
                 .select(*g, _W, F.concat("_prefix", F.array("_word")).alias("_prefix"),
@@ -139,6 +180,23 @@ def mine_itemsets(baskets: DataFrame, group_cols: Sequence[str] = (), *,
     return _union(results, empty)
 
 
+def _local_tail(state: DataFrame, g: list[str], thresholds: DataFrame | None,
+                min_count: int | None, n_groups: int) -> DataFrame:
+    """Finish the remaining rounds of each group in one task per group (state size checked)."""
+    keyed = g or ["_all"]
+    rows = state if g else state.withColumn("_all", F.lit(0))
+    if thresholds is None:
+        rows = rows.withColumn(_MIN, F.lit(int(min_count)).cast("long"))
+    else:
+        rows = rows.join(broadcast_if_small(thresholds.select(*g, _MIN), n_groups), g)
+    fields = [rows.schema[c] for c in keyed]
+    from pyspark.sql import types as T
+    schema = T.StructType(fields + [T.StructField("items", T.ArrayType(T.StringType())),
+                                    T.StructField("freq", T.LongType())])
+    out = keep(rows.groupBy(*keyed).applyInPandas(_finish_group(keyed), schema))
+    return out.drop("_all") if not g else out
+
+
 def _union(parts: list[DataFrame], empty: DataFrame) -> DataFrame:
     out = empty
     for p in parts:

@@ -66,7 +66,8 @@ def _finish_group(key_cols: list[str]):
             frequent = {k: c for k, c in counts.items() if c >= min_count}
             found.extend((list(k), c) for k, c in frequent.items())
             rows = [r for r in grown if r[0] in frequent]
-        out = pd.DataFrame({"items": [f[0] for f in found], "freq": [f[1] for f in found]})
+        out = pd.DataFrame({"items": pd.Series([f[0] for f in found], dtype=object),
+                            "freq": pd.Series([f[1] for f in found], dtype="int64")})
         for c, v in keys.items():
             out[c] = v
         return out[key_cols + ["items", "freq"]]

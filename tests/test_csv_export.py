@@ -84,3 +84,15 @@ def test_sf_exports_match_python_csv(spark, sf_dir):
         files[f].append(line)
     lines = spark.read.parquet(os.path.join(sf_dir, "export_lines.parquet"))
     assert _spark_records(read_posts_csv(lines)) == _python_records(files)
+
+
+def test_csv_file_reader_dialects(spark, tmp_path):
+    from wordtide.sources.csv_files import read_posts_csv_files
+    # A made-up export file: one post with a quoted line break, one with doubled quotes.
+    (tmp_path / "posts.csv").write_text(
+        'user,date,text,src\nu,2020-07-25 10:00:00,"line one\nline two",web\n'
+        'u,2020-07-25 11:00:00,"say ""hi"", ok",web\n')
+    default = read_posts_csv_files(spark, str(tmp_path)).collect()
+    multi = read_posts_csv_files(spark, str(tmp_path), multiline=True).collect()
+    assert len(default) == 3 and default[0].text == "line one"
+    assert [r.text for r in multi] == ["line one\nline two", 'say "hi", ok']

@@ -53,9 +53,19 @@ def window_calendar(baskets: DataFrame, day_col: str = "day", days: int = 4, sli
     Columns: window_start, window_end, n_baskets (0 for empty windows), min_count
     (``ceil(min_support * n_baskets)``, NULL when the window is empty).
     """
-    starts = window_starts(baskets, day_col, slide, min_days)
     daily = (baskets.where(F.col(day_col).isNotNull())
-             .groupBy(F.col(day_col).alias("_day")).agg(F.count(F.lit(1)).alias("_n")))
+             .groupBy(F.col(day_col).alias("day")).agg(F.count(F.lit(1)).alias("n")))
+    return calendar_from_daily(daily, days, slide, min_days, min_support)
+
+
+def calendar_from_daily(daily: DataFrame, days: int = 4, slide: int = 1, min_days: int = 3,
+                        min_support: float = 0.004) -> DataFrame:
+    """The window calendar from per-day basket counts ``(day, n)``, one row per day with baskets.
+
+    Incremental jobs keep such counts per batch, so the calendar never needs the baskets.
+    """
+    starts = window_starts(daily.where(F.col("n") > 0), "day", slide, min_days)
+    daily = daily.groupBy(F.col("day").alias("_day")).agg(F.sum("n").alias("_n"))
     per_start = (daily.select(F.explode(F.sequence(F.date_sub("_day", days - 1), F.col("_day")))
                               .alias("window_start"), "_n")
                  .groupBy("window_start").agg(F.sum("_n").alias("_n")))

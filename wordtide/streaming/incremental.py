@@ -10,9 +10,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordtide.functions.dates import parse_basket_day
 from wordtide.operators.posts import merge_post_versions
 from wordtide.operators.topics import windowed_frequent_itemsets
-from wordtide.operators.windows import window_calendar
+from wordtide.operators.windows import calendar_from_daily
 from wordtide.session import bounded_collect, keep
 from wordtide.sources.baskets import mining_baskets
 from wordtide.sources.tables import POSTS_RAW_SCHEMA, STORED_BASKETS_SCHEMA
@@ -59,10 +60,11 @@ class PostsTable:
 class WindowTopicsTable:
     """Per-window frequent word sets kept current as stored baskets arrive in batches.
 
-    ``apply(batch_id, rows)`` stores the batch's rows, then recomputes only the windows whose
-    days received rows and the windows the batch added to the calendar (a batch extending the
-    span adds windows); every other window's result is untouched. Results are partitioned by
-    window, and a recomputed window replaces its partition. A batch id already committed is
+    ``apply(batch_id, rows)`` stores the batch's rows partitioned by day, then recomputes only
+    the windows whose days received rows and the windows the batch added to the calendar (a
+    batch extending the span adds windows), reading only those windows' days; every other
+    window's result is untouched. The calendar comes from per-day counts. Results are
+    partitioned by window, and a recomputed window replaces its partition. A batch id already committed is
     skipped, so after a stop the caller simply replays its batches.
     """
 
@@ -78,29 +80,41 @@ class WindowTopicsTable:
         return {r[_BATCH] for r in bounded_collect(log.select(_BATCH).distinct(), MAX_BATCHES, "commit log")}
 
     def _rows(self, batches: set[int]) -> DataFrame:
+        """Received rows of the given batches: row_index, tokens, date, day (the partition)."""
         rows = _read_or_none(self.spark, self.rows_path)
         if rows is None or not batches:
-            return self.spark.createDataFrame([], STORED_BASKETS_SCHEMA)
-        return rows.where(F.col(_BATCH).isin(sorted(batches))).drop(_BATCH)
+            return self.spark.createDataFrame([], STORED_BASKETS_SCHEMA).withColumn("day", F.lit(None).cast("date"))
+        return (rows.where(F.col(_BATCH).isin(sorted(batches))).drop(_BATCH)
+                .withColumn("day", F.col("day").cast("date")))
+
+    def _calendar(self, batches: set[int]) -> DataFrame:
+        # Per-day counts read only the day partition values of the received rows.
+        daily = (self._rows(batches).where(F.col("day").isNotNull())
+                 .groupBy("day").agg(F.count(F.lit(1)).alias("n")))
+        return calendar_from_daily(daily, self.days, min_support=self.min_support)
 
     def apply(self, batch_id: int, rows: DataFrame) -> None:
         done = self.committed()
         if batch_id in done:
             return
-        (rows.select(*STORED_BASKETS_SCHEMA.fieldNames()).withColumn(_BATCH, F.lit(int(batch_id)))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(_BATCH)
+        parsed = rows.select(*STORED_BASKETS_SCHEMA.fieldNames()).withColumn("day", parse_basket_day("date"))
+        (parsed.withColumn(_BATCH, F.lit(int(batch_id)))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(_BATCH, "day")
          .parquet(self.rows_path))
-        before = mining_baskets(self._rows(done))
-        after = keep(mining_baskets(self._rows(done | {batch_id})))
-        new_days = mining_baskets(self._rows({batch_id})).where(F.col("day").isNotNull()).select("day").distinct()
-        cal_after = keep(window_calendar(after, days=self.days, min_support=self.min_support))
-        cal_before = window_calendar(before, days=self.days, min_support=self.min_support).select("window_start")
+        cal_after = keep(self._calendar(done | {batch_id}))
+        cal_before = self._calendar(done).select("window_start")
+        new_days = self._rows({batch_id}).where(F.col("day").isNotNull()).select("day").distinct()
         touched = (new_days.select(F.explode(F.sequence(F.date_sub("day", self.days - 1), F.col("day")))
                                    .alias("window_start")))
+        added = cal_after.select("window_start").join(cal_before, "window_start", "left_anti")
         affected = keep(cal_after.select("window_start")
-                        .join(touched.unionByName(cal_after.select("window_start").join(cal_before, "window_start", "left_anti"))
-                              .distinct(), "window_start", "left_semi"))
-        sets = windowed_frequent_itemsets(after, self.min_support, self.days,
+                        .join(touched.unionByName(added).distinct(), "window_start", "left_semi"))
+        # Only the days of the affected windows are read again (rows are partitioned by day).
+        lo = affected.select(F.min("window_start")).scalar()
+        hi = affected.select(F.date_add(F.max("window_start"), self.days - 1)).scalar()
+        window_rows = mining_baskets(self._rows(done | {batch_id}).where(F.col("day").between(lo, hi))
+                                     .select(*STORED_BASKETS_SCHEMA.fieldNames()))
+        sets = windowed_frequent_itemsets(window_rows, self.min_support, self.days,
                                           calendar=cal_after.join(affected, "window_start", "left_semi"))
         # A recomputed window with no frequent set still replaces its partition, by an empty marker row.
         marker = affected.select("window_start", F.lit(None).cast("array<string>").alias("items"),

@@ -20,7 +20,7 @@ from wordtide.functions.dates import parse_post_time, utc_day, utc_hour_start, u
 from wordtide.operators.cleaning import annotate_posts, extraction_funnel
 from wordtide.operators.mining import match_itemsets
 from wordtide.operators.topics import windowed_frequent_itemsets
-from wordtide.operators.windows import window_calendar
+from wordtide.operators.windows import calendar_from_daily
 from wordtide.plans import common
 from wordtide.session import keep, scratch_path
 from wordtide.streaming.state import BatchTable, first_deliveries, posts_stream, run_available
@@ -159,6 +159,7 @@ def stream_hourly_post_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 _BASKET_SCHEMA = T.StructType([T.StructField("day", T.DateType()),
                                T.StructField("tokens", T.ArrayType(T.StringType()))])
 _WINDOWS_SCHEMA = T.StructType([T.StructField("window_start", T.DateType())])
+_DAILY_SCHEMA = T.StructType([T.StructField("day", T.DateType()), T.StructField("n", T.LongType())])
 _TOPICS_SCHEMA = T.StructType([T.StructField("window_start", T.DateType()),
                                T.StructField("items", T.ArrayType(T.StringType())),
                                T.StructField("freq", T.LongType()), T.StructField("support", T.DoubleType())])
@@ -175,13 +176,14 @@ def _window_stream(spark: SparkSession, data_dir: str, min_support: float = 0.00
     """
     base = scratch_path(spark, "stream-windows")
     baskets, progress = BatchTable(f"{base}/baskets"), BatchTable(f"{base}/progress")
+    daily = BatchTable(f"{base}/daily")
     emitted, topics_out, alerts = (BatchTable(f"{base}/emitted"), BatchTable(f"{base}/topics"),
                                    BatchTable(f"{base}/alerts"))
     watch = keep(common.watch_topics(spark, data_dir))
 
     def emit(batch_id: int, final: bool) -> None:
-        seen = baskets.read(spark, _BASKET_SCHEMA, before=batch_id + 1)
-        cal = keep(window_calendar(seen, days=WINDOW_DAYS, min_support=min_support))
+        cal = keep(calendar_from_daily(daily.read(spark, _DAILY_SCHEMA, before=batch_id + 1),
+                                       WINDOW_DAYS, min_support=min_support))
         closing = cal.select("window_start")
         if not final:
             wm = progress.read(spark, _PROGRESS_SCHEMA, before=batch_id + 1).select(F.max("max_ingest")).scalar()
@@ -189,6 +191,11 @@ def _window_stream(spark: SparkSession, data_dir: str, min_support: float = 0.00
         done_before = emitted.read(spark, _WINDOWS_SCHEMA, before=batch_id)
         new = keep(closing.join(done_before, "window_start", "left_anti"))
         emitted.write(new, batch_id)
+        # Only the days of the windows being emitted are read (baskets are partitioned by day).
+        lo = new.select(F.min("window_start")).scalar()
+        hi = new.select(F.date_add(F.max("window_start"), WINDOW_DAYS - 1)).scalar()
+        seen = (baskets.read(spark, _BASKET_SCHEMA, before=batch_id + 1)
+                .withColumn("day", F.col("day").cast("date")).where(F.col("day").between(lo, hi)))
         sets = keep(windowed_frequent_itemsets(seen, min_support, WINDOW_DAYS,
                                                calendar=cal.join(new, "window_start", "left_semi")))
         topics_out.write(sets, batch_id)
@@ -205,8 +212,10 @@ def _window_stream(spark: SparkSession, data_dir: str, min_support: float = 0.00
         alerts.write(onset, batch_id)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        kept = _on_time_days(batch.where(F.col("reason").isNull()))
-        baskets.write(kept.where(~F.col("_late")).select("day", "tokens"), batch_id)
+        kept = keep(_on_time_days(batch.where(F.col("reason").isNull())).where(~F.col("_late")))
+        baskets.write(kept.select("day", "tokens"), batch_id, by=("day",))
+        daily.write(kept.groupBy("day").agg(F.count(F.lit(1)).alias("n")), batch_id)
+        kept.unpersist()
         progress.write(batch.agg(F.max("ingest_ts").alias("max_ingest")), batch_id)
         emit(batch_id, final=False)
 

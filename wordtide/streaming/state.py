@@ -66,10 +66,11 @@ class BatchTable:
     def __init__(self, path: str):
         self.path = path
 
-    def write(self, df: DataFrame, batch_id: int) -> None:
+    def write(self, df: DataFrame, batch_id: int, by: tuple[str, ...] = ()) -> None:
+        """Write one batch; ``by`` adds partition columns (for example the day) below the batch."""
         (df.withColumn(BATCH_COL, F.lit(int(batch_id)))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BATCH_COL).parquet(self.path))
+         .partitionBy(BATCH_COL, *by).parquet(self.path))
 
     def read(self, spark: SparkSession, schema: T.StructType, before: int | None = None) -> DataFrame:
         """All committed rows (optionally only batches before ``before``), without the batch column."""

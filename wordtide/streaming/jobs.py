@@ -112,6 +112,7 @@ def stream_daily_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 _HOUR_POSTS_SCHEMA = T.StructType([T.StructField("hour_start", T.TimestampType()),
                                    T.StructField("user_name", T.StringType()),
                                    T.StructField("is_retweet", T.BooleanType())])
+_HOUR_POSTS_STORED = T.StructType(_HOUR_POSTS_SCHEMA.fields + [T.StructField("_hour_day", T.DateType())])
 _PROGRESS_SCHEMA = T.StructType([T.StructField("max_ingest", T.TimestampType())])
 _HOURS_SCHEMA = T.StructType([T.StructField("hour_start", T.TimestampType())])
 
@@ -123,26 +124,39 @@ def _hour_volume(posts: DataFrame) -> DataFrame:
 
 
 def stream_hourly_post_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Posts per hour of posting; each hour is emitted once it closes (7 hours after it starts)."""
+    """Posts per hour of posting; each hour is emitted once it closes (7 hours after it starts).
+
+    On-time posts are kept partitioned by the day of their hour, and the hours seen per batch
+    apart, so closing an hour reads only the posts of the days being closed.
+    """
     base = scratch_path(spark, "stream-hourly")
-    posts, progress = BatchTable(f"{base}/posts"), BatchTable(f"{base}/progress")
-    emitted, output = BatchTable(f"{base}/emitted"), BatchTable(f"{base}/volume")
+    posts, hours_seen = BatchTable(f"{base}/posts"), BatchTable(f"{base}/hours")
+    progress, emitted, output = (BatchTable(f"{base}/progress"), BatchTable(f"{base}/emitted"),
+                                 BatchTable(f"{base}/volume"))
     lateness = F.expr(f"INTERVAL {HOUR_LATENESS_HOURS} HOURS")
 
     def emit(batch_id: int, final: bool) -> None:
-        seen = posts.read(spark, _HOUR_POSTS_SCHEMA, before=batch_id + 1)
-        hours = seen.select("hour_start").distinct()
+        hours = hours_seen.read(spark, _HOURS_SCHEMA, before=batch_id + 1).distinct()
         if not final:
             wm = progress.read(spark, _PROGRESS_SCHEMA, before=batch_id + 1).select(F.max("max_ingest")).scalar()
             hours = hours.where(F.col("hour_start") + lateness <= wm)
         new = keep(hours.join(emitted.read(spark, _HOURS_SCHEMA, before=batch_id), "hour_start", "left_anti"))
         emitted.write(new, batch_id)
+        lo = new.select(utc_day(F.min("hour_start"))).scalar()
+        hi = new.select(utc_day(F.max("hour_start"))).scalar()
+        seen = (posts.read(spark, _HOUR_POSTS_STORED, before=batch_id + 1)
+                .where(F.col("_hour_day").cast("date").between(lo, hi)).drop("_hour_day"))
         output.write(_hour_volume(seen.join(new, "hour_start", "left_semi")), batch_id)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         timed = batch.withColumn("hour_start", utc_hour_start(parse_post_time("date")))
-        on_time = timed.where(F.col("hour_start").isNotNull() & (F.col("ingest_ts") < F.col("hour_start") + lateness))
-        posts.write(on_time.select("hour_start", "user_name", "is_retweet"), batch_id)
+        on_time = keep(timed.where(F.col("hour_start").isNotNull()
+                                   & (F.col("ingest_ts") < F.col("hour_start") + lateness))
+                       .select("hour_start", "user_name", "is_retweet",
+                               utc_day("hour_start").alias("_hour_day")))
+        posts.write(on_time, batch_id, by=("_hour_day",))
+        hours_seen.write(on_time.select("hour_start").distinct(), batch_id)
+        on_time.unpersist()
         progress.write(batch.agg(F.max("ingest_ts").alias("max_ingest")), batch_id)
         emit(batch_id, final=False)
 

@@ -8,8 +8,6 @@ import math
 import random
 from collections import Counter
 
-from pyspark.sql import functions as F
-
 from wordtide.operators.mining import frequent_itemsets, mine_itemsets
 from wordtide.operators.rules import association_rules, closed_itemsets, maximal_itemsets
 from wordtide.operators.topics import persistent_from_windowed, topic_series, windowed_frequent_itemsets

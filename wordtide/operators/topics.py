@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordtide.operators.mining import filter_itemset_size, match_itemsets, mine_itemsets
+from wordtide.operators.mining import match_itemsets, mine_itemsets
 from wordtide.operators.windows import assign_windows, window_calendar
 from wordtide.session import broadcast_if_small, keep
 
@@ -138,9 +138,3 @@ def persistent_from_windowed(windowed: DataFrame, min_windows: int = 8, max_wind
     counts = windowed.groupBy("items").agg(F.count(F.lit(1)).alias("n_windows"))
     return filter_persistence_band(counts, min_windows, max_windows)
 
-
-__all__ = [
-    "filter_itemset_size", "filter_persistence_band", "itemset_window_counts",
-    "persistence_class", "persistent_from_windowed", "topic_frequency_series", "topic_series",
-    "topic_window_grid", "window_drift", "window_runs", "windowed_frequent_itemsets",
-]

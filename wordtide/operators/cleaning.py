@@ -55,7 +55,18 @@ def annotate_posts(raw: DataFrame, stopwords: Iterable[str], text_col: str = "te
         .when(~in_period("day", year, months), F.lit(REASONS[3]))
         .when(F.size("tokens") == 0, F.lit(REASONS[4]))
     )
-    return out.withColumn("reason", reason)
+    return computed_once(out.withColumn("reason", reason))
+
+
+def computed_once(df: DataFrame) -> DataFrame:
+    """Make later filters read ``df``'s computed columns instead of recomputing them.
+
+    The optimizer pushes a filter on a computed column below the projection that computes it,
+    inlining the expression: the word pipeline would run twice (filter and output) and inside
+    the scan, before any repartition. Passing the row through a one-row generator (``inline``
+    of a one-element array) fixes the evaluation point: filters on its output stay above it.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
 def clean_posts(raw: DataFrame, stopwords: Iterable[str], keep: Sequence[str] = ("post_id",),
@@ -65,7 +76,8 @@ def clean_posts(raw: DataFrame, stopwords: Iterable[str], keep: Sequence[str] =
 
     Every kept input row gives one basket; copies are not merged.
     """
-    ann = annotate_posts(raw, stopwords, text_col, date_col, year, months)
+    needed = list(dict.fromkeys([*keep, text_col, date_col]))
+    ann = annotate_posts(raw.select(*needed), stopwords, text_col, date_col, year, months)
     return ann.where(F.col("reason").isNull()).select(*keep, "day", "tokens")
 
 
@@ -74,7 +86,8 @@ def quarantine_posts(raw: DataFrame, stopwords: Iterable[str],
                      date_col: str = "date", year: int = 2020,
                      months: tuple[int, int] = (7, 8)) -> DataFrame:
     """Every row the cleaning drops, with the first rule it fails."""
-    ann = annotate_posts(raw, stopwords, text_col, date_col, year, months)
+    needed = list(dict.fromkeys([*keep, text_col, date_col]))
+    ann = annotate_posts(raw.select(*needed), stopwords, text_col, date_col, year, months)
     return ann.where(F.col("reason").isNotNull()).select(*keep, "reason")
 
 

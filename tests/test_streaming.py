@@ -62,7 +62,8 @@ def test_incremental_windows_equal_full_recompute_and_replay_is_noop(spark, smal
         table.apply(i, b)
     table.apply(0, batches[0])  # replay of a committed batch
     full = windowed_frequent_itemsets(mining_baskets(stored))
-    key = lambda r: (r.window_start, tuple(r.items), r.freq)
+    def key(r):
+        return (r.window_start, tuple(r.items), r.freq)
     got = sorted(key(r) for r in table.result().withColumn("window_start", F.col("window_start").cast("date")).collect())
     assert got == sorted(key(r) for r in full.collect())
 

@@ -62,6 +62,7 @@ CASES = [
     ("stream_window_topics", S.stream_window_topics, X.STREAM_WINDOW_TOPICS_SQL),
     ("stream_topic_onsets", S.stream_topic_onsets, X.STREAM_TOPIC_ONSETS_SQL),
     ("incremental_window_topics", S.incremental_window_topics, X.INCREMENTAL_WINDOW_TOPICS_SQL),
+    ("stream_late_posts", S.stream_late_posts, X.STREAM_LATE_POSTS_SQL),
 ]
 
 

@@ -570,3 +570,7 @@ WHERE p.window_start = (SELECT min(window_start) FROM calendar)
    OR NOT EXISTS (SELECT 1 FROM present q WHERE q.topic = p.topic AND q.window_start = p.window_start - INTERVAL 1 DAY)"""
 
 INCREMENTAL_WINDOW_TOPICS_SQL = WINDOWED_FREQUENT_ITEMSETS_SQL
+
+STREAM_LATE_POSTS_SQL = f"""WITH {_STREAM_BASKETS}
+SELECT day, count(*)::BIGINT AS n_late FROM fclean
+WHERE epoch_us(ingest_ts) >= epoch_us((day + INTERVAL 4 DAY)::TIMESTAMP) GROUP BY day"""

@@ -314,3 +314,10 @@ def lda_topic_model(spark: SparkSession, data_dir: str, k: int = 10) -> DataFram
     from wordtide.operators.topic_model import fit_topic_model
     per_doc, _ = fit_topic_model(_baskets(spark, data_dir), k=k)
     return per_doc
+
+
+def lda_topic_words(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Each LDA topic's ten heaviest words, to read what the topics of the model are about."""
+    from wordtide.operators.topic_model import fit_topic_model
+    _, terms = fit_topic_model(_baskets(spark, data_dir), k=k)
+    return terms

@@ -88,8 +88,8 @@ _WORDS_SCHEMA = T.StructType([T.StructField("day", T.DateType()), T.StructField(
 _LATE_SCHEMA = T.StructType([T.StructField("day", T.DateType()), T.StructField("n_late", T.LongType())])
 
 
-def stream_daily_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running per-day word counts of on-time cleaned posts; late posts are counted apart."""
+def _daily_word_stream(spark: SparkSession, data_dir: str) -> tuple[BatchTable, BatchTable]:
+    """Run the per-day word counting stream; returns its (word counts, late posts) tables."""
     base = scratch_path(spark, "stream-words")
     words, late = BatchTable(f"{base}/words"), BatchTable(f"{base}/late")
 
@@ -103,10 +103,22 @@ def stream_daily_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     kept = _cleaned_firsts(spark, data_dir).where(F.col("reason").isNull()).select("day", "tokens", "ingest_ts")
     run_available(kept.writeStream.foreachBatch(on_batch), f"{base}/checkpoint")
+    return words, late
+
+
+def stream_daily_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running per-day word counts of on-time cleaned posts; late posts are counted apart."""
+    words, _ = _daily_word_stream(spark, data_dir)
     return (words.read(spark, _WORDS_SCHEMA).groupBy("day", "word")
             .agg(F.sum("n_posts").cast("long").alias("n_posts")))
 
 
+def stream_late_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the cleaned posts the word-count stream left out as late."""
+    _, late = _daily_word_stream(spark, data_dir)
+    return late.read(spark, _LATE_SCHEMA).groupBy("day").agg(F.sum("n_late").cast("long").alias("n_late"))
+
+
 # ---------------------------------------------------------------- hourly volume
 
 _HOUR_POSTS_SCHEMA = T.StructType([T.StructField("hour_start", T.TimestampType()),

@@ -96,3 +96,22 @@ def test_csv_file_reader_dialects(spark, tmp_path):
     multi = read_posts_csv_files(spark, str(tmp_path), multiline=True).collect()
     assert len(default) == 3 and default[0].text == "line one"
     assert [r.text for r in multi] == ["line one\nline two", 'say "hi", ok']
+
+
+FIELD = __import__("hypothesis").strategies.text(alphabet='ab ,"\n\'x', max_size=8)
+
+
+def test_random_records_round_trip(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    @settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+    @given(records=st.lists(st.tuples(FIELD, FIELD, FIELD), min_size=1, max_size=6))
+    def check(records):
+        buf = io.StringIO()
+        csv.writer(buf, lineterminator="\n").writerows([("text", "date", "user_name")] + list(records))
+        lines = buf.getvalue().split("\n")[:-1]
+        files = {"r.csv": lines}
+        assert _spark_records(read_posts_csv(_lines(spark, files))) == _python_records(files)
+
+    check()

@@ -32,7 +32,9 @@ _BOM = "﻿"
 # standing for one quote; anything after the closing quote up to the next comma is kept (as
 # lenient readers do). An unquoted field is anything without a comma; a quote inside is literal.
 _QUOTED_BODY = r'(?:[^"]|"")*+'
-_FIELD = rf'(?:"{_QUOTED_BODY}"[^,]*+|[^",][^,]*+|)'
+# (An empty field is one followed by a comma or the end, so that it never takes the comma in
+# front of an opening quote.)
+_FIELD = rf'(?:"{_QUOTED_BODY}"[^,]*+|[^",][^,]*+|(?=,|\z))'
 # A line that starts outside a quoted field ends inside one when its last field opens a quote
 # and never closes it.
 _OPENS_QUOTE = rf'\A(?:{_FIELD},)*+"{_QUOTED_BODY}\z'

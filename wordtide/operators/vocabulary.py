@@ -31,7 +31,8 @@ def daily_word_counts(baskets: DataFrame) -> DataFrame:
     dated = baskets.where(F.col("day").isNotNull())
     per_day = dated.groupBy("day").agg(F.count(F.lit(1)).alias("_n_day"))
     counts = _words(dated, "day").groupBy("day", "word").agg(F.count(F.lit(1)).alias("n_baskets"))
-    return (counts.join(F.broadcast(per_day), "day")
+    # One row per day: adaptive execution broadcasts it from its measured size.
+    return (counts.join(per_day, "day")
             .select("day", "word", "n_baskets", (F.col("n_baskets") / F.col("_n_day")).alias("share")))
 
 

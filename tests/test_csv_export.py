@@ -115,3 +115,14 @@ def test_random_records_round_trip(spark):
         assert _spark_records(read_posts_csv(_lines(spark, files))) == _python_records(files)
 
     check()
+
+
+def test_default_dialect_splits_quoted_breaks_and_quarantine_lists_bad_records(spark):
+    from wordtide.sources.csv_export import malformed_records, read_posts_csv_default
+    lines = _lines(spark, {"a.csv": FILE_A})
+    default = {r.line_no: r for r in read_posts_csv_default(lines).collect()}
+    # The post whose text holds a line break comes out as two rows, each with part of it.
+    assert default[2].text == '"line one' and default[3].text == 'line two"'
+    assert 6 not in default  # blank line
+    bad = sorted((r.record_no, r.line_no, r.n_fields, r.n_header) for r in malformed_records(lines).collect())
+    assert bad == [(5, 8, 2, 3), (6, 9, 4, 3)]

@@ -128,3 +128,13 @@ def test_rules_closed_and_maximal_brute_force(spark):
     big = {s for s in want if len(s) >= 2}
     assert closed == {s for s in big if not any(set(s) < set(t) and want[t] == want[s] for t in want)}
     assert maximal == {s for s in big if not any(set(s) < set(t) for t in want)}
+
+
+def test_threshold_is_computed_in_doubles(spark):
+    # 0.07 * 100 is 7.000000000000001 in doubles, so the threshold is 8, not 7.
+    rows = [["a", "b"]] * 7 + [["c"]] * 93
+    df = spark.createDataFrame([(r,) for r in rows], "tokens ARRAY<STRING>")
+    assert {tuple(r.items) for r in frequent_itemsets(df, 0.07).collect()} == {("c",)}
+    rows8 = [["a", "b"]] * 8 + [["c"]] * 92
+    df8 = spark.createDataFrame([(r,) for r in rows8], "tokens ARRAY<STRING>")
+    assert ("a", "b") in {tuple(r.items) for r in frequent_itemsets(df8, 0.07).collect()}

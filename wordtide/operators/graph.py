@@ -1,10 +1,11 @@
-"""Connected components of large graphs by iterative minimum-label propagation.
+"""Connected components of large graphs by alternating star joins.
 
-Each round every node takes the smallest label among itself and its neighbours; a round is a
-join of the edge list with the labels plus a grouped minimum, which combines partially before
-the shuffle, so a hub node adjacent to a third of the graph does not stall one task. Labels are
-written out every round, which bounds the lineage, and rounds stop when no label changes. The
-number of rounds is at most the largest component diameter.
+Every round points each node's larger neighbours at its smallest neighbour, then does the same for
+its smaller ones (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014). Paths halve,
+so the rounds grow with the logarithm of the longest chain. A node's smallest neighbour is a grouped
+minimum, which combines partially before the shuffle, and the join that follows can split a hub. Each
+round's links are written out, which bounds the lineage, and the round before is removed. Rounds
+stop when the links no longer change.
 """
 
 from __future__ import annotations
@@ -12,28 +13,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.session import materialize
+from wordtide.session import Scratch
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = 1000) -> DataFrame:
+def _point_at_smallest(links: DataFrame) -> DataFrame:
+    """Links ``(a, b)`` joined by ``m``, the smallest of ``a`` and its neighbours."""
+    return links.join(links.groupBy("a").agg(F.min(F.least("a", "b")).alias("m")), "a")
+
+
+def _checksum(links: DataFrame) -> tuple:
+    return tuple(links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first())
+
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Component label (the smallest node id in the component) of every node on an edge.
 
-    Node ids may be of any orderable type. Returns ``(node, component)``.
+    Node ids may be of any orderable type; edges with a null end are passed over. Returns
+    ``(node, component)``.
     """
-    both = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(
-        F.col("a").isNotNull() & F.col("b").isNotNull())
-    undirected = materialize(both.unionByName(both.select(F.col("b").alias("a"), F.col("a").alias("b")))
-                             .where(F.col("a") != F.col("b")).distinct())
-    nodes = both.select(F.col("a").alias("node")).unionByName(both.select(F.col("b").alias("node"))).distinct()
-    labels = materialize(nodes.withColumn("component", F.col("node")))
-    for _ in range(max_rounds):
-        pulled = (undirected.join(labels.withColumnRenamed("node", "b"), "b")
-                  .select(F.col("a").alias("node"), "component"))
-        nxt = materialize(labels.unionByName(pulled).groupBy("node").agg(F.min("component").alias("component")))
-        changed = (nxt.join(labels.withColumnRenamed("component", "_old"), "node")
-                   .where(F.col("component") != F.col("_old")).limit(1).count())
-        labels = nxt
-        if changed == 0:
-            break
-    return labels
+    given = (edges.select(F.greatest(src, dst).alias("a"), F.least(src, dst).alias("b"))
+             .where(F.col(src).isNotNull() & F.col(dst).isNotNull()).distinct())
+    given = Scratch(given, "edges").table
+    links, seen = Scratch(given.where("a != b"), "links"), None
+    while (now := _checksum(links.table)) != seen:
+        seen = now
+        both = links.table.unionByName(links.table.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        large = _point_at_smallest(both).where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        small = _point_at_smallest(large)
+        links = links.replace(small.select("a", F.col("m").alias("b"))
+                              .unionByName(small.where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b")))
+                              .distinct())
+    members = links.table.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    nodes = given.select(F.col("a").alias("node")).unionByName(given.select(F.col("b").alias("node"))).distinct()
+    return nodes.join(members, "node", "left").select("node", F.coalesce("component", "node").alias("component"))

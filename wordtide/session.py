@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark import StorageLevel
@@ -13,46 +15,55 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The cluster-wide checkpoint folder named by the session, or None when none is set."""
-    found = spark.sparkContext.getCheckpointDir()
-    if found:
-        return found
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    if conf:
-        spark.sparkContext.setCheckpointDir(conf)
-        return spark.sparkContext.getCheckpointDir()
-    return None
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The checkpoint folder that the session names in ``spark.checkpoint.dir``.
+
+    On a cluster it must be set, to a folder that all executors share. A local session without one
+    gets a temporary folder.
+    """
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        named = spark.conf.get("spark.checkpoint.dir", None)
+        if not named and not re.match(r"local(\[|$)", context.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors; "
+                               "jobs write intermediate tables there")
+        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="wordtide-"))
+    return context.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint folder for tables a job writes for itself."""
-    base = checkpoint_dir(spark)
-    if base is None:
-        raise RuntimeError(
-            "set spark.checkpoint.dir to a folder shared by all executors; "
-            "jobs write intermediate tables there"
-        )
-    return f"{base.rstrip('/')}/wordtide-{name}-{uuid.uuid4().hex}"
+    return f"{checkpoint_dir(spark).rstrip('/')}/wordtide-{name}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage.
+class Scratch:
+    """A table written to the shared checkpoint folder: computed once, its lineage cut.
 
-    With a shared checkpoint folder the rows are written there as a Parquet table and read
-    back: one computation, and a lost executor never forces earlier rounds to be recomputed.
-    (A reliable ``checkpoint()`` would compute the rows twice, once to count and once to write.)
-    Without a shared folder the rows are persisted to memory and disk and the lineage stays
-    the recovery path.
+    A lost executor never forces the steps before it to be computed again. (A reliable
+    ``checkpoint()`` would compute the rows twice, once to count and once to write.)
     """
-    spark = df.sparkSession
-    if checkpoint_dir(spark) is not None:
-        path = scratch_path(spark, "stage")
-        df.write.parquet(path)
-        return spark.read.parquet(path)
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    kept.count()
-    return kept
+
+    def __init__(self, df: DataFrame, name: str = "stage"):
+        self.spark, self.name = df.sparkSession, name
+        self._path = scratch_path(self.spark, name)
+        df.write.parquet(self._path)
+        self.table = self.spark.read.schema(df.schema).parquet(self._path)
+
+    def replace(self, df: DataFrame) -> Scratch:
+        """Write ``df``, which may read this table, and then remove this table."""
+        new = Scratch(df, self.name)
+        self.drop()
+        return new
+
+    def drop(self) -> None:
+        """Remove the table's folder, which this object made. Nothing may read the table afterwards."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self._path)
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """``df`` computed once and written to the shared checkpoint folder (see ``Scratch``)."""
+    return Scratch(df).table
 
 
 def keep(df: DataFrame) -> DataFrame:

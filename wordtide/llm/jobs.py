@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wordtide.llm.bpe_codec import decode_ids, encode_texts
 from wordtide.llm.main_text import extract_main_text
+from wordtide.llm.near_duplicates import group_near_duplicates
 from wordtide.llm.pieces import vocabulary_path
 from wordtide.llm.token_counts import count_tokens
 from wordtide.llm.token_files import ids_crc32, read_token_files, write_token_files
@@ -64,3 +65,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     return (extract_main_text(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
             .select("page_id", "url", "text", "n_chars"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint and its group of near copies."""
+    return group_near_duplicates(read_table(spark, data_dir, "documents"))

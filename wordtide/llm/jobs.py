@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from wordtide.llm.bpe_codec import decode_ids, encode_texts
 from wordtide.llm.main_text import extract_main_text
 from wordtide.llm.near_duplicates import group_near_duplicates
+from wordtide.llm.nearest_vectors import search_nearest
 from wordtide.llm.pieces import vocabulary_path
 from wordtide.llm.token_counts import count_tokens
 from wordtide.llm.token_files import ids_crc32, read_token_files, write_token_files
@@ -70,3 +71,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint and its group of near copies."""
     return group_near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth embedding."""
+    return search_nearest(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)

@@ -13,6 +13,7 @@ from wordtide.llm.bpe_codec import decode_ids, encode_texts
 from wordtide.llm.main_text import extract_main_text
 from wordtide.llm.near_duplicates import group_near_duplicates
 from wordtide.llm.nearest_vectors import search_nearest
+from wordtide.llm.personal_data import KINDS, find_personal_data, learn_personal_data
 from wordtide.llm.pieces import vocabulary_path
 from wordtide.llm.token_counts import count_tokens
 from wordtide.llm.token_files import ids_crc32, read_token_files, write_token_files
@@ -76,3 +77,14 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest vectors of every hundredth embedding."""
     return search_nearest(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many finds of each kind a document has by the fixed patterns, and where all finds are."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = find_personal_data(docs, learn_personal_data(docs))
+    places = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+    counts = [F.size(F.filter("base_spans", lambda s, kind=kind: s.kind == kind)).cast("long").alias(f"n_{kind}")
+              for kind in KINDS]
+    return found.select("doc_id", *counts, F.sha2(places("base_spans").cast("binary"), 256).alias("base_sha256"),
+                        places("spans").alias("spans"))

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.llm.bpe_codec import decode_ids, encode_texts
+from wordtide.llm.decontamination import find_contamination
 from wordtide.llm.main_text import extract_main_text
 from wordtide.llm.near_duplicates import group_near_duplicates
 from wordtide.llm.nearest_vectors import search_nearest
@@ -88,3 +89,8 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
               for kind in KINDS]
     return found.select("doc_id", *counts, F.sha2(places("base_spans").cast("binary"), 256).alias("base_sha256"),
                         places("spans").alias("spans"))
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents hold which benchmark items."""
+    return find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))

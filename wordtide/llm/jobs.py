@@ -16,6 +16,7 @@ from wordtide.llm.near_duplicates import group_near_duplicates
 from wordtide.llm.nearest_vectors import search_nearest
 from wordtide.llm.personal_data import KINDS, find_personal_data, learn_personal_data
 from wordtide.llm.pieces import vocabulary_path
+from wordtide.llm.shared_passages import find_shared_passages
 from wordtide.llm.token_counts import count_tokens
 from wordtide.llm.token_files import ids_crc32, read_token_files, write_token_files
 from wordtide.llm.toxicity import fit_toxicity, score_toxicity
@@ -94,3 +95,8 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents hold which benchmark items."""
     return find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def shared_document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that documents share."""
+    return find_shared_passages(read_table(spark, data_dir, "documents"))

@@ -24,7 +24,7 @@ from wordtide.session import Scratch
 
 HASH_SEED = 42
 # Fingerprints that a leaf of the tree is planned for, and those from which the tree is built.
-LEAF_ROWS, SAMPLE_ROWS = 20_000, 40_000
+LEAF_ROWS, SAMPLE_ROWS = 5_000, 40_000
 # Pairs compared at once: what bounds a task's memory.
 BLOCK_PAIRS = 1 << 21
 _HASHES_AT_ONCE = 1 << 16

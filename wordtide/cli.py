@@ -25,7 +25,7 @@ from wordtide.operators.topics import topic_series
 from wordtide.plans.topic_jobs import (
     GLOBAL_SUPPORT, MAX_WINDOWS, MIN_WINDOWS, WINDOW_SUPPORT, corpus_topics, persistent_of, windows_of,
 )
-from wordtide.session import materialize, spread
+from wordtide.session import materialize
 from wordtide.sources.baskets import mining_baskets, read_baskets_csv
 from wordtide.sources.tables import (
     load_stop_list, read_posts_raw, read_stop_words, read_stored_baskets, read_watch_topics,
@@ -35,13 +35,13 @@ from wordtide.sources.writers import write_baskets_csv, write_itemsets_csv, writ
 
 def _stored_baskets(spark: SparkSession, path: str) -> DataFrame:
     if path.rstrip("/").endswith(".parquet"):
-        return mining_baskets(spread(read_stored_baskets(spark, path)))
+        return mining_baskets(read_stored_baskets(spark, path))
     parsed = read_baskets_csv(spark, path)
     return parsed.withColumn("tokens", F.array_sort(F.array_distinct("tokens")))
 
 
 def _clean(spark: SparkSession, posts: str, stop_words: str, out: str) -> DataFrame:
-    raw = spread(read_posts_raw(spark, posts))
+    raw = read_posts_raw(spark, posts)
     stops = load_stop_list(read_stop_words(spark, stop_words))
     annotated = materialize(annotate_posts(raw, stops))
     baskets = annotated.where(F.col("reason").isNull()).select("post_id", "day", "tokens")

@@ -7,19 +7,19 @@
 - ``sampled_frequent_itemsets``: frequent sets mined from a Bernoulli sample whose size is set
   by the wanted error on support, not by the table size.
 - ``near_duplicate_groups``: MinHash signatures and LSH bands (Broder 1997; Indyk and Motwani
-  1998) grouped by connected components, with no pairs of posts formed.
+  1998), whose links are checked by exact similarity and grouped by connected components.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordtide.operators.graph import connected_components
 from wordtide.operators.mining import mine_itemsets, support_threshold
-from wordtide.session import broadcast_if_small, keep
+from wordtide.session import Scratch, keep
 
 
 def count_min_word_counts(baskets: DataFrame, error: float = 0.001, depth: int = 10,
@@ -42,8 +42,7 @@ def count_min_word_counts(baskets: DataFrame, error: float = 0.001, depth: int =
             "_cell", F.pmod(F.xxhash64(F.col("_row"), F.col("word")), F.lit(width)))
 
     sketch = keep(cells(words).groupBy("_row", "_cell").agg(F.count(F.lit(1)).alias("_n")))
-    n_cells = sketch.count()
-    return (cells(words.distinct()).join(broadcast_if_small(sketch, n_cells), ["_row", "_cell"])
+    return (cells(words.distinct()).join(sketch, ["_row", "_cell"])
             .groupBy("word").agg(F.min("_n").alias("n_estimate")))
 
 
@@ -67,12 +66,11 @@ def sampled_frequent_itemsets(baskets: DataFrame, min_support: float = 0.006, er
                               seed: int = 17, min_size: int = 2) -> DataFrame:
     """Sets whose support in a sample reaches ``min_support``: items, support_estimate.
 
-    The sample holds about ``sample_size(error)`` rows; a table no larger is used whole, and the
-    estimates are then exact.
+    Of ``n`` rows the share ``m / (n + m)`` is drawn, with ``m = sample_size(error)``. Drawing without
+    replacement shrinks the spread by the rows not drawn, so the bound holds at every table size.
     """
-    n = baskets.count()
-    m = sample_size(error)
-    part = baskets if n <= m else baskets.sample(fraction=m / n, seed=seed)
+    n, m = baskets.count(), sample_size(error)
+    part = baskets.sample(fraction=m / (n + m), seed=seed)
     part = keep(part.select("tokens"))
     n_part = part.count()
     if n_part == 0:
@@ -86,33 +84,38 @@ def _seeded_hash(seed: int):
     return lambda w: F.xxhash64(F.lit(seed), w)
 
 
-def near_duplicate_groups(posts: DataFrame, key: str = "post_id", n_bands: int = 5,
-                          rows_per_band: int = 4) -> DataFrame:
-    """Groups of posts whose word sets are nearly equal (Jaccard about 0.67 and up by default).
+def near_duplicate_groups(posts: DataFrame, key: str = "post_id", min_jaccard: float = 0.7,
+                          n_bands: int = 8, rows_per_band: int = 4) -> DataFrame:
+    """Groups of posts whose word sets are nearly equal.
 
     Posts with equal word sets are merged first. Each distinct set gets a MinHash signature of
-    ``n_bands * rows_per_band`` values and one bucket per band; every set is linked to the
-    smallest set of each of its buckets (a star, so a bucket holding a third of all sets costs
-    one link per set), and the groups are the connected components of those links. Returns
-    ``(key, group, group_posts, group_sets)`` for posts in groups of two or more posts.
+    ``n_bands * rows_per_band`` values and one bucket per band. Within a bucket every set is compared
+    with the first and with the preceding one, so a bucket holding a third of all sets costs two
+    comparisons per set, and is linked where the exact Jaccard similarity reaches ``min_jaccard``. The
+    groups are the connected components of these links. Returns ``(key, group, group_posts,
+    group_sets)`` for posts in groups of two or more different posts; deliveries of one post count once.
     """
-    sets = keep(posts.where(F.size("tokens") > 0)
-                .groupBy(F.array_sort(F.array_distinct("tokens")).alias("tokens"))
-                .agg(F.min(key).alias("_node"), F.count(F.lit(1)).alias("_posts")))
-    n_hash = n_bands * rows_per_band
-    sig = F.array(*[F.array_min(F.transform("tokens", _seeded_hash(i))) for i in range(n_hash)])
-    bands = (sets.select("_node", sig.alias("_sig"))
-             .select("_node", F.posexplode(F.array(*[
-                 F.xxhash64(F.slice("_sig", b * rows_per_band + 1, rows_per_band)) for b in range(n_bands)]))
-                 .alias("_band", "_bucket")))
-    reps = bands.groupBy("_band", "_bucket").agg(F.min("_node").alias("_rep"))
-    links = bands.join(reps, ["_band", "_bucket"]).select(F.col("_node").alias("src"), F.col("_rep").alias("dst"))
-    labels = connected_components(links.unionByName(sets.select(F.col("_node").alias("src"), F.col("_node").alias("dst"))))
-    grouped = sets.join(labels.withColumnRenamed("node", "_node"), "_node")
-    sizes = grouped.groupBy("component").agg(F.sum("_posts").alias("group_posts"),
-                                             F.count(F.lit(1)).alias("group_sets"))
-    member = posts.select(key, F.array_sort(F.array_distinct("tokens")).alias("tokens")).join(
-        grouped.select("tokens", "component"), "tokens")
-    return (member.join(sizes.where(F.col("group_posts") >= 2), "component")
-            .select(key, F.col("component").alias("group"), F.col("group_posts").cast("long"),
-                    F.col("group_sets").cast("long")))
+    worded = posts.where(F.size("tokens") > 0).select(key, F.array_sort(F.array_distinct("tokens")).alias("tokens")).distinct()
+    sets = Scratch(worded.groupBy("tokens").agg(F.min(key).alias("_first"))
+                   .select("tokens", F.xxhash64("_first", "tokens").alias("_node")), "word-sets").table
+    sig = F.array(*[F.array_min(F.transform("tokens", _seeded_hash(i))) for i in range(n_bands * rows_per_band)])
+    buckets = (sets.withColumn("_sig", sig)
+               .select("_node", "tokens", F.posexplode(F.array(*[
+                   F.xxhash64(F.slice("_sig", b * rows_per_band + 1, rows_per_band)) for b in range(n_bands)]))
+                   .alias("_band", "_bucket")))
+    order = Window.partitionBy("_band", "_bucket").orderBy("_node")
+    member = F.struct("_node", "tokens")
+    pairs = (buckets.select("_node", "tokens", F.lag(member).over(order).alias("_previous"),
+                            F.first(member).over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("_lead"))
+             .where("_previous is not null")
+             .select("_node", "tokens", F.explode(F.array("_previous", "_lead")).alias("_other")))
+    common = F.size(F.array_intersect("tokens", "_other.tokens"))
+    links = pairs.where(common >= min_jaccard * (F.size("tokens") + F.size("_other.tokens") - common))
+    labels = connected_components(links.select(F.col("_node").alias("src"), F.col("_other._node").alias("dst")))
+    grouped = (sets.join(labels, sets["_node"] == labels["node"], "left")
+               .select("tokens", F.coalesce("component", "_node").alias("group")))
+    member_of = worded.join(grouped, "tokens")
+    sizes = member_of.groupBy("group").agg(F.count_distinct(key).alias("group_posts"),
+                                           F.count_distinct("tokens").alias("group_sets"))
+    return (member_of.select(key, "group").distinct().join(sizes.where("group_posts > 1"), "group")
+            .select(key, "group", "group_posts", "group_sets"))

@@ -1,13 +1,8 @@
-"""Which baskets contain which word sets, as an equi-join on words.
+"""Which baskets contain which word sets, as an equi-join on each set's rarest word.
 
-Given baskets ``(basket_key..., words)`` and sets ``(set_key..., items)``, a basket contains a
-set when every item of the set is among its words. Each basket word is joined to the sets that
-list it; a basket holds a set when the number of joined words equals the set's size. The work is
-proportional to the word occurrences times the sets each word belongs to, and no pairs of
-baskets or pairs of sets are formed.
-
-The sets side (frequent sets, watched topics, rule antecedents) is bounded by the support or
-the watch list, so it is broadcast after a size check.
+A basket that contains a set holds the set's rarest word, so each set is joined to the baskets on that
+word alone, and the rest of the set is checked in place. A basket meets few sets that it does not
+contain, nothing is grouped, and no pairs of baskets or pairs of sets are formed.
 """
 
 from __future__ import annotations
@@ -17,22 +12,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.session import broadcast_if_small, keep
-
 
-def contained_sets(baskets: DataFrame, basket_keys: Sequence[str], sets: DataFrame,
-                   set_keys: Sequence[str], words_col: str = "tokens",
+def contained_sets(baskets: DataFrame, basket_cols: Sequence[str], sets: DataFrame,
+                   set_cols: Sequence[str], words_col: str = "tokens",
                    items_col: str = "items") -> DataFrame:
     """One row per (basket, set) where the basket's words include all of the set's items.
 
-    Returns ``basket_keys + set_keys``. Sets with no items match nothing.
+    Returns ``basket_cols + set_cols``; any columns of either side may be carried along. Sets with
+    no items match nothing.
     """
-    bk, sk = list(basket_keys), list(set_keys)
-    by_word = keep(sets.select(*sk, F.array_distinct(items_col).alias("_items"))
-                   .where(F.size("_items") > 0)
-                   .select(*sk, F.size("_items").alias("_need"), F.explode("_items").alias("_w")))
-    n_links = by_word.count()
-    words = baskets.select(*bk, F.explode(F.array_distinct(words_col)).alias("_w"))
-    hits = words.join(broadcast_if_small(by_word, n_links), "_w")
-    return (hits.groupBy(*bk, *sk).agg(F.count(F.lit(1)).alias("_got"), F.max("_need").alias("_need"))
-            .where(F.col("_got") == F.col("_need")).select(*bk, *sk))
+    wanted = (sets.select(*set_cols, F.array_distinct(items_col).alias("_items")).where(F.size("_items") > 0)
+              .withColumn("_word", F.explode("_items")))
+    uses = (baskets.select(F.explode(F.array_distinct(words_col)).alias("_word"))
+            .join(wanted.select("_word").distinct(), "_word", "left_semi")
+            .groupBy("_word").agg(F.count(F.lit(1)).alias("_uses")))
+    # A set with a word that no basket has matches nothing, and may take that word.
+    rarest = F.min_by("_word", F.struct(F.coalesce("_uses", F.lit(0)), "_word"))
+    anchored = wanted.join(uses, "_word", "left").groupBy(*set_cols, "_items").agg(rarest.alias("_word"))
+    return (baskets.select(*basket_cols, F.col(words_col).alias("_words"),
+                           F.explode(F.array_distinct(words_col)).alias("_word"))
+            .join(anchored, "_word").where(F.size(F.array_except("_items", "_words")) == 0)
+            .select(*basket_cols, *set_cols))

@@ -16,63 +16,25 @@ Pei et al., "PrefixSpan", ICDE 2001) and prunes with downward closure (Agrawal a
    later word to the prefix, the new prefixes are counted per group (partial aggregation
    before the shuffle, so hot prefixes are combined map-side), and a semi join keeps only the
    rows whose prefix reached the group's ``min_count``;
-4. the surviving rows are checkpointed and the next round starts, until no prefix survives.
+4. the surviving rows are written to the shared checkpoint folder, the round before is removed, and the
+   next round starts, until no prefix survives.
 
-The rounds number at most the longest basket. Work per round is proportional to the
+The rounds number at most the longest frequent set. Work per round is proportional to the
 occurrences of frequent sets in baskets, which is the output-sensitive minimum for exact
-counting. The frequent sets of one round are bounded by the support, not by the data size,
-so the semi join broadcasts them after a size check and falls back to a shuffle join beyond it.
+counting. Adaptive execution broadcasts a round's frequent sets if they are measured small.
 """
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Sequence
 
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.session import broadcast_if_small, keep, materialize
-
-# The per-group tail runs in Python workers; ship this module's code with it.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from wordtide.session import Scratch
 
 _W = "_weight"
 _MIN = "min_count"
-# Once a round's rows number at most this many, each group finishes its remaining rounds in one
-# task (``_finish_group``): the count is checked first, so no task receives more rows than this.
-LOCAL_TAIL_ROWS = 200_000
-
-
-def _finish_group(key_cols: list[str]):
-    """Grow every prefix of one group to completion in memory; emit (key..., items, freq)."""
-    import pandas as pd
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        min_count = int(pdf[_MIN].iloc[0])
-        keys = {c: pdf[c].iloc[0] for c in key_cols}
-        rows = [(tuple(p), list(r), int(w)) for p, r, w in zip(pdf["_prefix"], pdf["_rest"], pdf[_W])]
-        found: list[tuple[list[str], int]] = []
-        while rows:
-            counts: dict[tuple, int] = {}
-            grown = []
-            for prefix, rest, w in rows:
-                for i, word in enumerate(rest):
-                    key = prefix + (word,)
-                    counts[key] = counts.get(key, 0) + w
-                    if i + 1 < len(rest):
-                        grown.append((key, rest[i + 1:], w))
-            frequent = {k: c for k, c in counts.items() if c >= min_count}
-            found.extend((list(k), c) for k, c in frequent.items())
-            rows = [r for r in grown if r[0] in frequent]
-        out = pd.DataFrame({"items": pd.Series([f[0] for f in found], dtype=object),
-                            "freq": pd.Series([f[1] for f in found], dtype="int64")})
-        for c, v in keys.items():
-            out[c] = v
-        return out[key_cols + ["items", "freq"]]
-
-    return run
 
 
 def support_threshold(min_support: float, n: Column | str) -> Column:
@@ -83,26 +45,26 @@ def support_threshold(min_support: float, n: Column | str) -> Column:
 
 
 def _thresholded(counts: DataFrame, group_cols: list[str], thresholds: DataFrame | None,
-                 min_count: int | None, n_groups: int) -> DataFrame:
+                 min_count: int | None) -> DataFrame:
+    """The counted sets that reach their group's threshold, written out once."""
     if thresholds is None:
-        return counts.where(F.col("freq") >= F.lit(int(min_count)))
-    thr = broadcast_if_small(thresholds.select(*group_cols, _MIN), n_groups)
-    return (counts.join(thr, group_cols, "inner")
-            .where(F.col("freq") >= F.col(_MIN)).drop(_MIN))
+        kept = counts.where(F.col("freq") >= F.lit(int(min_count)))
+    else:
+        kept = (counts.join(thresholds.select(*group_cols, _MIN), group_cols)
+                .where(F.col("freq") >= F.col(_MIN)).drop(_MIN))
+    return Scratch(kept, "frequent-sets").table
 
 
 def mine_itemsets(baskets: DataFrame, group_cols: Sequence[str] = (), *,
                   thresholds: DataFrame | None = None, min_count: int | None = None,
                   items_col: str = "tokens", weight_col: str | None = None,
-                  min_size: int = 1, max_size: int | None = None,
-                  n_groups: int | None = None) -> DataFrame:
+                  min_size: int = 1, max_size: int | None = None) -> DataFrame:
     """Every word set contained in at least ``min_count`` baskets of its group.
 
     ``baskets`` holds ``group_cols`` and ``items_col`` (distinct words; order does not matter)
     and optionally a ``weight_col`` of positive counts. Either ``thresholds`` gives
     ``(group_cols..., min_count)`` per group (groups missing from it, or with a NULL count,
-    yield nothing), or a single ``min_count`` applies to all; ``n_groups`` is the row count of
-    an already computed ``thresholds`` table, which is otherwise materialized here. Returns
+    yield nothing), or a single ``min_count`` applies to all. Returns
     ``(group_cols..., items, freq)`` with ``items`` sorted by code point and sizes from
     ``min_size`` to ``max_size`` (no upper bound by default).
     """
@@ -112,12 +74,7 @@ def mine_itemsets(baskets: DataFrame, group_cols: Sequence[str] = (), *,
     if min_count is not None and min_count < 1:
         min_count = 1
     if thresholds is not None:
-        thresholds = thresholds.select(*g, _MIN).where(F.col(_MIN).isNotNull())
-        if n_groups is None:
-            thresholds = keep(thresholds)
-            n_groups = thresholds.count()
-    else:
-        n_groups = 1
+        thresholds = Scratch(thresholds.select(*g, _MIN).where(F.col(_MIN).isNotNull()), "thresholds").table
     weight = F.col(weight_col).cast("long") if weight_col else F.lit(1).cast("long")
 
     # 1. Merge identical baskets of a group and give each merged basket a compact id, so the
@@ -128,27 +85,24 @@ def mine_itemsets(baskets: DataFrame, group_cols: Sequence[str] = (), *,
               .where(F.size("_basket") > 0)
               .groupBy(*g, "_basket").agg(F.sum(_W).alias(_W)))
     if thresholds is not None:
-        merged = merged.join(broadcast_if_small(thresholds.select(*g), n_groups), g, "left_semi")
-    with_id = materialize(merged.withColumn("_bid", F.monotonically_increasing_id()))
-    words = with_id.select(*g, "_bid", _W, F.explode("_basket").alias("_word"))
+        merged = merged.join(thresholds.select(*g), g, "left_semi")
+    with_id = Scratch(merged.withColumn("_bid", F.monotonically_increasing_id()), "baskets")
+    words = with_id.table.select(*g, "_bid", _W, F.explode("_basket").alias("_word"))
 
     # 2. Frequent words per group; keep only those in each basket and merge again.
     singles = words.groupBy(*g, "_word").agg(F.sum(_W).alias("freq"))
-    singles = keep(_thresholded(singles, g, thresholds, min_count, n_groups))
-    n_singles = singles.count()
-    results: list[DataFrame] = []
-    empty = singles.select(*g, F.array("_word").alias("items"), "freq").where(F.lit(False))
-    if min_size <= 1 and n_singles:
-        results.append(singles.select(*g, F.array("_word").alias("items"), "freq"))
-    if n_singles == 0 or (max_size is not None and max_size <= 1):
-        return _union(results, empty)
-    kept = words.join(broadcast_if_small(singles.select(*g, "_word"), n_singles),
+    singles = _thresholded(singles, g, thresholds, min_count)
+    results = [singles.select(*g, F.array("_word").alias("items"), "freq").where(F.lit(min_size <= 1))]
+    if singles.isEmpty() or (max_size is not None and max_size <= 1):
+        with_id.drop()
+        return _union(results)
+    kept = words.join(singles.select(*g, "_word"),
                       g + ["_word"], "left_semi")
     pruned = (kept.groupBy(*g, "_bid")
               .agg(F.array_sort(F.collect_list("_word")).alias("_rest"), F.max(_W).alias(_W))
               .where(F.size("_rest") >= 2)
               .groupBy(*g, "_rest").agg(F.sum(_W).alias(_W)))
-    state = materialize(
+    state = with_id.replace(
         pruned.select(*g, _W, F.posexplode("_rest").alias("_pos", "_word"), "_rest")
         .select(*g, _W, F.array("_word").alias("_prefix"),
                 F.slice("_rest", F.col("_pos") + 2, F.size("_rest") - F.col("_pos") - 1).alias("_rest"))
@@ -156,51 +110,25 @@ def mine_itemsets(baskets: DataFrame, group_cols: Sequence[str] = (), *,
 
     # 3-4. One round per set size.
     size = 1
-    while True:
-        n_state = state.count()
-        if n_state <= LOCAL_TAIL_ROWS and (max_size is None) and min_size <= size + 1:
-            results.append(_local_tail(state, g, thresholds, min_count, n_groups))
-            break
+    while max_size is None or size < max_size:
         size += 1
-        cand = (state.select(*g, _W, "_prefix", F.posexplode("_rest").alias("_pos", "_word"), "_rest")
+        cand = (state.table.select(*g, _W, "_prefix", F.posexplode("_rest").alias("_pos", "_word"), "_rest")
                 .select(*g, _W, F.concat("_prefix", F.array("_word")).alias("_prefix"),
                         F.slice("_rest", F.col("_pos") + 2, F.size("_rest") - F.col("_pos") - 1).alias("_rest")))
-        counts = cand.groupBy(*g, "_prefix").agg(F.sum(_W).alias("freq"))
-        frequent = keep(_thresholded(counts, g, thresholds, min_count, n_groups))
-        n_frequent = frequent.count()
-        if n_frequent == 0:
+        frequent = _thresholded(cand.groupBy(*g, "_prefix").agg(F.sum(_W).alias("freq")), g, thresholds, min_count)
+        if frequent.isEmpty():
             break
         if size >= min_size:
             results.append(frequent.select(*g, F.col("_prefix").alias("items"), "freq"))
-        if max_size is not None and size >= max_size:
-            break
-        state = materialize(
-            cand.where(F.size("_rest") > 0)
-            .join(broadcast_if_small(frequent.select(*g, "_prefix"), n_frequent),
-                  g + ["_prefix"], "left_semi"))
-    return _union(results, empty)
+        state = state.replace(cand.where(F.size("_rest") > 0)
+                              .join(frequent.select(*g, "_prefix"), g + ["_prefix"], "left_semi"))
+    state.drop()
+    return _union(results)
 
 
-def _local_tail(state: DataFrame, g: list[str], thresholds: DataFrame | None,
-                min_count: int | None, n_groups: int) -> DataFrame:
-    """Finish the remaining rounds of each group in one task per group (state size checked)."""
-    keyed = g or ["_all"]
-    rows = state if g else state.withColumn("_all", F.lit(0))
-    if thresholds is None:
-        rows = rows.withColumn(_MIN, F.lit(int(min_count)).cast("long"))
-    else:
-        rows = rows.join(broadcast_if_small(thresholds.select(*g, _MIN), n_groups), g)
-    fields = [rows.schema[c] for c in keyed]
-    from pyspark.sql import types as T
-    schema = T.StructType(fields + [T.StructField("items", T.ArrayType(T.StringType())),
-                                    T.StructField("freq", T.LongType())])
-    out = keep(rows.groupBy(*keyed).applyInPandas(_finish_group(keyed), schema))
-    return out.drop("_all") if not g else out
-
-
-def _union(parts: list[DataFrame], empty: DataFrame) -> DataFrame:
-    out = empty
-    for p in parts:
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
@@ -221,37 +149,18 @@ def frequent_itemsets(baskets: DataFrame, min_support: float = 0.006, items_col:
                          min_size=min_size, max_size=max_size)
 
 
-def filter_itemset_size(itemsets: DataFrame, min_size: int = 2, max_size: int | None = None,
-                        items_col: str = "items") -> DataFrame:
-    """Keep sets of ``min_size`` to ``max_size`` words."""
-    cond = F.size(items_col) >= min_size
-    if max_size is not None:
-        cond = cond & (F.size(items_col) <= max_size)
-    return itemsets.where(cond)
-
-
-def union_itemsets(*itemsets: DataFrame) -> DataFrame:
-    """UNION ALL of separately mined results; duplicates stay."""
-    out = itemsets[0]
-    for d in itemsets[1:]:
-        out = out.unionByName(d)
-    return out
-
-
 def match_itemsets(itemsets: DataFrame, watchlist: DataFrame, items_col: str = "items") -> DataFrame:
     """Pair each watched topic with the sets that match it.
 
     ``exact`` topics match a set equal to their terms (as a set): an equi-join on the sorted
     terms. Other topics match every set containing all their terms: sets are joined on their
     words to the topic's smallest term, then checked for containment. The watch list is
-    broadcast after a size check.
+    small, and adaptive execution may broadcast it.
     """
     wl = watchlist.select("topic", F.array_sort(F.array_distinct("terms")).alias("_terms"), "exact")
-    n_watch = wl.count()
-    exact = broadcast_if_small(wl.where("exact").select("topic", F.col("_terms").alias(items_col)), n_watch)
+    exact = wl.where("exact").select("topic", F.col("_terms").alias(items_col))
     by_equal = itemsets.join(exact, items_col, "inner")
-    sup = broadcast_if_small(
-        wl.where(~F.col("exact")).select("topic", "_terms", F.array_min("_terms").alias("_anchor")), n_watch)
+    sup = wl.where(~F.col("exact")).select("topic", "_terms", F.array_min("_terms").alias("_anchor"))
     by_superset = (itemsets.withColumn("_anchor", F.explode(items_col))
                    .join(sup, "_anchor", "inner")
                    .where(F.size(F.array_except("_terms", items_col)) == 0)

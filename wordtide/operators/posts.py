@@ -85,12 +85,11 @@ def arrival_lag_profile(raw: DataFrame) -> DataFrame:
 def topic_user_spread(baskets: DataFrame, sets: DataFrame, exact: bool = True) -> DataFrame:
     """Per set: freq, distinct named users behind it, and its top user (ties to the smallest name).
 
-    ``baskets`` holds a unique ``_row`` key, ``user_name`` and ``tokens``; ``sets`` holds
+    ``baskets`` holds ``user_name`` and ``tokens``; ``sets`` holds
     ``items`` and ``freq``. With ``exact`` false, ``n_users_estimate`` (HyperLogLog++, 1% relative
     standard deviation) replaces the exact distinct count and top-user columns.
     """
-    hits = contained_sets(baskets, ["_row"], sets.select("items"), ["items"])
-    with_user = hits.join(baskets.select("_row", "user_name"), "_row")
+    with_user = contained_sets(baskets, ["user_name"], sets.select("items"), ["items"])
     if not exact:
         est = with_user.groupBy("items").agg(F.approx_count_distinct("user_name", 0.01).cast("double")
                                              .alias("n_users_estimate"))

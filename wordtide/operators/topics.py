@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wordtide.operators.mining import match_itemsets, mine_itemsets
 from wordtide.operators.windows import assign_windows, window_calendar
-from wordtide.session import broadcast_if_small, keep
+from wordtide.session import keep
 
 
 def windowed_frequent_itemsets(baskets: DataFrame, min_support: float = 0.004, days: int = 4,
@@ -27,12 +27,10 @@ def windowed_frequent_itemsets(baskets: DataFrame, min_support: float = 0.004, d
     if calendar is None:
         calendar = window_calendar(baskets, day_col, days, slide, min_days, min_support)
     cal = keep(calendar)
-    n_windows = cal.count()
-    assigned = assign_windows(baskets.select(day_col, items_col), cal, day_col, days, n_windows)
+    assigned = assign_windows(baskets.select(day_col, items_col), cal, day_col, days)
     mined = mine_itemsets(assigned, ["window_start"], thresholds=cal.select("window_start", "min_count"),
-                          items_col=items_col, min_size=min_size, max_size=max_size,
-                          n_groups=n_windows)
-    sizes = broadcast_if_small(cal.select("window_start", "n_baskets"), n_windows)
+                          items_col=items_col, min_size=min_size, max_size=max_size)
+    sizes = cal.select("window_start", "n_baskets")
     return (mined.join(sizes, "window_start")
             .select("window_start", "items", "freq",
                     (F.col("freq") / F.col("n_baskets")).alias("support")))

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.operators.mining import support_threshold
-from wordtide.session import broadcast_if_small, materialize
 
 
 def slice_days(baskets: DataFrame, start, days: int = 4, day_col: str = "day") -> DataFrame:
@@ -77,15 +76,8 @@ def calendar_from_daily(daily: DataFrame, days: int = 4, slide: int = 1, min_day
 
 
 def assign_windows(baskets: DataFrame, calendar: DataFrame, day_col: str = "day",
-                   days: int = 4, n_windows: int | None = None) -> DataFrame:
-    """Each basket once per window covering its day (``days`` windows at most).
-
-    The calendar is broadcast when its row count (counted here unless given) is within the limit.
-    """
-    cal = calendar.select("window_start")
-    if n_windows is None:
-        cal = materialize(cal)
-        n_windows = cal.count()
+                   days: int = 4) -> DataFrame:
+    """Each basket once per window covering its day (``days`` windows at most)."""
     return (baskets.where(F.col(day_col).isNotNull())
             .withColumn("window_start", F.explode(F.sequence(F.date_sub(day_col, days - 1), F.col(day_col))))
-            .join(broadcast_if_small(cal, n_windows), "window_start", "left_semi"))
+            .join(calendar.select("window_start"), "window_start", "left_semi"))

@@ -92,15 +92,13 @@ def post_topic_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     baskets = _baskets(spark, data_dir)
     persistent = persistent_of(baskets).select("items")
     dated = baskets.where(F.col("day").isNotNull())
-    hits = contained_sets(dated, ["row_index"], persistent, ["items"])
-    return hits.join(dated.select("row_index", "day"), "row_index").select("row_index", "day", "items")
+    return contained_sets(dated, ["row_index", "day"], persistent, ["items"])
 
 
 def _term_hits_per_day(baskets: DataFrame, watch: DataFrame) -> DataFrame:
     """Per topic and day: baskets containing all the topic's terms (days with hits only)."""
-    hits = contained_sets(baskets, ["row_index"], watch.select("topic", F.col("terms").alias("items")), ["topic"])
-    return (hits.join(baskets.select("row_index", "day"), "row_index")
-            .groupBy("topic", "day").agg(F.count(F.lit(1)).alias("n_with_terms")))
+    hits = contained_sets(baskets, ["day"], watch.select("topic", F.col("terms").alias("items")), ["topic"])
+    return (hits.groupBy("topic", "day").agg(F.count(F.lit(1)).alias("n_with_terms")))
 
 
 def watch_topic_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,8 +174,7 @@ def daily_global_topic_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     baskets = _baskets(spark, data_dir)
     sets = keep(corpus_topics(baskets).select("items"))
     dated = baskets.where(F.col("day").isNotNull())
-    hits = contained_sets(dated, ["row_index"], sets, ["items"])
-    per_day = (hits.join(dated.select("row_index", "day"), "row_index")
+    per_day = (contained_sets(dated, ["day"], sets, ["items"])
                .groupBy("items", "day").agg(F.count(F.lit(1)).alias("_n")))
     first = dated.select(F.min("day")).scalar()
     last = dated.select(F.max("day")).scalar()
@@ -212,7 +209,7 @@ def top_words_per_window(spark: SparkSession, data_dir: str, k: int = 20) -> Dat
     """The ``k`` most used words of each four-day window."""
     baskets = _baskets(spark, data_dir)
     cal = keep(window_calendar(baskets, min_support=WINDOW_SUPPORT))
-    return vocabulary.top_words_per_window(assign_windows(baskets, cal, n_windows=cal.count()), k)
+    return vocabulary.top_words_per_window(assign_windows(baskets, cal), k)
 
 
 def word_pair_counts(spark: SparkSession, data_dir: str, min_count: int = 50) -> DataFrame:
@@ -225,7 +222,7 @@ def word_pair_counts(spark: SparkSession, data_dir: str, min_count: int = 50) ->
                                                     F.col("items")[1].alias("word_b"), F.col("freq").alias("n_both"))
     out = (pairs.join(singles.withColumnRenamed("w", "word_a").withColumnRenamed("n", "n_a"), "word_a")
            .join(singles.withColumnRenamed("w", "word_b").withColumnRenamed("n", "n_b"), "word_b"))
-    lift = F.col("n_both") * F.lit(float(n)) / (F.col("n_a") * F.col("n_b"))
+    lift = F.col("n_both") * F.lit(float(n)) / (F.col("n_a").cast("double") * F.col("n_b"))
     return out.select("word_a", "word_b", "n_both", "n_a", "n_b", lift.alias("lift"))
 
 
@@ -294,7 +291,7 @@ def approx_distinct_words_per_window(spark: SparkSession, data_dir: str) -> Data
     from wordtide.operators.approx import distinct_words_per_window
     baskets = _baskets(spark, data_dir)
     cal = keep(window_calendar(baskets, min_support=WINDOW_SUPPORT))
-    return distinct_words_per_window(assign_windows(baskets, cal, n_windows=cal.count()), cal)
+    return distinct_words_per_window(assign_windows(baskets, cal), cal)
 
 
 def approx_global_topics_sampled(spark: SparkSession, data_dir: str, error: float = 0.001) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Session-level helpers: shared checkpoint folder, lineage cuts and size-checked broadcasts."""
+"""Session-level helpers: the shared checkpoint folder and tables computed once."""
 
 from __future__ import annotations
 
@@ -8,12 +8,6 @@ import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest row count we hand to a broadcast join. Anything larger goes through a shuffle join,
-# where adaptive execution can still split skewed keys.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The checkpoint folder that the session names in ``spark.checkpoint.dir``.
@@ -75,28 +69,3 @@ def keep(df: DataFrame) -> DataFrame:
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     kept.count()
     return kept
-
-
-def broadcast_if_small(df: DataFrame, n_rows: int, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when its known row count is within ``limit``."""
-    return F.broadcast(df) if n_rows <= limit else df
-
-
-def bounded_collect(df: DataFrame, limit: int, what: str) -> list:
-    """Collect a small table to the driver after checking it has at most ``limit`` rows."""
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"{what} has more than {limit} rows; refusing to collect it")
-    return rows
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input that scans as fewer partitions than the cluster's parallelism.
-
-    A large table scans as many splits and is returned unchanged (no extra shuffle); a small
-    single-file table would otherwise run every narrow step after the scan in a single task.
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from wordtide.session import bounded_collect
+
 
 POSTS_RAW_SCHEMA = T.StructType([
     T.StructField("post_id", T.LongType()),
@@ -40,11 +40,6 @@ WATCH_TOPICS_SCHEMA = T.StructType([
 
 STOP_WORDS_SCHEMA = T.StructType([T.StructField("word", T.StringType())])
 
-# A stop list is a short fixed vocabulary; it is compiled into the plan as a hash-set lookup,
-# so it must stay small.
-MAX_STOP_WORDS = 100_000
-
-
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -70,7 +65,5 @@ def read_stop_words(spark: SparkSession, path: str) -> DataFrame:
 
 
 def load_stop_list(stop_words: DataFrame) -> list[str]:
-    """The stop words as a Python list, after checking the table is small."""
-    rows = bounded_collect(stop_words.select("word").where("word IS NOT NULL").distinct(),
-                           MAX_STOP_WORDS, "stop word table")
-    return sorted(r.word for r in rows)
+    """The stop words as a Python list: a language's function words, whatever the data."""
+    return sorted(r.word for r in stop_words.select("word").where("word IS NOT NULL").distinct().collect())

@@ -14,13 +14,11 @@ from wordtide.functions.dates import parse_basket_day
 from wordtide.operators.posts import merge_post_versions
 from wordtide.operators.topics import windowed_frequent_itemsets
 from wordtide.operators.windows import calendar_from_daily
-from wordtide.session import bounded_collect, keep
+from wordtide.session import keep
 from wordtide.sources.baskets import mining_baskets
 from wordtide.sources.tables import POSTS_RAW_SCHEMA, STORED_BASKETS_SCHEMA
 
 _BATCH = "_batch"
-# Batch ids are few (one per delivery), so the commit log is read back whole.
-MAX_BATCHES = 1_000_000
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
@@ -73,21 +71,19 @@ class WindowTopicsTable:
         self.rows_path, self.result_path = f"{folder}/rows", f"{folder}/result"
         self.commit_path = f"{folder}/commits"
 
-    def committed(self) -> set[int]:
+    def committed(self) -> DataFrame:
+        """The ids of the batches applied so far."""
         log = _read_or_none(self.spark, self.commit_path)
-        if log is None:
-            return set()
-        return {r[_BATCH] for r in bounded_collect(log.select(_BATCH).distinct(), MAX_BATCHES, "commit log")}
+        return self.spark.createDataFrame([], f"{_BATCH} INT") if log is None else log.select(_BATCH).distinct()
 
-    def _rows(self, batches: set[int]) -> DataFrame:
+    def _rows(self, batches: DataFrame) -> DataFrame:
         """Received rows of the given batches: row_index, tokens, date, day (the partition)."""
         rows = _read_or_none(self.spark, self.rows_path)
-        if rows is None or not batches:
+        if rows is None:
             return self.spark.createDataFrame([], STORED_BASKETS_SCHEMA).withColumn("day", F.lit(None).cast("date"))
-        return (rows.where(F.col(_BATCH).isin(sorted(batches))).drop(_BATCH)
-                .withColumn("day", F.col("day").cast("date")))
+        return rows.join(batches, _BATCH, "left_semi").drop(_BATCH).withColumn("day", F.col("day").cast("date"))
 
-    def _calendar(self, batches: set[int]) -> DataFrame:
+    def _calendar(self, batches: DataFrame) -> DataFrame:
         # Per-day counts read only the day partition values of the received rows.
         daily = (self._rows(batches).where(F.col("day").isNotNull())
                  .groupBy("day").agg(F.count(F.lit(1)).alias("n")))
@@ -95,15 +91,17 @@ class WindowTopicsTable:
 
     def apply(self, batch_id: int, rows: DataFrame) -> None:
         done = self.committed()
-        if batch_id in done:
+        if not done.where(F.col(_BATCH) == batch_id).isEmpty():
             return
+        this = self.spark.createDataFrame([(int(batch_id),)], f"{_BATCH} INT")
+        received = done.unionByName(this)
         parsed = rows.select(*STORED_BASKETS_SCHEMA.fieldNames()).withColumn("day", parse_basket_day("date"))
         (parsed.withColumn(_BATCH, F.lit(int(batch_id)))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(_BATCH, "day")
          .parquet(self.rows_path))
-        cal_after = keep(self._calendar(done | {batch_id}))
+        cal_after = keep(self._calendar(received))
         cal_before = self._calendar(done).select("window_start")
-        new_days = self._rows({batch_id}).where(F.col("day").isNotNull()).select("day").distinct()
+        new_days = self._rows(this).where(F.col("day").isNotNull()).select("day").distinct()
         touched = (new_days.select(F.explode(F.sequence(F.date_sub("day", self.days - 1), F.col("day")))
                                    .alias("window_start")))
         added = cal_after.select("window_start").join(cal_before, "window_start", "left_anti")
@@ -112,7 +110,7 @@ class WindowTopicsTable:
         # Only the days of the affected windows are read again (rows are partitioned by day).
         lo = affected.select(F.min("window_start")).scalar()
         hi = affected.select(F.date_add(F.max("window_start"), self.days - 1)).scalar()
-        window_rows = mining_baskets(self._rows(done | {batch_id}).where(F.col("day").between(lo, hi))
+        window_rows = mining_baskets(self._rows(received).where(F.col("day").between(lo, hi))
                                      .select(*STORED_BASKETS_SCHEMA.fieldNames()))
         sets = windowed_frequent_itemsets(window_rows, self.min_support, self.days,
                                           calendar=cal_after.join(affected, "window_start", "left_semi"))
@@ -121,7 +119,7 @@ class WindowTopicsTable:
                                  F.lit(None).cast("long").alias("freq"), F.lit(None).cast("double").alias("support"))
         (sets.unionByName(marker).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("window_start").parquet(self.result_path))
-        self.spark.createDataFrame([(int(batch_id),)], f"{_BATCH} INT").write.mode("append").parquet(self.commit_path)
+        this.write.mode("append").parquet(self.commit_path)
 
     def result(self) -> DataFrame:
         res = _read_or_none(self.spark, self.result_path)

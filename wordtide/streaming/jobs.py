@@ -4,7 +4,8 @@ Raw posts are read as a stream of Parquet files. Each job keeps its progress in
 folder and writes its output so that a stop and restart at any point neither loses nor repeats
 rows (see ``state``). The functions taking ``(spark, data_dir)`` run the stream over everything
 available under ``data_dir``, end the input (which closes every open window), and return the
-final table. Working folders are taken under the session's shared checkpoint folder.
+final table. They keep their progress in ``folder``; called again with the same folder, a job goes on
+where it stopped. Without one they begin anew under the session's shared checkpoint folder.
 
 Lateness rules are per row, from the post's own day or hour and its first delivery's ingest
 time, so the results do not depend on how the input is cut into micro-batches.
@@ -31,13 +32,13 @@ HOUR_LATENESS_HOURS = 7
 WINDOW_DAYS = 4
 # The raw posts files among the tables of a data folder.
 POSTS_FILES = "posts_raw*.parquet"
-# Batch id used for the final pass that ends the input.
-END_OF_INPUT = 2**31 - 1
+# Batch ids from here on belong to passes that end the input; a resumed stream may end again.
+END_OF_INPUT = 2**30
 
 
 def _cleaned_firsts(spark: SparkSession, data_dir: str) -> DataFrame:
     stops = common.stop_list(spark, data_dir)
-    firsts = first_deliveries(posts_stream(spark, data_dir, POSTS_FILES))
+    firsts = first_deliveries(posts_stream(spark, f"{data_dir}/{POSTS_FILES}"))
     return annotate_posts(firsts, stops)
 
 
@@ -65,16 +66,16 @@ _FUNNEL_SCHEMA = T.StructType([T.StructField(c, T.LongType()) for c in (
     "n_total", "n_complete", "n_three_part", "n_in_period", "n_baskets")] + [T.StructField("ingest_day", T.DateType())])
 
 
-def stream_ingest_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_funnel(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The cleaning funnel per UTC ingest day, updated as rows arrive (every row counts)."""
-    base = scratch_path(spark, "stream-funnel")
+    base = folder or scratch_path(spark, "stream-funnel")
     partials = BatchTable(f"{base}/partials")
     stops = common.stop_list(spark, data_dir)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         partials.write(extraction_funnel(batch, stops, by=[utc_day("ingest_ts").alias("ingest_day")]), batch_id)
 
-    stream = posts_stream(spark, data_dir, POSTS_FILES)
+    stream = posts_stream(spark, f"{data_dir}/{POSTS_FILES}")
     run_available(stream.writeStream.foreachBatch(on_batch), f"{base}/checkpoint")
     counts = [c for c in _FUNNEL_SCHEMA.fieldNames() if c != "ingest_day"]
     return (partials.read(spark, _FUNNEL_SCHEMA).groupBy("ingest_day")
@@ -88,9 +89,9 @@ _WORDS_SCHEMA = T.StructType([T.StructField("day", T.DateType()), T.StructField(
 _LATE_SCHEMA = T.StructType([T.StructField("day", T.DateType()), T.StructField("n_late", T.LongType())])
 
 
-def _daily_word_stream(spark: SparkSession, data_dir: str) -> tuple[BatchTable, BatchTable]:
+def _daily_word_stream(spark: SparkSession, data_dir: str, folder: str | None) -> tuple[BatchTable, BatchTable]:
     """Run the per-day word counting stream; returns its (word counts, late posts) tables."""
-    base = scratch_path(spark, "stream-words")
+    base = folder or scratch_path(spark, "stream-words")
     words, late = BatchTable(f"{base}/words"), BatchTable(f"{base}/late")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -106,16 +107,16 @@ def _daily_word_stream(spark: SparkSession, data_dir: str) -> tuple[BatchTable,
     return words, late
 
 
-def stream_daily_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_word_counts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Running per-day word counts of on-time cleaned posts; late posts are counted apart."""
-    words, _ = _daily_word_stream(spark, data_dir)
+    words, _ = _daily_word_stream(spark, data_dir, folder)
     return (words.read(spark, _WORDS_SCHEMA).groupBy("day", "word")
             .agg(F.sum("n_posts").cast("long").alias("n_posts")))
 
 
-def stream_late_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_late_posts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Per day, the cleaned posts the word-count stream left out as late."""
-    _, late = _daily_word_stream(spark, data_dir)
+    _, late = _daily_word_stream(spark, data_dir, folder)
     return late.read(spark, _LATE_SCHEMA).groupBy("day").agg(F.sum("n_late").cast("long").alias("n_late"))
 
 
@@ -135,13 +136,13 @@ def _hour_volume(posts: DataFrame) -> DataFrame:
         F.count_if(F.coalesce(F.col("is_retweet"), F.lit(False))).alias("n_retweets"))
 
 
-def stream_hourly_post_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_post_volume(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Posts per hour of posting; each hour is emitted once it closes (7 hours after it starts).
 
     On-time posts are kept partitioned by the day of their hour, and the hours seen per batch
     apart, so closing an hour reads only the posts of the days being closed.
     """
-    base = scratch_path(spark, "stream-hourly")
+    base = folder or scratch_path(spark, "stream-hourly")
     posts, hours_seen = BatchTable(f"{base}/posts"), BatchTable(f"{base}/hours")
     progress, emitted, output = (BatchTable(f"{base}/progress"), BatchTable(f"{base}/emitted"),
                                  BatchTable(f"{base}/volume"))
@@ -152,13 +153,13 @@ def stream_hourly_post_volume(spark: SparkSession, data_dir: str) -> DataFrame:
         if not final:
             wm = progress.read(spark, _PROGRESS_SCHEMA, before=batch_id + 1).select(F.max("max_ingest")).scalar()
             hours = hours.where(F.col("hour_start") + lateness <= wm)
-        new = keep(hours.join(emitted.read(spark, _HOURS_SCHEMA, before=batch_id), "hour_start", "left_anti"))
-        emitted.write(new, batch_id)
+        new = keep(hours.join(emitted.read(spark, _HOURS_SCHEMA, but=batch_id), "hour_start", "left_anti"))
         lo = new.select(utc_day(F.min("hour_start"))).scalar()
         hi = new.select(utc_day(F.max("hour_start"))).scalar()
         seen = (posts.read(spark, _HOUR_POSTS_STORED, before=batch_id + 1)
                 .where(F.col("_hour_day").cast("date").between(lo, hi)).drop("_hour_day"))
         output.write(_hour_volume(seen.join(new, "hour_start", "left_semi")), batch_id)
+        emitted.write(new, batch_id)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         timed = batch.withColumn("hour_start", utc_hour_start(parse_post_time("date")))
@@ -172,9 +173,9 @@ def stream_hourly_post_volume(spark: SparkSession, data_dir: str) -> DataFrame:
         progress.write(batch.agg(F.max("ingest_ts").alias("max_ingest")), batch_id)
         emit(batch_id, final=False)
 
-    firsts = first_deliveries(posts_stream(spark, data_dir, POSTS_FILES))
+    firsts = first_deliveries(posts_stream(spark, f"{data_dir}/{POSTS_FILES}"))
     run_available(firsts.writeStream.foreachBatch(on_batch), f"{base}/checkpoint")
-    emit(END_OF_INPUT, final=True)
+    emit(emitted.next_from(spark, END_OF_INPUT), final=True)
     schema = T.StructType([T.StructField("hour_start", T.TimestampType()), T.StructField("n_posts", T.LongType()),
                            T.StructField("n_users", T.LongType()), T.StructField("n_retweets", T.LongType())])
     return output.read(spark, schema)
@@ -193,14 +194,14 @@ _ALERT_SCHEMA = T.StructType([T.StructField("topic", T.StringType()), T.StructFi
                               T.StructField("freq", T.LongType())])
 
 
-def _window_stream(spark: SparkSession, data_dir: str, min_support: float = 0.004) -> tuple[BatchTable, BatchTable]:
+def _window_stream(spark: SparkSession, data_dir: str, folder: str | None, min_support: float = 0.004) -> tuple[BatchTable, BatchTable]:
     """Run the windowed miner over the post stream; returns (frequent sets, onset alerts) tables.
 
     Window s covers days s .. s+3; its last day stops taking posts at midnight UTC starting
     s + 7, so the window is mined and emitted once the largest first-delivery ingest time seen
     reaches that instant. Each emission also writes the watched-topic onsets of its windows.
     """
-    base = scratch_path(spark, "stream-windows")
+    base = folder or scratch_path(spark, "stream-windows")
     baskets, progress = BatchTable(f"{base}/baskets"), BatchTable(f"{base}/progress")
     daily = BatchTable(f"{base}/daily")
     emitted, topics_out, alerts = (BatchTable(f"{base}/emitted"), BatchTable(f"{base}/topics"),
@@ -214,9 +215,8 @@ def _window_stream(spark: SparkSession, data_dir: str, min_support: float = 0.00
         if not final:
             wm = progress.read(spark, _PROGRESS_SCHEMA, before=batch_id + 1).select(F.max("max_ingest")).scalar()
             closing = closing.where(utc_midnight("window_start", WINDOW_DAYS - 1 + DAY_LATENESS_DAYS) <= wm)
-        done_before = emitted.read(spark, _WINDOWS_SCHEMA, before=batch_id)
+        done_before = emitted.read(spark, _WINDOWS_SCHEMA, but=batch_id)
         new = keep(closing.join(done_before, "window_start", "left_anti"))
-        emitted.write(new, batch_id)
         # Only the days of the windows being emitted are read (baskets are partitioned by day).
         lo = new.select(F.min("window_start")).scalar()
         hi = new.select(F.date_add(F.max("window_start"), WINDOW_DAYS - 1)).scalar()
@@ -227,7 +227,8 @@ def _window_stream(spark: SparkSession, data_dir: str, min_support: float = 0.00
         topics_out.write(sets, batch_id)
         # Onsets: a watched topic present in a new window and absent from the window a day
         # earlier, or with no earlier window in the calendar.
-        present = (match_itemsets(topics_out.read(spark, _TOPICS_SCHEMA, before=batch_id + 1), watch)
+        near = topics_out.read(spark, _TOPICS_SCHEMA).where(F.col("window_start").between(F.date_sub(lo, 1), hi))
+        present = (match_itemsets(near, watch)
                    .groupBy("topic", "window_start").agg(F.max("freq").alias("freq")))
         now = present.join(new, "window_start", "left_semi")
         before = present.select("topic", F.date_add("window_start", 1).alias("window_start"))
@@ -236,6 +237,8 @@ def _window_stream(spark: SparkSession, data_dir: str, min_support: float = 0.00
         onset = (now.join(before.withColumn("_was", F.lit(True)), ["topic", "window_start"], "left")
                  .where(F.col("_was").isNull() | ~earlier_exists).select("topic", "window_start", "freq"))
         alerts.write(onset, batch_id)
+        # Written last: a pass that breaks off before this is done again as a whole.
+        emitted.write(new, batch_id)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         kept = keep(_on_time_days(batch.where(F.col("reason").isNull())).where(~F.col("_late")))
@@ -247,19 +250,19 @@ def _window_stream(spark: SparkSession, data_dir: str, min_support: float = 0.00
 
     stream = _cleaned_firsts(spark, data_dir).select("day", "tokens", "ingest_ts", "reason")
     run_available(stream.writeStream.foreachBatch(on_batch), f"{base}/checkpoint")
-    emit(END_OF_INPUT, final=True)
+    emit(emitted.next_from(spark, END_OF_INPUT), final=True)
     return topics_out, alerts
 
 
-def stream_window_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_window_topics(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Frequent word sets per four-day window of on-time streamed posts, emitted as windows close."""
-    topics_out, _ = _window_stream(spark, data_dir)
+    topics_out, _ = _window_stream(spark, data_dir, folder)
     return topics_out.read(spark, _TOPICS_SCHEMA)
 
 
-def stream_topic_onsets(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_topic_onsets(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Alerts when a watched topic becomes frequent in a window after not being so the day before."""
-    _, alerts = _window_stream(spark, data_dir)
+    _, alerts = _window_stream(spark, data_dir, folder)
     return alerts.read(spark, _ALERT_SCHEMA)
 
 
@@ -267,13 +270,13 @@ def stream_topic_onsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Deliveries are replayed in batches of this many days, in arrival order.
 BATCH_DAYS = 14
-MAX_REPLAY_BATCHES = 100_000
+# The batch of rows without a valid day, which come last.
+UNDATED_BATCH = 2**30
 
 
 def _batch_numbers(df: DataFrame, key) -> list[int]:
-    from wordtide.session import bounded_collect
-    rows = bounded_collect(df.select(key.alias("_b")).distinct(), MAX_REPLAY_BATCHES, "replay batches")
-    return sorted(r["_b"] for r in rows)
+    """The replay's batches in order: one number for each stretch of days."""
+    return sorted(r["_b"] for r in df.select(key.alias("_b")).distinct().collect())
 
 
 def incremental_window_topics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -285,10 +288,10 @@ def incremental_window_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     from wordtide.functions.dates import parse_basket_day
     from wordtide.streaming.incremental import WindowTopicsTable
 
-    stored = common.spread(common.read_stored(spark, data_dir))
+    stored = common.read_stored(spark, data_dir)
     day = parse_basket_day("date")
     first = stored.select(F.min(day)).scalar()
-    batch_of = F.coalesce(F.floor(F.datediff(day, first) / BATCH_DAYS).cast("int"), F.lit(MAX_REPLAY_BATCHES))
+    batch_of = F.coalesce(F.floor(F.datediff(day, first) / BATCH_DAYS).cast("int"), F.lit(UNDATED_BATCH))
     keyed = keep(stored.withColumn("_b", batch_of))
     table = WindowTopicsTable(spark, scratch_path(spark, "incremental-windows"))
     for b in _batch_numbers(keyed, F.col("_b")):

@@ -52,12 +52,13 @@ def first_deliveries(stream: DataFrame) -> DataFrame:
         outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
 
 
-def posts_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
-                 max_files_per_trigger: int = 1) -> DataFrame:
-    """Raw posts read as a stream of the Parquet files in ``folder`` matching ``file_glob``."""
+def posts_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """Raw posts read as a stream of the Parquet files that ``path`` names.
+
+    It may name a file, a folder of part files, or several of either by a pattern.
+    """
     return (spark.readStream.schema(POSTS_RAW_SCHEMA)
-            .option("pathGlobFilter", file_glob)
-            .option("maxFilesPerTrigger", max_files_per_trigger).parquet(folder))
+            .option("maxFilesPerTrigger", max_files_per_trigger).parquet(path))
 
 
 class BatchTable:
@@ -72,14 +73,26 @@ class BatchTable:
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BATCH_COL, *by).parquet(self.path))
 
-    def read(self, spark: SparkSession, schema: T.StructType, before: int | None = None) -> DataFrame:
-        """All committed rows (optionally only batches before ``before``), without the batch column."""
+    def next_from(self, spark: SparkSession, first: int) -> int:
+        """The smallest batch id from ``first`` on that lies beyond all written ones."""
+        try:
+            last = spark.read.parquet(self.path).agg(F.max(BATCH_COL)).first()[0]
+        except AnalysisException:
+            last = None
+        return first if last is None else max(first, last + 1)
+
+    def read(self, spark: SparkSession, schema: T.StructType, before: int | None = None,
+             but: int | None = None) -> DataFrame:
+        """All committed rows, without the batch column; optionally only those of batches before
+        ``before``, or of all batches but one."""
         try:
             df = spark.read.parquet(self.path)
         except AnalysisException:
             return spark.createDataFrame([], schema)
         if before is not None:
             df = df.where(F.col(BATCH_COL) < before)
+        if but is not None:
+            df = df.where(F.col(BATCH_COL) != but)
         return df.drop(BATCH_COL)
 
 

@@ -190,7 +190,7 @@ def search_nearest(vectors: DataFrame, is_query: Column, *, key: str = "vec_id",
             found.append(parts)
         return pa.array(found, pa.list_(pa.struct([("part", pa.int32()), ("block", pa.int32())])))
 
-    n_blocks = F.create_map(*[F.lit(x) for pair in blocks.items() for x in pair]) if blocks else F.create_map()
+    n_blocks = F.create_map(*[F.lit(x) for pair in blocks.items() for x in pair]).cast("map<int, int>")
     dealt = stored.select("vec_id", "vector", "part",
                           F.pmod(F.xxhash64("vec_id"), F.coalesce(n_blocks[F.col("part")], F.lit(1))).cast("int")
                           .alias("block"))

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from wordtide.llm.bpe_codec import int_lists
@@ -80,7 +81,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
             .select("doc_id", (F.col("part_start") + F.col("shift")).alias("start"), "n_tokens", "tokens"))
 
 
-@F.arrow_udf("long")
+@F.arrow_udf(T.LongType())
 def ids_crc32(lists: pa.Array) -> pa.Array:
     """The unsigned CRC-32 of each list's ids as little-endian 32-bit integers."""
     offsets, values = lists.offsets.to_pylist(), lists.values.to_numpy().astype("<u4")

@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _WORD = re.compile(r"\w+")
 # A passage counts as significant if clean text of the same length has fewer such passages than this.
@@ -84,7 +85,7 @@ class ToxicityModel:
         return 1 / (1 + math.exp(-min(self.base + self.slope * evidence, 500.0))), passages
 
 
-@F.arrow_udf("array<string>")
+@F.arrow_udf(T.ArrayType(T.StringType()))
 def _words(texts: pa.Array) -> pa.Array:
     return pa.array([_WORD.findall(t.as_py().lower()) for t in texts], pa.list_(pa.string()))
 

@@ -117,12 +117,23 @@ def test_random_records_round_trip(spark):
     check()
 
 
-def test_default_dialect_splits_quoted_breaks_and_quarantine_lists_bad_records(spark):
+def test_default_dialect_equals_the_file_reader_and_quarantine_lists_bad_records(spark, tmp_path):
     from wordtide.sources.csv_export import malformed_records, read_posts_csv_default
+    from wordtide.sources.csv_files import read_posts_csv_files
     lines = _lines(spark, {"a.csv": FILE_A})
     default = {r.line_no: r for r in read_posts_csv_default(lines).collect()}
-    # The post whose text holds a line break comes out as two rows, each with part of it.
-    assert default[2].text == '"line one' and default[3].text == 'line two"'
+    (tmp_path / "a.csv").write_text("\n".join(FILE_A) + "\n")
+    read = read_posts_csv_files(spark, str(tmp_path)).collect()
+    assert [(r.text, r.date, r.user_name) for _, r in sorted(default.items())] == [
+        (r.text, r.date, r.user_name) for r in read]
     assert 6 not in default  # blank line
     bad = sorted((r.record_no, r.line_no, r.n_fields, r.n_header) for r in malformed_records(lines).collect())
     assert bad == [(5, 8, 2, 3), (6, 9, 4, 3)]
+
+
+def test_files_are_read_by_their_own_headers(spark, tmp_path):
+    from wordtide.sources.csv_files import read_posts_csv_files
+    (tmp_path / "a.csv").write_text("text,date\nmask,2020-07-01\n")
+    (tmp_path / "b.csv").write_text("date,user,text\n2020-07-02,u,wear\n")
+    got = sorted((r.text, r.date, r.user) for r in read_posts_csv_files(spark, str(tmp_path)).collect())
+    assert got == [("mask", "2020-07-01", None), ("wear", "2020-07-02", "u")]

@@ -37,3 +37,20 @@ def test_topic_model_gives_every_basket_a_mixture(spark, small_dir):
         assert len(r.mixture) == 4 and math.isclose(sum(r.mixture), 1.0, rel_tol=1e-6)
         assert r.mixture[r.topic] == r.topic_weight == max(r.mixture)
     assert terms.select("topic").distinct().count() == 4
+
+
+def test_near_duplicate_groups_of_given_posts(spark, sf_dir):
+    """Every grouped post is similar to another of its group, and deliveries of one post form no group."""
+    from wordtide.plans import common
+    posts = common.cleaned_posts(spark, sf_dir)
+    words = {}
+    for r in posts.collect():
+        words.setdefault(r.post_id, set()).add(frozenset(r.tokens))
+    groups = {}
+    for r in near_duplicate_groups(posts).collect():
+        groups.setdefault(r.group, set()).add(r.post_id)
+    assert groups and all(len(members) > 1 for members in groups.values())
+    alike = lambda a, b: len(a & b) >= 0.7 * len(a | b)
+    for members in groups.values():
+        sets = {s for m in members for s in words[m]}
+        assert len(sets) == 1 or all(any(alike(s, t) for t in sets if t is not s) for s in sets)

@@ -77,3 +77,20 @@ def test_post_upsert_any_split_and_repeat(spark, small_dir):
     table.merge(late_first)
     cols = ["post_id", "date", "first_ingest_ts", "last_ingest_ts", "n_deliveries"]
     assert sorted(table.posts().select(cols).collect()) == sorted(merge_post_versions(raw).select(cols).collect())
+
+
+def test_part_files_equal_one_file_and_resumed_windows_are_not_repeated(spark, small_dir):
+    """A folder of part files gives what one file gives; a resumed stream adds to what it has emitted."""
+    folder, work = tempfile.mkdtemp(prefix="stream-test-"), tempfile.mkdtemp(prefix="stream-test-")
+    raw = spark.read.parquet(os.path.join(small_dir, "posts_raw.parquet"))
+    spark.read.parquet(os.path.join(small_dir, "stop_words.parquet")).write.parquet(os.path.join(folder, "stop_words.parquet"))
+    table = os.path.join(folder, "posts_raw.parquet")
+    raw.where("ingest_ts < '2020-08-05'").coalesce(1).write.parquet(table)
+    jobs.stream_hourly_post_volume(spark, folder, work)
+    raw.where("ingest_ts >= '2020-08-05'").coalesce(1).write.mode("append").parquet(table)
+    resumed = jobs.stream_hourly_post_volume(spark, folder, work)
+    whole = {r.hour_start: r.n_posts for r in jobs.stream_hourly_post_volume(spark, small_dir).collect()}
+    hours = [r.hour_start for r in resumed.collect()]
+    assert len(hours) == len(set(hours)) and set(hours) == set(whole)
+    funnel = lambda where: sorted(map(tuple, jobs.stream_ingest_funnel(spark, where).collect()), key=str)
+    assert funnel(folder) == funnel(small_dir)

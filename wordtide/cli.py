@@ -2,7 +2,7 @@
 
 Jobs:
 
-- ``clean``: raw posts and a stop-word table to stored baskets (CSV: words joined by single
+- ``clean``: raw posts (Parquet, or CSV exports with a header each) and a stop-word table to stored baskets (CSV: words joined by single
   spaces, day as yyyy-MM-dd), plus the quarantined rows and the funnel counts (Parquet).
 - ``baseline``: stored baskets to the ranked whole-corpus topics (CSV report).
 - ``mine``: stored baskets to the ranked persistent topics (CSV report) and, with a watch list,
@@ -27,6 +27,7 @@ from wordtide.plans.topic_jobs import (
 )
 from wordtide.session import materialize
 from wordtide.sources.baskets import mining_baskets, read_baskets_csv
+from wordtide.sources.csv_files import read_posts_csv_files
 from wordtide.sources.tables import (
     load_stop_list, read_posts_raw, read_stop_words, read_stored_baskets, read_watch_topics,
 )
@@ -40,13 +41,18 @@ def _stored_baskets(spark: SparkSession, path: str) -> DataFrame:
     return parsed.withColumn("tokens", F.array_sort(F.array_distinct("tokens")))
 
 
-def _clean(spark: SparkSession, posts: str, stop_words: str, out: str) -> DataFrame:
-    raw = read_posts_raw(spark, posts)
+def _clean(spark: SparkSession, posts: str, stop_words: str, out: str, multiline: bool = False) -> DataFrame:
+    """Write baskets, quarantine and funnel; return the baskets as written, so they are cleaned once."""
+    if posts.rstrip("/").endswith(".parquet"):
+        raw = read_posts_raw(spark, posts)
+    else:
+        raw = read_posts_csv_files(spark, posts, multiline)
+    ids = [c for c in ("post_id", "ingest_ts") if c in raw.columns]
     stops = load_stop_list(read_stop_words(spark, stop_words))
     annotated = materialize(annotate_posts(raw, stops))
-    baskets = annotated.where(F.col("reason").isNull()).select("post_id", "day", "tokens")
-    write_baskets_csv(baskets, f"{out}/baskets", keep=("post_id",))
-    write_table(annotated.where(F.col("reason").isNotNull()).select("post_id", "ingest_ts", "reason"),
+    baskets = annotated.where(F.col("reason").isNull()).select(*ids[:1], "day", "tokens")
+    write_baskets_csv(baskets, f"{out}/baskets", keep=tuple(ids[:1]))
+    write_table(annotated.where(F.col("reason").isNotNull()).select(*(ids or ("text", "date")), "reason"),
                 f"{out}/quarantine")
     write_table(extraction_funnel(raw, stops), f"{out}/funnel")
     return baskets
@@ -59,6 +65,7 @@ def main(argv: list[str] | None = None) -> None:
     c.add_argument("--posts", required=True)
     c.add_argument("--stop-words", required=True)
     c.add_argument("--out", required=True)
+    c.add_argument("--multiline", action="store_true", help="CSV posts: honour quoted line breaks and quotes")
     b = sub.add_parser("baseline")
     b.add_argument("--baskets", required=True)
     b.add_argument("--out", required=True)
@@ -74,11 +81,16 @@ def main(argv: list[str] | None = None) -> None:
     r.add_argument("--posts", required=True)
     r.add_argument("--stop-words", required=True)
     r.add_argument("--out", required=True)
+    r.add_argument("--multiline", action="store_true", help="CSV posts: honour quoted line breaks and quotes")
+    r.add_argument("--global-support", type=float, default=GLOBAL_SUPPORT)
+    r.add_argument("--window-support", type=float, default=WINDOW_SUPPORT)
+    r.add_argument("--min-windows", type=int, default=MIN_WINDOWS)
+    r.add_argument("--max-windows", type=int, default=MAX_WINDOWS)
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"wordtide-{args.job}").getOrCreate()
     if args.job == "clean":
-        _clean(spark, args.posts, args.stop_words, args.out)
+        _clean(spark, args.posts, args.stop_words, args.out, args.multiline)
     elif args.job == "baseline":
         write_itemsets_csv(corpus_topics(_stored_baskets(spark, args.baskets), args.min_support), args.out)
     elif args.job == "mine":
@@ -90,9 +102,10 @@ def main(argv: list[str] | None = None) -> None:
             series = topic_series(windowed, cal, read_watch_topics(spark, args.watch_topics))
             write_topic_series_csv(series, f"{args.out}/series")
     else:
-        baskets = materialize(_clean(spark, args.posts, args.stop_words, args.out))
-        write_itemsets_csv(corpus_topics(baskets), f"{args.out}/global")
-        write_itemsets_csv(persistent_of(baskets), f"{args.out}/persistent", value_col="n_windows", out_name="count")
+        baskets = _clean(spark, args.posts, args.stop_words, args.out, args.multiline)
+        write_itemsets_csv(corpus_topics(baskets, args.global_support), f"{args.out}/global")
+        write_itemsets_csv(persistent_of(baskets, args.window_support, args.min_windows, args.max_windows),
+                           f"{args.out}/persistent", value_col="n_windows", out_name="count")
 
 
 if __name__ == "__main__":

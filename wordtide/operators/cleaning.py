@@ -19,27 +19,6 @@ from wordtide.functions.text import clean_tokens
 REASONS = ("missing_text", "missing_date", "bad_date", "out_of_period", "no_words")
 
 
-def drop_incomplete_posts(raw: DataFrame, text_col: str = "text", date_col: str = "date") -> DataFrame:
-    """Drop rows where the text or the date is null."""
-    return raw.where(F.col(text_col).isNotNull() & F.col(date_col).isNotNull())
-
-
-def with_post_day(raw: DataFrame, date_col: str = "date", out: str = "day") -> DataFrame:
-    """Add the parsed day of each post (NULL when the date text names no real day)."""
-    return raw.withColumn(out, parse_post_day(date_col))
-
-
-def filter_period(posts: DataFrame, day_col: str = "day", year: int = 2020,
-                  months: tuple[int, int] = (7, 8)) -> DataFrame:
-    """Keep one year and an inclusive range of months; rows without a day are dropped."""
-    return posts.where(in_period(day_col, year, months))
-
-
-def drop_empty_baskets(baskets: DataFrame, tokens_col: str = "tokens") -> DataFrame:
-    """Drop baskets left without any word."""
-    return baskets.where(F.size(tokens_col) > 0)
-
-
 def annotate_posts(raw: DataFrame, stopwords: Iterable[str], text_col: str = "text",
                    date_col: str = "date", year: int = 2020,
                    months: tuple[int, int] = (7, 8)) -> DataFrame:

@@ -17,12 +17,6 @@ from pyspark.sql import functions as F
 from wordtide.operators.mining import support_threshold
 
 
-def slice_days(baskets: DataFrame, start, days: int = 4, day_col: str = "day") -> DataFrame:
-    """Baskets from ``start`` to ``start + days - 1`` inclusive."""
-    s = F.to_date(F.lit(str(start)))
-    return baskets.where(F.col(day_col).between(s, F.date_add(s, days - 1)))
-
-
 def day_bounds(baskets: DataFrame, day_col: str = "day", min_days: int = 3) -> DataFrame:
     """One row: first_day, last_day, n_days, n_baskets, n_windows (rows without a day ignored)."""
     valid = baskets.where(F.col(day_col).isNotNull())

@@ -2,8 +2,8 @@
 
 Each file's line 1 is its header; the column set and order may differ from file to file. A
 record can span lines when a quoted field holds a line break, so where a record starts depends
-on every earlier line of the file. That dependence is computed without gathering a file into
-one task:
+on every earlier line of the file. That dependence is computed by window functions
+over a file's lines, which stream through one task per file:
 
 1. every line gets its effect on the one bit of parser state carried across a line break
    (inside a quoted field or not): a regular expression tells, for each possible state at the
@@ -137,15 +137,17 @@ def malformed_records(lines: DataFrame) -> DataFrame:
 def read_posts_csv_default(lines: DataFrame) -> DataFrame:
     """The one-line-per-record dialect: every non-blank line after the header is a record.
 
-    Quoted line breaks are not honoured, so a post with a line break in its text splits into
-    pieces, as a reader without multi-line support produces them. Rows are kept even when the
-    field count is off (missing columns are NULL, extra fields ignored), as a permissive reader
-    does; ``line_no`` gives the physical line.
+    Each line is parsed by Spark's CSV parser with its default options, as its file reader would: quoted
+    line breaks are not honoured, so a post with a line break in its text splits into pieces, and doubled
+    quotes are misread. Rows are kept even when the field count is off (missing columns are NULL, extra
+    fields ignored); ``line_no`` gives the physical line.
     """
-    body = lines.where(F.col("line_no") > 1).select("file_name", "line_no", _strip_cr(F.col("line")).alias("text"))
     hdr = headers(lines).select("file_name", "header")
-    recs = (body.where(F.col("text") != "").join(hdr, "file_name")
-            .withColumn("fields", split_fields(F.col("text"))))
+    width = hdr.select(F.max(F.size("header"))).first()[0] or 1
+    fields = F.from_csv("text", ", ".join(f"_{i} STRING" for i in range(width)))
+    body = lines.where(F.col("line_no") > 1).select("file_name", "line_no", _strip_cr(F.col("line")).alias("text"))
+    recs = (body.where(F.col("text") != "").join(hdr, "file_name").withColumn("_parsed", fields)
+            .withColumn("fields", F.array(*[F.col("_parsed")[f"_{i}"] for i in range(width)])))
     return recs.select("file_name", "line_no",
                        *[_by_header(F.col("fields"), F.col("header"), c).alias(c) for c in POST_CSV_COLUMNS])
 

@@ -32,7 +32,7 @@ class Router:
         return vectors @ self.weights[:-1] + self.weights[-1]
 
 
-def neighbour_graph(vectors: np.ndarray, k: int, block: int = 512) -> np.ndarray:
+def neighbour_graph(vectors: np.ndarray, k: int, block: int = 128) -> np.ndarray:
     """The k nearest other rows of each row."""
     squares, found = (vectors ** 2).sum(1), []
     for at in range(0, len(vectors), block):
@@ -147,7 +147,7 @@ def _nearest_in_block(k: int, at_once: int = 1 << 22):
 
 
 def search_nearest(vectors: DataFrame, is_query: Column, *, key: str = "vec_id", vector: str = "embedding",
-                   k: int = 10, sample_rows: int = 10_000, recall: float = 0.95) -> DataFrame:
+                   k: int = 10, sample_rows: int = 5_000, recall: float = 0.95) -> DataFrame:
     """The k nearest other vectors of every query row: query_id, rank, vec_id, score.
 
     ``score`` is the Euclidean distance in double precision; rows are ranked by it from 1, ties by the

@@ -8,9 +8,11 @@ and page indexes let a reader skip to the documents it wants, or read the number
 
 from __future__ import annotations
 
+import os
 import zlib
 from array import array
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -24,6 +26,8 @@ from wordtide.llm.pieces import as_written, cut_at_spaces, shared_file
 
 # Pieces of text whose ids a task remembers; it forgets them all beyond this number.
 MEMO_PIECES = 400_000
+# Texts cut into pieces at the same time: what bounds a task's memory.
+TEXTS_AT_ONCE = 500
 
 
 def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, *, key: str = "doc_id", text: str = "text",
@@ -36,11 +40,12 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, *, key: s
     vocabulary = shared_file(docs.sparkSession, tokenizer_path)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         tokenizer = Tokenizer.from_str(vocabulary.value.decode())
         part, start, memo = TaskContext.get().partitionId(), 0, {}
-        for batch in batches:
+        for batch in (whole.slice(at, TEXTS_AT_ONCE) for whole in batches for at in range(0, len(whole), TEXTS_AT_ONCE)):
             texts = [cut_at_spaces(t) for t in batch.column(1).to_pylist()]
-            new = list({piece for pieces in texts for piece in pieces if piece not in memo})
+            new = list(set(chain.from_iterable(texts)).difference(memo))
             ids = tokenizer.encode_batch_fast(list(map(as_written, new)), add_special_tokens=False)
             for piece, found in zip(new, ids):
                 memo[piece] = array("i", found.ids).tobytes()

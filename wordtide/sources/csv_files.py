@@ -1,7 +1,7 @@
 """Post exports read straight from CSV files with Spark's CSV reader.
 
 The default dialect sets only the header option: every physical line is a record, so a quoted
-line break cuts a post short and leaves a junk row, as the original exports were read. With
+line break cuts a post short and leaves a junk row. With
 ``multiline`` the reader honours quoted line breaks and doubled quotes (RFC 4180), at the cost
 of reading each file in one task. Malformed rows are kept (permissive mode); all columns are
 strings, named by each file's own header, with no type inference.

@@ -14,6 +14,7 @@ from array import array
 from collections.abc import Iterator
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -22,12 +23,48 @@ from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from wordtide.llm.bpe_codec import int_lists
-from wordtide.llm.pieces import as_written, cut_at_spaces, shared_file
+from wordtide.llm.pieces import START, as_written, cut_at_spaces, shared_file
+from wordtide.llm.token_counts import byte_of_letter
 
 # Pieces of text whose ids a task remembers; it forgets them all beyond this number.
 MEMO_PIECES = 400_000
 # Texts cut into pieces at the same time: what bounds a task's memory.
 TEXTS_AT_ONCE = 500
+# Pieces handed to the library as one text: a call per piece costs more than the piece.
+PIECES_PER_TEXT = 64
+
+
+class PieceEncoder:
+    """Encodes pieces of texts with a ``tokenizers`` tokenizer of byte-level BPE.
+
+    A piece with no space but the one before it has a first token that starts with a space, and no other
+    such token. These pieces are encoded joined, and their ids are cut where a token starts with a space.
+    A piece that ends in white space would run into the next one, and is encoded alone.
+    """
+
+    def __init__(self, tokenizer_json: bytes):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
+        self.tokenizer = Tokenizer.from_str(tokenizer_json.decode())
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        space = next(letter for letter, byte in byte_of_letter().items() if byte == ord(" "))
+        self.opens = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.opens[[i for token, i in vocabulary.items() if token.startswith(space)]] = True
+
+    def _ids(self, texts: list[str]) -> Iterator[array]:
+        return (array("I", found.ids) for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+
+    def encode(self, pieces: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Each piece with its ids as 32-bit integers; the order of the pieces may change."""
+        plain, others = [], []
+        for piece in pieces:
+            alone = not piece or piece[0] == START or " " in piece or piece[-1].isspace()
+            (others if alone else plain).append(piece)
+        yield from zip(others, (ids.tobytes() for ids in self._ids(list(map(as_written, others)))), strict=True)
+        groups = [plain[at:at + PIECES_PER_TEXT] for at in range(0, len(plain), PIECES_PER_TEXT)]
+        for group, ids in zip(groups, self._ids(["".join(map(as_written, group)) for group in groups]), strict=True):
+            cuts = (np.flatnonzero(self.opens[np.frombuffer(ids, np.uint32)]) * 4).tolist()
+            whole = ids.tobytes()
+            yield from zip(group, map(whole.__getitem__, map(slice, cuts, [*cuts[1:], len(whole)])), strict=True)
 
 
 def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, *, key: str = "doc_id", text: str = "text",
@@ -40,15 +77,11 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, *, key: s
     vocabulary = shared_file(docs.sparkSession, tokenizer_path)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        tokenizer = Tokenizer.from_str(vocabulary.value.decode())
+        encoder = PieceEncoder(vocabulary.value)
         part, start, memo = TaskContext.get().partitionId(), 0, {}
         for batch in (whole.slice(at, TEXTS_AT_ONCE) for whole in batches for at in range(0, len(whole), TEXTS_AT_ONCE)):
             texts = [cut_at_spaces(t) for t in batch.column(1).to_pylist()]
-            new = list(set(chain.from_iterable(texts)).difference(memo))
-            ids = tokenizer.encode_batch_fast(list(map(as_written, new)), add_special_tokens=False)
-            for piece, found in zip(new, ids):
-                memo[piece] = array("i", found.ids).tobytes()
+            memo.update(encoder.encode(list(set(chain.from_iterable(texts)).difference(memo))))
             end = end_id.to_bytes(4, "little")
             rows = [b"".join(map(memo.__getitem__, pieces)) + end for pieces in texts]
             if len(memo) > MEMO_PIECES:

@@ -12,6 +12,7 @@ import os
 import zlib
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -26,8 +27,8 @@ from wordtide.llm.bpe_codec import int_lists
 from wordtide.llm.pieces import START, as_written, cut_at_spaces, shared_file
 from wordtide.llm.token_counts import byte_of_letter
 
-# Pieces of text whose ids a task remembers; it forgets them all beyond this number.
-MEMO_PIECES = 400_000
+# Pieces of text whose ids a worker remembers, some 200 bytes each; it forgets them all beyond this number.
+MEMO_PIECES = 1_000_000
 # Texts cut into pieces at the same time: what bounds a task's memory.
 TEXTS_AT_ONCE = 500
 # Pieces handed to the library as one text: a call per piece costs more than the piece.
@@ -35,7 +36,7 @@ PIECES_PER_TEXT = 64
 
 
 class PieceEncoder:
-    """Encodes pieces of texts with a ``tokenizers`` tokenizer of byte-level BPE.
+    """Encodes texts piece by piece with a ``tokenizers`` tokenizer of byte-level BPE.
 
     A piece with no space but the one before it has a first token that starts with a space, and no other
     such token. These pieces are encoded joined, and their ids are cut where a token starts with a space.
@@ -49,10 +50,20 @@ class PieceEncoder:
         space = next(letter for letter, byte in byte_of_letter().items() if byte == ord(" "))
         self.opens = np.zeros(max(vocabulary.values()) + 1, bool)
         self.opens[[i for token, i in vocabulary.items() if token.startswith(space)]] = True
+        self.memo: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> Iterator[array]:
         return (array("I", found.ids) for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False))
 
+    def encode_texts(self, texts: list[str]) -> list[bytes]:
+        """Every text's ids as 32-bit integers."""
+        cut = [cut_at_spaces(t) for t in texts]
+        self.memo.update(self.encode(list(set(chain.from_iterable(cut)).difference(self.memo))))
+        found = [b"".join(map(self.memo.__getitem__, pieces)) for pieces in cut]
+        if len(self.memo) > MEMO_PIECES:
+            self.memo.clear()
+        return found
+
     def encode(self, pieces: list[str]) -> Iterator[tuple[str, bytes]]:
         """Each piece with its ids as 32-bit integers; the order of the pieces may change."""
         plain, others = [], []
@@ -67,6 +78,12 @@ class PieceEncoder:
             yield from zip(group, map(whole.__getitem__, map(slice, cuts, [*cuts[1:], len(whole)])), strict=True)
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(tokenizer_json: bytes) -> PieceEncoder:
+    """The encoder of this Python worker, which serves one task after the other."""
+    return PieceEncoder(tokenizer_json)
+
+
 def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, *, key: str = "doc_id", text: str = "text",
                       end_id: int = 0, row_group_bytes: int = 32 << 20, page_bytes: int = 1 << 20) -> None:
     """Encode every whole text, append ``end_id`` and write the ids in ascending order of ``key``.
@@ -77,15 +94,10 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, *, key: s
     vocabulary = shared_file(docs.sparkSession, tokenizer_path)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(vocabulary.value)
-        part, start, memo = TaskContext.get().partitionId(), 0, {}
+        encoder, part, start = worker_encoder(vocabulary.value), TaskContext.get().partitionId(), 0
+        end = end_id.to_bytes(4, "little")
         for batch in (whole.slice(at, TEXTS_AT_ONCE) for whole in batches for at in range(0, len(whole), TEXTS_AT_ONCE)):
-            texts = [cut_at_spaces(t) for t in batch.column(1).to_pylist()]
-            memo.update(encoder.encode(list(set(chain.from_iterable(texts)).difference(memo))))
-            end = end_id.to_bytes(4, "little")
-            rows = [b"".join(map(memo.__getitem__, pieces)) + end for pieces in texts]
-            if len(memo) > MEMO_PIECES:
-                memo.clear()
+            rows = [ids + end for ids in encoder.encode_texts(batch.column(1).to_pylist())]
             sizes = [len(r) // 4 for r in rows]
             starts = []
             for size in sizes:

@@ -12,6 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from wordtide.llm.bpe_codec import decode_ids, encode_texts, load_encoding
+from wordtide.llm.jobs import document_personal_data
 from wordtide.llm.main_text import extract_main_text, main_text
 from wordtide.llm.personal_data import KINDS, SpanModel, find_personal_data, fit_span_model, mask_personal_data, passes_luhn, pattern_spans
 from wordtide.llm.pieces import vocabulary_path
@@ -125,3 +126,14 @@ def test_main_text(html, text):
 def test_main_text_of_null_pages(spark):
     pages = spark.createDataFrame([(1, None), (2, "<p>é</p>")], "page_id long, html string")
     assert [(r.text, r.n_chars) for r in extract_main_text(pages).orderBy("page_id").collect()] == [("", 0), ("é", 1)]
+
+
+def test_personal_data_job_counts_each_kind(spark, tmp_path):
+    # Made-up addresses and numbers.
+    texts = ["write to ann@mail.example or bob@mail.example, host 10.0.0.7", "call +44 20 7946 0958", "", None,
+             "card 4111 1111 1111 1111"]
+    _docs(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = {r.doc_id: r for r in document_personal_data(spark, str(tmp_path)).collect()}
+    assert [(r.n_email, r.n_ip, r.n_card, r.n_phone) for _, r in sorted(rows.items())] == [
+        (2, 1, 0, 0), (0, 0, 0, 1), (0, 0, 0, 0), (0, 0, 0, 0), (0, 0, 1, 0)]
+    assert rows[4].spans == "card:5:24" and rows[2].spans == ""

@@ -86,9 +86,8 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     found = find_personal_data(docs, learn_personal_data(docs))
     places = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
-    counts = [F.size(F.filter("base_spans", lambda s, kind=kind: s.kind == kind)).cast("long").alias(f"n_{kind}")
-              for kind in KINDS]
-    return found.select("doc_id", *counts, F.sha2(places("base_spans").cast("binary"), 256).alias("base_sha256"),
+    count = lambda kind: F.size(F.filter("base_spans", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, KINDS), F.sha2(places("base_spans").cast("binary"), 256).alias("base_sha256"),
                         places("spans").alias("spans"))
 
 

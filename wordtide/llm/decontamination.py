@@ -24,8 +24,8 @@ _WORD = re.compile(r"\w+")
 _SENTENCE = re.compile(r"(?<=[.!?\n])\s+")
 # Passages start every half length. Benchmark items are searched for in blocks of a set size.
 PASSAGE_WORDS, ITEM_BLOCK = 24, 20_000
-# Word occurrences and passages handled at once: what bounds a task's memory.
-_WORDS_AT_ONCE, _PASSAGES_AT_ONCE = 50_000, 4_096
+# Word occurrences and passages handled at once: few enough for their vectors to stay in a processor's cache.
+_WORDS_AT_ONCE, _PASSAGES_AT_ONCE = 4_000, 4_096
 
 
 @dataclass(frozen=True)
@@ -106,10 +106,8 @@ def cut_passages(documents: list[np.ndarray], weights: np.ndarray) -> Passages:
 
 def _sum_runs(values: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys of runs of equal ones, and the sum of each run's rows."""
-    last = np.flatnonzero(np.r_[keys[1:] != keys[:-1], True])
-    sums = np.cumsum(values, axis=0, dtype=np.float64)[last]
-    sums[1:] -= sums[:-1].copy()
-    return keys[last], sums
+    first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+    return keys[first], np.add.reduceat(values, first, axis=0)
 
 
 def _embed(rows: int, passage: np.ndarray, term: np.ndarray, basis: np.ndarray) -> np.ndarray:

@@ -2,7 +2,7 @@
 
 Documents are cut into overlapping passages, described by TF-IDF weights of the benchmark's own words.
 A randomized singular value decomposition, summed over all passages in two passes, gives a latent space
-in which passages and benchmark items are compared by cosine. Every candidate is then checked word by
+in which passages and benchmark items, whole and cut into passages, are compared by cosine. Every candidate is then checked word by
 word: enough of the item, and enough of its answer (the item's last sentence), must occur in the same
 order in the document around the passage.
 """
@@ -49,6 +49,20 @@ def read_items(rows: list, vocabulary: dict[str, int]) -> list[Item]:
     return items
 
 
+def item_parts(items: list[Item]) -> tuple[list[tuple[int, ...]], np.ndarray]:
+    """What is searched for, and the item of each: whole items, and overlapping passages of the longer ones.
+
+    A document's passage is like a long item only in part, but like one of the item's passages in full.
+    """
+    parts, owner = [], []
+    for i, item in enumerate(items):
+        last = len(item.words) - PASSAGE_WORDS
+        starts = sorted({*range(0, last, PASSAGE_WORDS // 2), last}) if last > 0 else []
+        parts += [item.words, *(item.words[s:s + PASSAGE_WORDS] for s in starts)]
+        owner += [i] * (1 + len(starts))
+    return parts, np.array(owner)
+
+
 def common_words(item: tuple[int, ...], words: list[int]) -> int:
     """Length of the longest common subsequence, one bit for each of the item's words."""
     masks: dict[int, int] = {}
@@ -224,7 +238,8 @@ def _find(docs: DataFrame, items: list[Item], vocabulary: dict[str, int], rank:
     encoded = Scratch(docs.select("doc_id", numbered("text").alias("words")), "numbered-words").table
     weights = _weights(encoded, len(vocabulary) + 1, items)
     basis = (latent_basis(encoded, weights, rank) * weights[:, None]).astype(np.float32)
-    targets = np.stack([basis[list(item.words)].sum(0) for item in items])
+    parts, owner = item_parts(items)
+    targets = np.stack([basis[list(part)].sum(0) for part in parts])
     targets /= np.maximum(np.linalg.norm(targets, axis=1, keepdims=True), 1e-12)
 
     def checked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -234,15 +249,18 @@ def _find(docs: DataFrame, items: list[Item], vocabulary: dict[str, int], rank:
             for first, rows, passage, term in cut.chunks():
                 latent = _embed(rows, passage, term, basis)
                 latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-12)
-                for at in range(0, len(items), 2_048):
-                    for row, i in zip(*np.nonzero(latent @ targets[at:at + 2_048].T >= min_cosine)):
-                        document, item = int(cut.document[first + row]), items[at + i]
-                        start, size = int(cut.start[first + row]), len(item.words)
-                        around = documents[document][max(0, start - size):start + PASSAGE_WORDS + size].tolist()
-                        shares = (common_words(item.words, around) / size,
-                                  common_words(item.words[size - item.answer:], around) / item.answer)
-                        if shares[0] >= min_item and shares[1] >= min_answer:
-                            best[document, at + i] = max(shares, best.get((document, at + i), shares))
+                near = set()
+                for at in range(0, len(targets), 2_048):
+                    row, part = np.nonzero(latent @ targets[at:at + 2_048].T >= min_cosine)
+                    near.update(zip(row.tolist(), owner[at + part].tolist()))
+                for row, i in near:
+                    document, item = int(cut.document[first + row]), items[i]
+                    start, size = int(cut.start[first + row]), len(item.words)
+                    around = documents[document][max(0, start - size):start + PASSAGE_WORDS + size].tolist()
+                    shares = (common_words(item.words, around) / size,
+                              common_words(item.words[size - item.answer:], around) / item.answer)
+                    if shares[0] >= min_item and shares[1] >= min_answer:
+                        best[document, i] = max(shares, best.get((document, i), shares))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array([d for d, _ in best], pa.int64())),
                  pa.array([items[i].item_id for _, i in best], pa.int64()),

@@ -123,6 +123,19 @@ def test_main_text(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize("around", [
+    "div class='content has-sidebar'", "div class=with-sidebar", "div class='post comments-open'", "main class=with-sidebar",
+    "article class='post comments-open'"])
+def test_main_text_in_elements_named_by_what_they_contain(around):
+    comments = "<div class=comments>" + "<p>A comment, longer, than all the rest, of the page.</p>" * 9 + "</div>"
+    article = "<h1>Title</h1><p>Some text, long enough, to be an article.</p><p>And more of it, here.</p>"
+    side = "<div class=sidebar><p>Beside it.</p></div>"
+    want = "Title\nSome text, long enough, to be an article.\nAnd more of it, here."
+    for inner in (article + side, article + side + comments):
+        assert main_text(f"<body><{around}>{inner}</{around.split()[0]}><footer><p>(c)</p></footer></body>") == want
+    assert main_text(f"<body><div>{article}</div>{comments}</body>") == want
+
+
 def test_main_text_of_null_pages(spark):
     pages = spark.createDataFrame([(1, None), (2, "<p>é</p>")], "page_id long, html string")
     assert [(r.text, r.n_chars) for r in extract_main_text(pages).orderBy("page_id").collect()] == [("", 0), ("é", 1)]

@@ -5,7 +5,8 @@ commas to the elements around it, fully to the nearest and by half for each furt
 container's points are discounted by the share of its text that stands in links. The container
 with most points is the article. Its siblings are kept if they score well themselves or are plain
 headings and paragraphs. Menus, headers, footers, sidebars, notices, adverts, forms and comments
-are recognized by their tags and class names and take no part.
+are recognized by their tags and class names and take no part; an element that surrounds the article is
+kept also if it is named after what else it contains.
 """
 
 from __future__ import annotations
@@ -44,25 +45,29 @@ BESIDE = frozenset("""ad ads adv advert adverts advertisement advertising sponso
     navigation menu breadcrumb breadcrumbs toolbar header masthead footer sidebar aside widget related recommended
     share sharing social comment comments disqus respond reply replies complementary contentinfo search login""".split())
 
+# Those of them that can hold more text than the article.
+COMMENTS = frozenset("comment comments disqus respond reply replies".split())
+
 
 class Element:
     """A page element: its tag, its parent, and its child elements and strings in order."""
 
-    __slots__ = ("tag", "parent", "children", "beside", "points", "chars", "link_chars")
+    __slots__ = ("tag", "parent", "children", "beside", "names", "points", "chars", "link_chars")
 
-    def __init__(self, tag: str, parent: Element | None, beside: bool = False):
-        self.tag, self.parent, self.beside = tag, parent, beside
+    def __init__(self, tag: str, parent: Element | None, beside: bool = False,
+                 names: frozenset[str] = frozenset()):
+        self.tag, self.parent, self.beside, self.names = tag, parent, beside, names
         self.children: list[Element | str] = []
         self.points = 0.0
         self.chars = self.link_chars = 0
 
 
-def _is_beside(attributes: str) -> bool:
+def _beside_names(attributes: str) -> frozenset[str]:
+    """The words in an element's class, id and role that mark parts beside an article."""
+    words: set[str] = set()
     for found in _NAMES.finditer(attributes):
-        words = re.split(r"[\s_-]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", found[found.lastindex or 1]).lower())
-        if not BESIDE.isdisjoint(words):
-            return True
-    return False
+        words.update(re.split(r"[\s_-]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", found[found.lastindex or 1]).lower()))
+    return BESIDE & words
 
 
 def parse_page(html: str) -> Element:
@@ -99,9 +104,10 @@ def parse_page(html: str) -> Element:
             node = node.parent
         if node and node.parent and node.tag in ends:
             at = node.parent
-        child = Element(tag, at, tag in LEFT_OUT or _is_beside(found["attributes"]))
+        child = Element(tag, at, tag in LEFT_OUT, _beside_names(found["attributes"]))
         at.children.append(child)
         at = child
+    _leave_out_named(root)
     return root
 
 
@@ -115,6 +121,40 @@ def _walk(root: Element) -> list[Element]:
     return found
 
 
+def _leave_out_named(root: Element) -> None:
+    """Leave out elements by their names, unless they surround the article.
+
+    Outermost articles and main elements stay, and so does what holds most of the page's text outside
+    links, unless a marked article stands beside it. Comments can hold most text too: they are left out
+    if a tenth as much text stands beside them.
+    """
+    elements = _walk(root)
+    if not any(e.names for e in elements):
+        return
+    text, plain, marked = (dict.fromkeys(elements, 0) for _ in range(3))
+    for node in reversed(elements):
+        own = 0 if node.tag == "a" else sum(len(c.strip()) for c in node.children if isinstance(c, str))
+        text[node] += own
+        plain[node] += own
+        marked[node] += node.tag in ("article", "main")
+        if node.parent:
+            text[node.parent] += text[node]
+            if not node.names:
+                plain[node.parent] += plain[node]
+                marked[node.parent] += marked[node]
+    # The nearest named element around each, and whether it is in an article or main element, or in an article.
+    scope, inside, in_article = {root: root}, {root: False}, {root: False}
+    for node in elements[1:]:
+        around = node.parent
+        node.beside = around.beside
+        scope[node] = around if around.names else scope[around]
+        in_article[node] = in_article[around] or around.tag == "article"
+        inside[node] = inside[around] or around.tag in ("article", "main")
+        if node.names and not (node.tag == "main" or node.tag == "article" and not in_article[node]):
+            node.beside |= (text[node] * 2 <= text[root] or not inside[node] and marked[scope[node]] > 0
+                            or not COMMENTS.isdisjoint(node.names) and plain[scope[node]] * 10 >= text[node])
+
+
 def _score(elements: list[Element]) -> None:
     """Count each element's text and pass every paragraph's points to the elements around it."""
     for node in reversed(elements):

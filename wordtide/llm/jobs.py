@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wordtide.llm.bpe_codec import decode_ids, encode_texts
 from wordtide.llm.decontamination import find_contamination
+from wordtide.llm.language_model import score_texts
 from wordtide.llm.main_text import extract_main_text
 from wordtide.llm.near_duplicates import group_near_duplicates
 from wordtide.llm.nearest_vectors import search_nearest
@@ -20,6 +21,7 @@ from wordtide.llm.shared_passages import find_shared_passages
 from wordtide.llm.token_counts import count_tokens
 from wordtide.llm.token_files import ids_crc32, read_token_files, write_token_files
 from wordtide.llm.toxicity import fit_toxicity, score_toxicity
+from wordtide.llm.whitening import whiten
 from wordtide.session import scratch_path
 
 
@@ -99,3 +101,23 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of 50 words or more that documents share."""
     return find_shared_passages(read_table(spark, data_dir, "documents"))
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is, from a model of nine tenths of them, beside a plain count of its words."""
+    kept_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    scores = score_texts(read_table(spark, data_dir, "documents"), ~kept_out)
+    return scores.select("doc_id", kept_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score",
+                         "score", "bits_per_byte")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The embeddings on their 16 leading components.
+
+    Entries become whole numbers, in steps of 1/64 from -15,625 on, so that sums and deviations are exact.
+    """
+    steps = lambda c: F.floor(c.cast("double") * 64) + 1_000_000
+    finite = lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf"))
+    rows = read_table(spark, data_dir, "embeddings").where(F.forall("embedding", finite))
+    return (whiten(rows.select("vec_id", F.transform("embedding", steps).alias("vector")))
+            .withColumn("deviation", F.col("deviation").cast("long")))

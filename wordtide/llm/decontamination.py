@@ -26,6 +26,7 @@ _SENTENCE = re.compile(r"(?<=[.!?\n])\s+")
 PASSAGE_WORDS, ITEM_BLOCK = 24, 20_000
 # Word occurrences and passages handled at once: few enough for their vectors to stay in a processor's cache.
 _WORDS_AT_ONCE, _PASSAGES_AT_ONCE = 4_000, 4_096
+_DOCUMENTS_AT_ONCE = 500
 
 
 @dataclass(frozen=True)
@@ -77,45 +78,51 @@ def common_words(item: tuple[int, ...], words: list[int]) -> int:
 
 
 @dataclass(frozen=True)
-class Passages:
-    """Known words of a batch of documents: for each occurrence its passage and its word number."""
+class Halves:
+    """Known words of some documents by half passages: a passage is a half and the one after it.
 
-    passage: np.ndarray  # ascending
+    Every word belongs to one half, so its vector is added once, though passages overlap.
+    """
+
+    half: np.ndarray  # of each known word, ascending
     term: np.ndarray
-    document: np.ndarray  # of each passage
-    start: np.ndarray  # of each passage, in words
+    document: np.ndarray  # of each half
+    start: np.ndarray  # of each half, in words
+    joined: np.ndarray  # whether the next half belongs to the same document
+
+    def passages(self, basis: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """A stretch at a time: its first passage, the sums of the passages' basis rows, and its words' halves and terms.
 
-    def chunks(self) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-        """Runs of whole passages: first passage, number of passages, and their occurrences."""
-        first = 0
+        Halves are counted from the stretch's first; the last one only completes the passage before it. The last half of
+        a longer document begins no passage: its row is zero.
+        """
+        first, whole = 0, self.joined | (self.start == 0)
         while first < len(self.document):
-            at = np.searchsorted(self.passage, first)
+            at = np.searchsorted(self.half, first)
             stop = min(first + _PASSAGES_AT_ONCE, len(self.document))
-            if at + _WORDS_AT_ONCE < len(self.passage):
-                stop = max(first + 1, min(stop, int(self.passage[at + _WORDS_AT_ONCE])))
-            end = np.searchsorted(self.passage, stop)
+            if at + _WORDS_AT_ONCE < len(self.half):
+                stop = max(first + 1, min(stop, int(self.half[at + _WORDS_AT_ONCE])))
+            end = np.searchsorted(self.half, stop + int(self.joined[stop - 1]))
             if end > at:
-                yield first, stop - first, self.passage[at:end] - first, self.term[at:end]
+                half, term = self.half[at:end] - first, self.term[at:end]
+                sums = _embed(stop - first + 1, half, term, basis)
+                yield first, (sums[:-1] + sums[1:] * self.joined[first:stop, None]) * whole[first:stop, None], half, term
             first = stop
 
 
-def cut_passages(documents: list[np.ndarray], weights: np.ndarray) -> Passages:
-    """Overlapping passages of documents given as word numbers; words without weight are left out."""
+def cut_halves(documents: list[np.ndarray], weights: np.ndarray) -> Halves:
+    """The half passages of documents given as word numbers; words without weight are left out."""
     step = PASSAGE_WORDS // 2
     lengths = np.array([len(d) for d in documents], np.int64)
-    counts = np.maximum(-(-lengths // step) - 1, 1)
+    counts = np.maximum(-(-lengths // step), 1)
     first = np.cumsum(counts) - counts
     words = np.concatenate(documents) if documents else np.empty(0, np.int64)
-    document = np.repeat(np.arange(len(documents)), lengths)
     inside = np.arange(len(words)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    half = np.repeat(first, lengths) + inside // step
     known = weights[words] > 0
-    words, document, half = words[known], document[known], inside[known] // step
-    later, earlier = half < counts[document], half > 0
-    passage = np.concatenate([(first[document] + half)[later], (first[document] + half - 1)[earlier]])
-    term = np.concatenate([words[later], words[earlier]])
-    order = np.argsort(passage, kind="stable")
     owner = np.repeat(np.arange(len(documents)), counts)
-    return Passages(passage[order], term[order], owner, (np.arange(len(owner)) - first[owner]) * step)
+    return Halves(half[known], words[known], owner, (np.arange(len(owner)) - first[owner]) * step,
+                  np.r_[owner[1:] == owner[:-1], False][:len(owner)])
 
 
 def _sum_runs(values: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -132,8 +139,11 @@ def _embed(rows: int, passage: np.ndarray, term: np.ndarray, basis: np.ndarray)
     return out
 
 
-def _numbers(column: pa.Array) -> list[np.ndarray]:
-    return [np.frombuffer(b.as_py(), "<i4") for b in column]
+def _numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+    """The documents of (key, words) rows, few at a time: their arrays take many times the room of the words."""
+    for batch in batches:
+        for part in (batch.slice(at, _DOCUMENTS_AT_ONCE) for at in range(0, len(batch), _DOCUMENTS_AT_ONCE)):
+            yield part, [np.frombuffer(b.as_py(), "<i4") for b in part.column(len(part.columns) - 1)]
 
 
 def _summed(encoded: DataFrame, of: Callable[[list[np.ndarray]], np.ndarray], shape: tuple[int, int]) -> np.ndarray:
@@ -142,8 +152,8 @@ def _summed(encoded: DataFrame, of: Callable[[list[np.ndarray]], np.ndarray], sh
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(shape)
-        for batch in batches:
-            total += of(_numbers(batch.column(0)))
+        for _, documents in _numbers(batches):
+            total += of(documents)
         used = [r for r in range(0, shape[0], block) if total[r:r + block].any()]
         yield pa.RecordBatch.from_arrays(
             [pa.array(used, pa.int32()), pa.array([total[r:r + block].astype(np.float32).tobytes() for r in used],
@@ -172,10 +182,14 @@ def latent_basis(encoded: DataFrame, weights: np.ndarray, rank: int) -> np.ndarr
         weighted = (basis * weights[:, None]).astype(np.float32)
 
         def of(documents: list[np.ndarray]) -> np.ndarray:
-            total, cut = np.zeros(basis.shape), cut_passages(documents, weights)
-            for _, rows, passage, term in cut.chunks():
+            total, cut = np.zeros(basis.shape), cut_halves(documents, weights)
+            for first, passages, half, term in cut.passages(weighted):
+                # A half's words count in the passage that it begins and in the one that it ends.
+                both = np.zeros((len(passages) + 1, passages.shape[1]), np.float32)
+                both[:-1] = passages
+                both[1:] += passages * cut.joined[first:first + len(passages), None]
                 order = np.argsort(term, kind="stable")
-                found, sums = _sum_runs(_embed(rows, passage, term, weighted)[passage[order]], term[order])
+                found, sums = _sum_runs(both[half[order]], term[order])
                 total[found] += sums
             return total
 
@@ -243,11 +257,9 @@ def _find(docs: DataFrame, items: list[Item], vocabulary: dict[str, int], rank:
     targets /= np.maximum(np.linalg.norm(targets, axis=1, keepdims=True), 1e-12)
 
     def checked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            documents, best = _numbers(batch.column(1)), {}
-            cut = cut_passages(documents, weights)
-            for first, rows, passage, term in cut.chunks():
-                latent = _embed(rows, passage, term, basis)
+        for batch, documents in _numbers(batches):
+            best, cut = {}, cut_halves(documents, weights)
+            for first, latent, _, _ in cut.passages(basis):
                 latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-12)
                 near = set()
                 for at in range(0, len(targets), 2_048):

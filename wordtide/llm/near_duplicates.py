@@ -1,30 +1,29 @@
 """Near-duplicate texts by SimHash fingerprints, linked exactly with vantage-point trees.
 
 A fingerprint has 64 bits, each the majority of that bit over the hashes of the text's word shingles.
-Two texts are linked if their fingerprints differ in few bits. Distinct fingerprints are dealt to the
-leaves of a vantage-point tree: each inner node splits them by their distance to one fingerprint. By the
-triangle inequality a fingerprint's partners lie in the leaves that its ball of the largest allowed
-distance reaches, so it is compared in those only, and no pair is missed. Inside a leaf, further
-vantage points cut the comparisons down in the same way. A leaf reports a spanning forest of its
-links, never all pairs, and the connected components of the forests are the groups.
+Two texts are linked if their fingerprints differ in few bits. If at most 4 bits differ, one of five blocks
+of bits is equal in both: so every distinct fingerprint is dealt to five shards, by the value of each block,
+and no pair is missed. A shard is searched like a vantage-point tree: fingerprints are parted by their distance
+to one of them, and by the triangle inequality only parts whose distances overlap can hold partners. A shard
+reports a spanning forest of its links, never all pairs, and the connected components of the forests are the groups.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.operators.graph import connected_components
 from wordtide.session import Scratch
 
 HASH_SEED = 42
-# Fingerprints that a leaf of the tree is planned for, and those from which the tree is built.
-LEAF_ROWS, SAMPLE_ROWS = 5_000, 40_000
+# Fingerprints that a shard is planned for.
+SHARD_ROWS = 4_000
 # Pairs compared at once: what bounds a task's memory.
 BLOCK_PAIRS = 1 << 21
 _HASHES_AT_ONCE = 1 << 16
@@ -56,42 +55,6 @@ def distance(a: np.ndarray, b: np.ndarray | np.uint64) -> np.ndarray:
     return np.bitwise_count(a ^ b)
 
 
-class VantageTree:
-    """A tree that splits fingerprints by distance to vantage points; its leaves are numbered."""
-
-    def __init__(self, sample: np.ndarray, leaves: int):
-        self.leaves = 0
-        self.root = self._grow(np.sort(sample), leaves, np.random.default_rng(7))
-
-    def _grow(self, prints: np.ndarray, leaves: int, rng: np.random.Generator):
-        if leaves > 1 and len(prints) > 2:
-            # Of a few candidates, the one whose distances spread most prunes best.
-            seen = [(distance(prints, p), p) for p in rng.choice(prints, 12)]
-            apart, point = max(seen, key=lambda s: float(s[0].std()))
-            radius = int(np.median(apart))
-            inner = apart <= radius
-            if inner.all():
-                inner, radius = apart < radius, radius - 1
-            if inner.any():
-                return (point, radius, self._grow(prints[inner], (leaves + 1) // 2, rng),
-                        self._grow(prints[~inner], leaves // 2, rng))
-        self.leaves += 1
-        return self.leaves - 1
-
-    def reached(self, prints: np.ndarray, within: int) -> tuple[np.ndarray, np.ndarray]:
-        """Positions of fingerprints and the leaves that a ball of ``within`` bits around each reaches."""
-        found, waiting = [], [(self.root, np.arange(len(prints)))]
-        while waiting:
-            node, at = waiting.pop()
-            if not isinstance(node, tuple):
-                found.append((at, np.full(len(at), node)))
-                continue
-            point, radius, inner, outer = node
-            apart = distance(prints[at], point).astype(int)
-            waiting += [(inner, at[apart - within <= radius]), (outer, at[apart + within > radius])]
-        return np.concatenate([a for a, _ in found]), np.concatenate([leaf for _, leaf in found])
-
-
 class Forest:
     """Which of a task's fingerprints are connected so far."""
 
@@ -148,46 +111,37 @@ def link_close(prints: np.ndarray, a: np.ndarray, b: np.ndarray, within: int, fo
         waiting.extend((x, y, turn + 1) for x, y in shells)
 
 
-def _leaf_forest(within: int):
-    def links(leaf: pa.Table) -> pa.Table:
-        prints = leaf["fingerprint"].to_numpy().view(np.uint64)
-        home = np.flatnonzero(leaf["home"].to_numpy(zero_copy_only=False))
-        guests = np.flatnonzero(~leaf["home"].to_numpy(zero_copy_only=False))
-        forest = Forest(len(prints))
-        link_close(prints, home, home, within, forest)
-        link_close(prints, guests, home, within, forest)
-        roots = forest.roots(np.arange(len(prints)))
-        linked = np.flatnonzero(roots != np.arange(len(prints)))
-        first = leaf["first"].to_numpy()
+def _shard_forest(within: int):
+    def links(shard: pa.Table) -> pa.Table:
+        prints, first = shard["fingerprint"].to_numpy().view(np.uint64), shard["first"].to_numpy()
+        everyone, forest = np.arange(len(prints)), Forest(len(prints))
+        link_close(prints, everyone, everyone, within, forest)
+        roots = forest.roots(everyone)
+        linked = np.flatnonzero(roots != everyone)
         return pa.table({"src": first[linked], "dst": first[roots[linked]]})
 
     return links
 
 
+def shard_values(n: int, within: int) -> list[Column]:
+    """For each shard of a ``fingerprint`` column, the bits that decide on it: close fingerprints share one shard at least.
+
+    If up to ``within`` bits differ, one of ``within`` + 1 blocks is equal, and two of ``within`` + 2. Tables too large for
+    the values of one block are dealt by two. Only as many bits of a block count as the table's size asks for.
+    """
+    needed = max(0, -(-n // SHARD_ROWS) - 1).bit_length()
+    agree = 1 if needed <= 64 // (within + 1) else 2
+    width = 64 // (within + agree)
+    taken = min(-(-needed // agree), width)
+    block = lambda i: F.shiftrightunsigned("fingerprint", 64 - i * width - taken).bitwiseAND(F.lit((1 << taken) - 1))
+    return [F.struct(F.lit(k).alias("blocks"), sum((block(i) * (1 << taken * place) for place, i in enumerate(chosen)), F.lit(0).cast("long")).alias("value"))
+            for k, chosen in enumerate(combinations(range(within + agree), agree))]
+
+
 def link_fingerprints(prints: DataFrame, within: int) -> DataFrame:
     """Links between rows ``(fingerprint, first)`` of distinct fingerprints, enough to connect all groups."""
-    n = prints.count()
-    # A sample of set size plans the tree; which leaf a fingerprint falls into never changes a result.
-    sample = prints.select("fingerprint").orderBy(F.xxhash64("fingerprint")).limit(SAMPLE_ROWS).toPandas()
-    tree = VantageTree(sample["fingerprint"].to_numpy(np.int64).view(np.uint64), -(-n // LEAF_ROWS))
-
-    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values = batch.column(0).to_numpy().view(np.uint64)
-            homes = np.empty(len(values), np.int64)
-            at, leaf = tree.reached(values, 0)
-            homes[at] = leaf
-            at, leaf = tree.reached(values, within)
-            # A pair from two leaves is compared in the later one.
-            keep = leaf >= homes[at]
-            at, leaf = at[keep], leaf[keep]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(leaf, pa.int32()), pa.array(leaf == homes[at]), batch.column(0).take(pa.array(at)),
-                 batch.column(1).take(pa.array(at))], ["leaf", "home", "fingerprint", "first"])
-
-    return (prints.select("fingerprint", "first")
-            .mapInArrow(dealt, "leaf int, home boolean, fingerprint long, first long")
-            .groupBy("leaf").applyInArrow(_leaf_forest(within), "src long, dst long"))
+    return (prints.select("fingerprint", "first", F.explode(F.array(*shard_values(prints.count(), within))).alias("shard"))
+            .groupBy("shard").applyInArrow(_shard_forest(within), "src long, dst long"))
 
 
 def group_near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text", shingle: int = 4,

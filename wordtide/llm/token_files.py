@@ -12,7 +12,6 @@ import os
 import zlib
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -78,12 +77,6 @@ class PieceEncoder:
             yield from zip(group, map(whole.__getitem__, map(slice, cuts, [*cuts[1:], len(whole)])), strict=True)
 
 
-@lru_cache(maxsize=1)
-def worker_encoder(tokenizer_json: bytes) -> PieceEncoder:
-    """The encoder of this Python worker, which serves one task after the other."""
-    return PieceEncoder(tokenizer_json)
-
-
 def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, *, key: str = "doc_id", text: str = "text",
                       end_id: int = 0, row_group_bytes: int = 32 << 20, page_bytes: int = 1 << 20) -> None:
     """Encode every whole text, append ``end_id`` and write the ids in ascending order of ``key``.
@@ -94,7 +87,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, *, key: s
     vocabulary = shared_file(docs.sparkSession, tokenizer_path)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, start = worker_encoder(vocabulary.value), TaskContext.get().partitionId(), 0
+        encoder, part, start = PieceEncoder(vocabulary.value), TaskContext.get().partitionId(), 0
         end = end_id.to_bytes(4, "little")
         for batch in (whole.slice(at, TEXTS_AT_ONCE) for whole in batches for at in range(0, len(whole), TEXTS_AT_ONCE)):
             rows = [ids + end for ids in encoder.encode_texts(batch.column(1).to_pylist())]

@@ -87,7 +87,9 @@ class ToxicityModel:
 
 @F.arrow_udf(T.ArrayType(T.StringType()))
 def _words(texts: pa.Array) -> pa.Array:
-    return pa.array([_WORD.findall(t.as_py().lower()) for t in texts], pa.list_(pa.string()))
+    # A few texts at a time: as Python objects their words take ten times the room.
+    parts = [texts.slice(at, 500) for at in range(0, max(len(texts), 1), 500)]
+    return pa.concat_arrays([pa.array([_WORD.findall(t.as_py().lower()) for t in part], pa.list_(pa.string())) for part in parts])
 
 
 def _one_per_family(texts: DataFrame, salt: int) -> DataFrame:
@@ -100,14 +102,12 @@ def _one_per_family(texts: DataFrame, salt: int) -> DataFrame:
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, *, key: str = "doc_id", text: str = "text",
-                 label: str = "toxic", max_texts: int = 20_000, max_words: int = 20_000,
-                 min_z: float = 2.9) -> ToxicityModel:
+                 label: str = "toxic", max_texts: int = 20_000, min_z: float = 2.9) -> ToxicityModel:
     """Learn the telling words from labelled texts.
 
     At most ``max_texts`` labelled rows take part, those with the smallest key hashes, and of near
     copies only one, so that a text posted a thousand times teaches no more than once. A word counts
-    once per text. Kept are words whose log-odds are ``min_z`` standard deviations above zero, at most
-    ``max_words`` of them. Rows with a null key or label are passed over. Without texts of both
+    once per text. Kept are words whose log-odds are ``min_z`` standard deviations above zero. Rows with a null key or label are passed over. Without texts of both
     classes the model knows no words and gives every text the same low score.
     """
     chosen = (labels.where(F.col(key).isNotNull() & F.col(label).isNotNull())
@@ -127,7 +127,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, *, key: str = "doc_id", tex
         telling = (uses.groupBy("word").agg(F.sum("toxic").alias("t"), F.count_if(F.col("toxic") == 0).alias("c"))
                    .where("t > 0").select("word", odds.alias("odds"), (t / n_toxic).alias("share"),
                                           (odds / F.sqrt(1 / t + 1 / c)).alias("z"))
-                   .where(F.col("z") >= min_z).orderBy(F.desc("z"), "word").limit(max_words).collect())
+                   .where(F.col("z") >= min_z).orderBy(F.desc("z"), "word").collect())
         if not telling:
             return ToxicityModel({})
         share = min(sum(r["share"] for r in telling), 0.5)

@@ -138,3 +138,22 @@ def test_threshold_is_computed_in_doubles(spark):
     rows8 = [["a", "b"]] * 8 + [["c"]] * 92
     df8 = spark.createDataFrame([(r,) for r in rows8], "tokens ARRAY<STRING>")
     assert ("a", "b") in {tuple(r.items) for r in frequent_itemsets(df8, 0.07).collect()}
+
+
+def test_overlapping_groups_count_each_basket_once(spark):
+    rng = random.Random(12)
+    baskets = [(day, sorted(rng.sample("abcdefg", rng.randint(0, 5)))) for day in range(6) for _ in range(25)]
+    members = [(first, day) for first in range(4) for day in range(first, first + 3)]
+    limits = {0: 9, 1: 12, 2: None, 3: 7}
+    found = mine_itemsets(
+        spark.createDataFrame(baskets, "day int, tokens array<string>"), ["first"],
+        thresholds=spark.createDataFrame(list(limits.items()), "first int, min_count int"),
+        members=spark.createDataFrame(members, "first int, day int"))
+    expected = {}
+    for first, least in limits.items():
+        held = [set(t) for day, t in baskets if (first, day) in members]
+        for size in range(1, 6):
+            for items in itertools.combinations("abcdefg", size):
+                if least and (n := sum(t.issuperset(items) for t in held)) >= least:
+                    expected[first, items] = n
+    assert {(r["first"], tuple(r["items"])): r["freq"] for r in found.collect()} == expected

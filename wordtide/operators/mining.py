@@ -1,7 +1,8 @@
 """Frequent word-set mining as a level-wise DataFrame plan, with one threshold per group.
 
 A group is whatever the caller mines separately: one sliding window, one chosen day range, or
-the whole corpus. Every group has its own ``min_count``, which no single ``FPGrowth`` fit can
+the whole corpus. Groups may overlap: baskets are then counted once for each day, and the counts are
+added up for each window. Every group has its own ``min_count``, which no single ``FPGrowth`` fit can
 apply, and all groups are mined together in the same jobs.
 
 The plan grows sets by prefix extension over sorted baskets (the projected-database idea of
@@ -31,6 +32,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wordtide.operators.cleaning import computed_once
 from wordtide.session import Scratch
 
 _W = "_weight"
@@ -44,67 +46,95 @@ def support_threshold(min_support: float, n: Column | str) -> Column:
     return F.when(n_col > 0, thr)
 
 
-def _thresholded(counts: DataFrame, group_cols: list[str], thresholds: DataFrame | None,
-                 min_count: int | None) -> DataFrame:
-    """The counted sets that reach their group's threshold, written out once."""
-    if thresholds is None:
-        kept = counts.where(F.col("freq") >= F.lit(int(min_count)))
-    else:
-        kept = (counts.join(thresholds.select(*group_cols, _MIN), group_cols)
-                .where(F.col("freq") >= F.col(_MIN)).drop(_MIN))
-    return Scratch(kept, "frequent-sets").table
+class _Groups:
+    """Which groups count a basket, and how often a set must occur in each.
+
+    Baskets carry the ``own`` columns. Without ``members`` these name the group itself; with it, one basket belongs to
+    several groups, and counts are added up for each of them after the baskets have been counted once.
+    """
+
+    def __init__(self, names: list[str], thresholds: DataFrame | None, min_count: int | None, members: DataFrame | None):
+        self.names, self.min_count = names, max(min_count or 1, 1)
+        self.thresholds = self.members = None
+        if thresholds is not None:
+            self.thresholds = Scratch(thresholds.select(*names, _MIN).where(F.col(_MIN).isNotNull()), "thresholds").table
+        self.own = names
+        if members is not None:
+            self.own = [c for c in members.columns if c not in names]
+            self.members = Scratch(members.distinct(), "members").table
+
+    def mined(self, baskets: DataFrame) -> DataFrame:
+        """Only the baskets that some group counts."""
+        groups = self.thresholds
+        if groups is not None and self.members is not None:
+            groups = self.members.join(groups, self.names, "left_semi")
+        return baskets if groups is None else baskets.join(groups.select(*self.own), self.own, "left_semi")
+
+    def frequent(self, counts: DataFrame, key: str) -> DataFrame:
+        """The counted sets that reach their group's threshold, written out once."""
+        if self.members is not None:
+            counts = counts.join(self.members, self.own).groupBy(*self.names, key).agg(F.sum("freq").alias("freq"))
+        if self.thresholds is None:
+            kept = counts.where(F.col("freq") >= F.lit(self.min_count))
+        else:
+            kept = counts.join(self.thresholds, self.names).where(F.col("freq") >= F.col(_MIN)).drop(_MIN)
+        return Scratch(kept, "frequent-sets").table
+
+    def still_counted(self, frequent: DataFrame, key: str) -> DataFrame:
+        """For which baskets a frequent set still matters: those of any group in which it is frequent."""
+        if self.members is None:
+            return frequent.select(*self.own, key)
+        return frequent.select(*self.names, key).join(self.members, self.names).select(*self.own, key).distinct()
 
 
 def mine_itemsets(baskets: DataFrame, group_cols: Sequence[str] = (), *,
                   thresholds: DataFrame | None = None, min_count: int | None = None,
                   items_col: str = "tokens", weight_col: str | None = None,
-                  min_size: int = 1, max_size: int | None = None) -> DataFrame:
+                  min_size: int = 1, max_size: int | None = None, members: DataFrame | None = None) -> DataFrame:
     """Every word set contained in at least ``min_count`` baskets of its group.
 
     ``baskets`` holds ``group_cols`` and ``items_col`` (distinct words; order does not matter)
-    and optionally a ``weight_col`` of positive counts. Either ``thresholds`` gives
+    and optionally a ``weight_col`` that says how many baskets a row stands for, where the caller has
+    merged equal ones. Either ``thresholds`` gives
     ``(group_cols..., min_count)`` per group (groups missing from it, or with a NULL count,
-    yield nothing), or a single ``min_count`` applies to all. Returns
+    yield nothing), or a single ``min_count`` applies to all.
+
+    Where groups overlap, as sliding windows do, ``members`` says which groups count a basket: it pairs the
+    baskets' own columns (such as the day) with ``group_cols``, and the baskets need not be copied. Returns
     ``(group_cols..., items, freq)`` with ``items`` sorted by code point and sizes from
     ``min_size`` to ``max_size`` (no upper bound by default).
     """
     g = list(group_cols)
     if (thresholds is None) == (min_count is None):
         raise ValueError("give exactly one of thresholds and min_count")
-    if min_count is not None and min_count < 1:
-        min_count = 1
-    if thresholds is not None:
-        thresholds = Scratch(thresholds.select(*g, _MIN).where(F.col(_MIN).isNotNull()), "thresholds").table
+    groups = _Groups(g, thresholds, min_count, members)
+    own = groups.own
     weight = F.col(weight_col).cast("long") if weight_col else F.lit(1).cast("long")
 
     # 1. Merge identical baskets of a group and give each merged basket a compact id, so the
     #    shuffles below carry (group, id, word) rather than whole word arrays.
-    merged = (baskets
-              .select(*g, F.array_sort(F.array_distinct(F.col(items_col))).alias("_basket"),
-                      weight.alias(_W))
-              .where(F.size("_basket") > 0)
-              .groupBy(*g, "_basket").agg(F.sum(_W).alias(_W)))
-    if thresholds is not None:
-        merged = merged.join(thresholds.select(*g), g, "left_semi")
-    with_id = Scratch(merged.withColumn("_bid", F.monotonically_increasing_id()), "baskets")
-    words = with_id.table.select(*g, "_bid", _W, F.explode("_basket").alias("_word"))
+    merged = computed_once(baskets.select(*own, F.array_sort(F.array_distinct(F.col(items_col))).alias("_basket"),
+                                          weight.alias(_W))).where(F.size("_basket") > 0)
+    if not weight_col:
+        merged = merged.groupBy(*own, "_basket").agg(F.sum(_W).alias(_W))
+    with_id = Scratch(groups.mined(merged).withColumn("_bid", F.monotonically_increasing_id()), "baskets")
+    words = with_id.table.select(*own, "_bid", _W, F.explode("_basket").alias("_word"))
 
     # 2. Frequent words per group; keep only those in each basket and merge again.
-    singles = words.groupBy(*g, "_word").agg(F.sum(_W).alias("freq"))
-    singles = _thresholded(singles, g, thresholds, min_count)
+    singles = words.groupBy(*own, "_word").agg(F.sum(_W).alias("freq"))
+    singles = groups.frequent(singles, "_word")
     results = [singles.select(*g, F.array("_word").alias("items"), "freq").where(F.lit(min_size <= 1))]
     if singles.isEmpty() or (max_size is not None and max_size <= 1):
         with_id.drop()
         return _union(results)
-    kept = words.join(singles.select(*g, "_word"),
-                      g + ["_word"], "left_semi")
-    pruned = (kept.groupBy(*g, "_bid")
+    kept = words.join(groups.still_counted(singles, "_word"), own + ["_word"], "left_semi")
+    pruned = (kept.groupBy(*own, "_bid")
               .agg(F.array_sort(F.collect_list("_word")).alias("_rest"), F.max(_W).alias(_W))
               .where(F.size("_rest") >= 2)
-              .groupBy(*g, "_rest").agg(F.sum(_W).alias(_W)))
+              .groupBy(*own, "_rest").agg(F.sum(_W).alias(_W)))
     state = with_id.replace(
-        pruned.select(*g, _W, F.posexplode("_rest").alias("_pos", "_word"), "_rest")
-        .select(*g, _W, F.array("_word").alias("_prefix"),
+        pruned.select(*own, _W, F.posexplode("_rest").alias("_pos", "_word"), "_rest")
+        .select(*own, _W, F.array("_word").alias("_prefix"),
                 F.slice("_rest", F.col("_pos") + 2, F.size("_rest") - F.col("_pos") - 1).alias("_rest"))
         .where(F.size("_rest") > 0))
 
@@ -112,16 +142,16 @@ def mine_itemsets(baskets: DataFrame, group_cols: Sequence[str] = (), *,
     size = 1
     while max_size is None or size < max_size:
         size += 1
-        cand = (state.table.select(*g, _W, "_prefix", F.posexplode("_rest").alias("_pos", "_word"), "_rest")
-                .select(*g, _W, F.concat("_prefix", F.array("_word")).alias("_prefix"),
+        cand = (state.table.select(*own, _W, "_prefix", F.posexplode("_rest").alias("_pos", "_word"), "_rest")
+                .select(*own, _W, F.concat("_prefix", F.array("_word")).alias("_prefix"),
                         F.slice("_rest", F.col("_pos") + 2, F.size("_rest") - F.col("_pos") - 1).alias("_rest")))
-        frequent = _thresholded(cand.groupBy(*g, "_prefix").agg(F.sum(_W).alias("freq")), g, thresholds, min_count)
+        frequent = groups.frequent(cand.groupBy(*own, "_prefix").agg(F.sum(_W).alias("freq")), "_prefix")
         if frequent.isEmpty():
             break
         if size >= min_size:
             results.append(frequent.select(*g, F.col("_prefix").alias("items"), "freq"))
         state = state.replace(cand.where(F.size("_rest") > 0)
-                              .join(frequent.select(*g, "_prefix"), g + ["_prefix"], "left_semi"))
+                              .join(groups.still_counted(frequent, "_prefix"), own + ["_prefix"], "left_semi"))
     state.drop()
     return _union(results)
 

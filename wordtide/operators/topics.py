@@ -11,25 +11,26 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordtide.operators.mining import match_itemsets, mine_itemsets
-from wordtide.operators.windows import assign_windows, window_calendar
+from wordtide.operators.windows import window_calendar, window_days
 from wordtide.session import keep
 
 
 def windowed_frequent_itemsets(baskets: DataFrame, min_support: float = 0.004, days: int = 4,
                                slide: int = 1, min_days: int = 3, min_size: int = 2,
                                max_size: int | None = None, day_col: str = "day",
-                               items_col: str = "tokens",
+                               items_col: str = "tokens", weight_col: str | None = None,
                                calendar: DataFrame | None = None) -> DataFrame:
     """Sets of ``min_size`` or more words frequent in each window, with the window's own n.
 
-    Columns: window_start, items, freq, support (= freq / n_baskets of the window).
+    Columns: window_start, items, freq, support (= freq / n_baskets of the window). Baskets merged by the
+    caller, with their number in ``weight_col``, need a ``calendar`` that counts them all.
     """
     if calendar is None:
         calendar = window_calendar(baskets, day_col, days, slide, min_days, min_support)
     cal = keep(calendar)
-    assigned = assign_windows(baskets.select(day_col, items_col), cal, day_col, days)
-    mined = mine_itemsets(assigned, ["window_start"], thresholds=cal.select("window_start", "min_count"),
-                          items_col=items_col, min_size=min_size, max_size=max_size)
+    mined = mine_itemsets(baskets.select(day_col, items_col, *([weight_col] if weight_col else [])), ["window_start"],
+                          thresholds=cal.select("window_start", "min_count"), members=window_days(cal, day_col, days),
+                          items_col=items_col, weight_col=weight_col, min_size=min_size, max_size=max_size)
     sizes = cal.select("window_start", "n_baskets")
     return (mined.join(sizes, "window_start")
             .select("window_start", "items", "freq",

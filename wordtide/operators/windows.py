@@ -75,3 +75,9 @@ def assign_windows(baskets: DataFrame, calendar: DataFrame, day_col: str = "day"
     return (baskets.where(F.col(day_col).isNotNull())
             .withColumn("window_start", F.explode(F.sequence(F.date_sub(day_col, days - 1), F.col(day_col))))
             .join(calendar.select("window_start"), "window_start", "left_semi"))
+
+
+def window_days(calendar: DataFrame, day_col: str = "day", days: int = 4) -> DataFrame:
+    """Each window of the calendar with each of its days: window_start and the day column."""
+    last = F.date_add("window_start", days - 1)
+    return calendar.select("window_start", F.explode(F.sequence("window_start", last)).alias(day_col))

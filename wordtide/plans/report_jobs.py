@@ -19,7 +19,7 @@ from wordtide.operators.ranking import top_k_per_group
 from wordtide.operators.windows import assign_windows, window_calendar
 from wordtide.plans import common
 from wordtide.plans.topic_jobs import (
-    GLOBAL_SUPPORT, MAX_WINDOWS, MIN_WINDOWS, WINDOW_SUPPORT, corpus_topics, persistent_of, windows_of,
+    GLOBAL_SUPPORT, MAX_WINDOWS, MIN_WINDOWS, WINDOW_SUPPORT, corpus_topics, ranked_band, stored_windows,
 )
 from wordtide.session import keep, materialize
 
@@ -32,7 +32,7 @@ def _baskets(spark, data_dir):
 
 def topic_persistence_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every windowed topic as 'burst', 'persistent' or 'evergreen' by its window count."""
-    _, windowed = windows_of(_baskets(spark, data_dir))
+    _, windowed = stored_windows(spark, data_dir)
     counts = windowed.groupBy("items").agg(F.count(F.lit(1)).alias("n_windows"))
     return counts.select("items", "n_windows",
                          topics.persistence_class("n_windows", MIN_WINDOWS, MAX_WINDOWS).alias("class"))
@@ -40,26 +40,26 @@ def topic_persistence_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_window_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per windowed topic: windows, runs of consecutive windows, longest run, first and last."""
-    _, windowed = windows_of(_baskets(spark, data_dir))
+    _, windowed = stored_windows(spark, data_dir)
     return topics.window_runs(windowed)
 
 
 def window_topic_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the set of frequent topics changes from each window to the next."""
-    cal, windowed = windows_of(_baskets(spark, data_dir))
+    cal, windowed = stored_windows(spark, data_dir)
     return topics.window_drift(windowed, cal)
 
 
 def window_top_topics(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` most frequent topics of each window."""
-    _, windowed = windows_of(_baskets(spark, data_dir))
+    _, windowed = stored_windows(spark, data_dir)
     ranked = top_k_per_group(windowed, ["window_start"], [F.col("freq").desc(), F.col("items").asc()], k)
     return ranked.select("window_start", "rank", "items", "freq", "support")
 
 
 def window_itemset_size_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequent sets per window and size, with the largest freq of each."""
-    _, windowed = windows_of(_baskets(spark, data_dir))
+    _, windowed = stored_windows(spark, data_dir)
     return (windowed.groupBy("window_start", F.size("items").cast("long").alias("size"))
             .agg(F.count(F.lit(1)).alias("n_sets"), F.max("freq").alias("max_freq")))
 
@@ -68,7 +68,7 @@ def baseline_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole-corpus topics against persistent windowed topics: which are in both, or one only."""
     baskets = _baskets(spark, data_dir)
     glob = corpus_topics(baskets).select("items", F.col("freq").alias("global_freq"))
-    _, windowed = windows_of(baskets)
+    _, windowed = stored_windows(spark, data_dir)
     counts = windowed.groupBy("items").agg(F.count(F.lit(1)).alias("n_windows"))
     persistent = topics.filter_persistence_band(counts, MIN_WINDOWS, MAX_WINDOWS).select("items", F.lit(True).alias("_p"))
     both = glob.join(persistent, "items", "full_outer").join(counts, "items", "left")
@@ -81,7 +81,7 @@ def baseline_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def persistent_topic_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every persistent topic's freq in every window, 0 where it is not frequent."""
-    cal, windowed = windows_of(_baskets(spark, data_dir))
+    cal, windowed = stored_windows(spark, data_dir)
     counts = windowed.groupBy("items").agg(F.count(F.lit(1)).alias("n_windows"))
     persistent = topics.filter_persistence_band(counts, MIN_WINDOWS, MAX_WINDOWS)
     return topics.topic_frequency_series(persistent, windowed, cal)
@@ -90,7 +90,7 @@ def persistent_topic_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def post_topic_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored post with a valid day, linked to every persistent topic it contains."""
     baskets = _baskets(spark, data_dir)
-    persistent = persistent_of(baskets).select("items")
+    persistent = ranked_band(stored_windows(spark, data_dir)[1]).select("items")
     dated = baskets.where(F.col("day").isNotNull())
     return contained_sets(dated, ["row_index", "day"], persistent, ["items"])
 
@@ -119,7 +119,7 @@ def watch_topic_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per watched topic and window: baskets, baskets with all terms, and the tracked freq."""
     baskets = _baskets(spark, data_dir)
     watch = common.watch_topics(spark, data_dir)
-    cal, windowed = windows_of(baskets)
+    cal, windowed = stored_windows(spark, data_dir)
     tracked = topics.topic_series(windowed, cal, watch).withColumnRenamed("freq", "tracked_freq")
     daily = _term_hits_per_day(baskets.where(F.col("day").isNotNull()), watch)
     per_window = (daily.select("topic", "n_with_terms",

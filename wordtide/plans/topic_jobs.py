@@ -17,8 +17,10 @@ from wordtide.operators.topics import (
     itemset_window_counts as window_counts, persistent_from_windowed, topic_series,
     windowed_frequent_itemsets as mine_windows,
 )
-from wordtide.operators.windows import day_bounds as bounds_of, window_calendar as calendar_of
+from wordtide.operators.windows import calendar_from_daily, day_bounds as bounds_of, window_calendar as calendar_of
 from wordtide.plans import common
+from wordtide.session import keep
+from wordtide.sources.baskets import daily_counts, merged_baskets
 
 GLOBAL_SUPPORT = 0.006
 WINDOW_SUPPORT = 0.004
@@ -100,9 +102,16 @@ def windows_of(baskets: DataFrame, min_support: float = WINDOW_SUPPORT) -> tuple
     return cal, mine_windows(baskets, min_support, WINDOW_DAYS, calendar=cal)
 
 
+def stored_windows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The same for the stored baskets, of which equal ones are merged before they are parsed."""
+    stored = common.read_stored(spark, data_dir)
+    cal = keep(calendar_from_daily(daily_counts(stored), WINDOW_DAYS, min_support=WINDOW_SUPPORT))
+    return cal, mine_windows(merged_baskets(stored), WINDOW_SUPPORT, WINDOW_DAYS, weight_col="n_rows", calendar=cal)
+
+
 def windowed_frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per window, every set of two or more words frequent in it: window_start, items, freq, support."""
-    return windows_of(common.baskets_for_mining(spark, data_dir))[1]
+    return stored_windows(spark, data_dir)[1]
 
 
 def itemset_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,14 +122,18 @@ def itemset_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def persistent_of(baskets: DataFrame, min_support: float = WINDOW_SUPPORT,
                   min_windows: int = MIN_WINDOWS, max_windows: int = MAX_WINDOWS) -> DataFrame:
     """Ranked sets frequent in ``min_windows`` to ``max_windows`` windows: rank, items, n_windows."""
-    _, windowed = windows_of(baskets, min_support)
+    return ranked_band(windows_of(baskets, min_support)[1], min_windows, max_windows)
+
+
+def ranked_band(windowed: DataFrame, min_windows: int = MIN_WINDOWS, max_windows: int = MAX_WINDOWS) -> DataFrame:
+    """Ranked sets of windowed mining that are frequent in so many windows: rank, items, n_windows."""
     band = persistent_from_windowed(windowed, min_windows, max_windows)
     return rank_itemsets(band, "n_windows").select("rank", "items", "n_windows")
 
 
 def persistent_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagship: sets frequent in 8 to 13 sliding four-day windows, ranked."""
-    return persistent_of(common.baskets_for_mining(spark, data_dir))
+    return ranked_band(stored_windows(spark, data_dir)[1])
 
 
 def raw_to_persistent_topics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +143,7 @@ def raw_to_persistent_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def track_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each watched topic's freq in every window, 0 where it is not frequent."""
-    cal, windowed = windows_of(common.baskets_for_mining(spark, data_dir))
+    cal, windowed = stored_windows(spark, data_dir)
     return topic_series(windowed, cal, common.watch_topics(spark, data_dir))
 
 

@@ -33,6 +33,21 @@ def read_baskets_csv(spark: SparkSession, path: str) -> DataFrame:
         parse_basket_day("date").alias("day"))
 
 
+def merged_baskets(stored: DataFrame) -> DataFrame:
+    """Stored rows of one day with the same words as one row: tokens, day, n_rows.
+
+    Posts are shared and templates repeated, so equal texts are merged before they are parsed.
+    """
+    return stored.groupBy("tokens", "date").agg(F.count(F.lit(1)).alias("n_rows")).select(
+        split_stored_tokens("tokens").alias("tokens"), parse_basket_day("date").alias("day"), "n_rows")
+
+
+def daily_counts(stored: DataFrame) -> DataFrame:
+    """Stored rows per valid day: day, n. Reads the day texts only."""
+    by_text = stored.groupBy("date").agg(F.count(F.lit(1)).alias("n"))
+    return by_text.select(parse_basket_day("date").alias("day"), "n").where("day is not null")
+
+
 def mining_baskets(stored: DataFrame) -> DataFrame:
     """The form the miners use: row_index, distinct sorted words, day (NULL when invalid)."""
     return stored.select(

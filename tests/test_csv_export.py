@@ -5,11 +5,12 @@ from __future__ import annotations
 import csv
 import io
 import os
+import random
 from collections import defaultdict
 
 import duckdb
 
-from wordtide.sources.csv_export import POST_CSV_COLUMNS, export_file_audit, read_posts_csv
+from wordtide.sources.csv_export import POST_CSV_COLUMNS, export_file_audit, read_posts_csv, records
 
 HEADER_A = "text,date,user_name"
 # Made-up export lines for the test: quoted line breaks, doubled and bare quotes, CRLF ends,
@@ -137,3 +138,17 @@ def test_files_are_read_by_their_own_headers(spark, tmp_path):
     (tmp_path / "b.csv").write_text("date,user,text\n2020-07-02,u,wear\n")
     got = sorted((r.text, r.date, r.user) for r in read_posts_csv_files(spark, str(tmp_path)).collect())
     assert got == [("mask", "2020-07-01", None), ("wear", "2020-07-02", "u")]
+
+
+def test_records_across_blocks_of_lines(spark):
+    rng = random.Random(21)
+    # Made-up lines with quotes anywhere, so that quoted fields begin, end and go on across blocks.
+    pieces = ['"', '""', ",", "a", "b,c", '"x"', ',"open', 'shut",', "", "plain"]
+    files = {f"{k}.csv": ["a,b"] + ["".join(rng.choices(pieces, k=rng.randint(0, 4))) for _ in range(60)] for k in range(12)}
+    lines = _lines(spark, files).cache()
+    whole = sorted(map(str, records(lines).collect()))
+    assert whole and all(sorted(map(str, records(lines, size).collect())) == whole for size in (1, 7))
+    # Python's reader agrees on where records of well-formed files begin.
+    good = {"g.csv": ["a,b"] + [x for i in range(40) for x in ('"one', f'two",{i}', "", f"{i},three")]}
+    found = _spark_records(read_posts_csv(_lines(spark, {"g.csv": ["text,date"] + good["g.csv"][1:]})))
+    assert found == _python_records({"g.csv": ["text,date"] + good["g.csv"][1:]})

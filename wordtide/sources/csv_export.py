@@ -2,16 +2,15 @@
 
 Each file's line 1 is its header; the column set and order may differ from file to file. A
 record can span lines when a quoted field holds a line break, so where a record starts depends
-on every earlier line of the file. That dependence is computed by window functions
-over a file's lines, which stream through one task per file:
+on every earlier line of the file. A file is nevertheless read by many tasks, a block of lines each:
 
 1. every line gets its effect on the one bit of parser state carried across a line break
    (inside a quoted field or not): a regular expression tells, for each possible state at the
    start of the line, the state at its end. The four possible effects are "always outside",
    "always inside", "keep" and "flip";
-2. the state at the start of each line is the value forced by the last "always" line before it,
-   flipped once per "flip" line since then: a running maximum, a last-non-null and a running
-   count over the file's lines, all window functions ordered by line number;
+2. effects combine: the state before a line is the value forced by the last "always" line before it,
+   flipped once per "flip" line since then. So a block of lines has one effect too, and one row for each
+   block tells with which state, and after how many records, the next one starts;
 3. lines starting outside a quoted field start a record (blank ones are skipped); the lines of a
    record are joined with line breaks and split into fields by a regular expression.
 
@@ -27,6 +26,9 @@ from pyspark.sql import functions as F
 POST_CSV_COLUMNS = ("user_name", "user_location", "user_followers", "date", "text", "hashtags",
                     "source", "is_retweet", "lang")
 
+# Lines that one task reads at once: a few MB.
+BLOCK_LINES = 50_000
+
 _BOM = "﻿"
 # Field grammar. A quoted field runs from its opening quote to the closing one, doubled quotes
 # standing for one quote; anything after the closing quote up to the next comma is kept (as
@@ -53,8 +55,48 @@ def _strip_cr(line: Column) -> Column:
     return F.regexp_replace(line, r"\r\z", "")
 
 
-def _file_order(*extra: str) -> Window:
-    return Window.partitionBy("file_name").orderBy("line_no", *extra)
+def _state_before(rows: DataFrame, keys: list[str], order: str) -> DataFrame:
+    """Add what the rows before do to the state: ``known`` (the last forced value, or null) and ``flipped`` since then.
+
+    ``forced`` and ``flip`` say what each row does: it forces a value, flips the state, or keeps it.
+    """
+    window = Window.partitionBy(*keys).orderBy(order)
+    before, through = window.rowsBetween(Window.unboundedPreceding, -1), window.rowsBetween(Window.unboundedPreceding, 0)
+    counted = rows.withColumn("_flips", F.sum("flip").over(through))
+    at_forced = F.last(F.when(F.col("forced").isNotNull(), F.col("_flips")), True).over(before)
+    flips = F.coalesce(F.last("_flips").over(before), F.lit(0)) - F.coalesce(at_forced, F.lit(0))
+    return (counted.withColumns({"known": F.last("forced", True).over(before), "flipped": F.pmod(flips, F.lit(2)).cast("int")})
+            .drop("_flips"))
+
+
+def _numbered_lines(lines: DataFrame, block_lines: int) -> DataFrame:
+    """The lines of records, each with its record's number in the file: file_name, line_no, text, record_no."""
+    text, block = _strip_cr(F.col("line")), F.floor(F.col("line_no") / block_lines).alias("block")
+    # A line without quotes keeps the state.
+    quoted = F.col("text").contains('"')
+    opens = quoted & F.col("text").rlike(_OPENS_QUOTE)
+    stays = ~quoted | F.col("text").rlike(_STAYS_QUOTED) | F.col("text").rlike(_REOPENS_QUOTE)
+    effects = (lines.where(F.col("line_no") > 1).select("file_name", "line_no", block, text.alias("text"))
+               .withColumns({"forced": F.when(opens & stays, 1).when(~opens & ~stays, 0), "flip": (opens & ~stays).cast("int")}))
+    inside = lambda start: F.coalesce("known", F.lit(start) if isinstance(start, int) else start).bitwiseXOR(F.col("flipped")) == 1
+    placed = _state_before(effects, ["file_name", "block"], "line_no")
+    # Each block's own effect, and the records that start in it after either state.
+    starts = lambda state: F.count_if(~inside(state) & (F.col("text") != ""))
+    last = lambda value: F.max_by(value, "line_no")
+    blocks = placed.groupBy("file_name", "block").agg(
+        last(F.coalesce("forced", F.col("known").bitwiseXOR(F.col("flipped")).bitwiseXOR(F.col("flip")))).alias("forced"),
+        last(F.when(F.coalesce("forced", "known").isNull(), F.col("flipped").bitwiseXOR(F.col("flip"))).otherwise(0)).alias("flip"),
+        starts(0).alias("from_outside"), starts(1).alias("from_inside"))
+    blocks = _state_before(blocks, ["file_name"], "block").withColumn("start", F.coalesce("known", F.lit(0)).bitwiseXOR(F.col("flipped")))
+    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    held = F.when(F.col("start") == 0, F.col("from_outside")).otherwise(F.col("from_inside"))
+    blocks = blocks.select("file_name", "block", "start", F.coalesce(F.sum(held).over(earlier), F.lit(0)).alias("records_before"))
+    so_far = Window.partitionBy("file_name", "block").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    begins = ~inside(F.col("start")) & (F.col("text") != "")
+    # Blank lines outside a record belong to no record; inside a quoted field they are data.
+    return (placed.join(blocks, ["file_name", "block"])
+            .withColumn("record_no", F.col("records_before") + F.sum(begins.cast("long")).over(so_far))
+            .where(inside(F.col("start")) | (F.col("text") != "")).select("file_name", "line_no", "text", "record_no"))
 
 
 def split_fields(record: Column) -> Column:
@@ -78,34 +120,13 @@ def headers(lines: DataFrame) -> DataFrame:
         F.col("line").startswith(_BOM).alias("has_bom"))
 
 
-def records(lines: DataFrame) -> DataFrame:
+def records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """Every record of every file: file_name, record_no, first_line, fields, header, n_header.
 
-    Malformed records (field count differs from the header's) are included; blank lines are not.
+    Malformed records (field count differs from the header's) are included; blank lines are not. Lines are read in blocks
+    of ``block_lines``, which has no influence on the result.
     """
-    body = lines.where(F.col("line_no") > 1).select("file_name", "line_no", _strip_cr(F.col("line")).alias("text"))
-    start_out_ends_in = F.col("text").rlike(_OPENS_QUOTE)
-    start_in_ends_in = F.col("text").rlike(_STAYS_QUOTED) | F.col("text").rlike(_REOPENS_QUOTE)
-    # Effect of the line on the state bit (1 = inside a quoted field).
-    forced = (F.when(start_out_ends_in & start_in_ends_in, F.lit(1))
-              .when(~start_out_ends_in & ~start_in_ends_in, F.lit(0)))
-    flips = start_out_ends_in & ~start_in_ends_in
-    w_before = _file_order().rowsBetween(Window.unboundedPreceding, -1)
-    marked = body.select("file_name", "line_no", "text", forced.alias("_forced"),
-                         flips.cast("int").alias("_flip"))
-    marked = marked.withColumn("_flips_through", F.sum("_flip").over(_file_order().rowsBetween(Window.unboundedPreceding, 0)))
-    state = (marked
-             .withColumn("_last_forced", F.last(F.when(F.col("_forced").isNotNull(), F.col("_forced")), True).over(w_before))
-             .withColumn("_flips_at_forced", F.last(F.when(F.col("_forced").isNotNull(), F.col("_flips_through")), True).over(w_before))
-             .withColumn("_flips_before", F.coalesce(F.sum("_flip").over(w_before), F.lit(0))))
-    flips_since = F.col("_flips_before") - F.coalesce(F.col("_flips_at_forced"), F.lit(0))
-    start_state = F.pmod(F.coalesce(F.col("_last_forced"), F.lit(0)) + flips_since, F.lit(2))
-    starts = state.withColumn("_starts", (start_state == 0) & (F.col("text") != ""))
-    # Blank lines outside a record belong to no record; inside a quoted field they are data.
-    in_record = starts.where((start_state == 1) | F.col("_starts"))
-    numbered = in_record.withColumn(
-        "record_no", F.sum(F.col("_starts").cast("long")).over(_file_order().rowsBetween(Window.unboundedPreceding, 0)))
-    joined = (numbered.groupBy("file_name", "record_no")
+    joined = (_numbered_lines(lines, block_lines).groupBy("file_name", "record_no")
               .agg(F.min("line_no").alias("first_line"),
                    F.array_sort(F.collect_list(F.struct("line_no", "text"))).alias("_lines")))
     text = F.array_join(F.transform("_lines", lambda x: x["text"]), "\n")

@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from wordtide.operators.posts import merge_post_versions
@@ -48,8 +49,8 @@ def test_stream_clean_restart_takes_each_post_once(spark):
     jobs.stream_clean_posts(spark, folder, out, ckpt)
     _write_file(_posts(spark, later), os.path.join(folder, "posts_raw_1.parquet"))
     jobs.stream_clean_posts(spark, folder, out, ckpt)
-    jobs.stream_clean_posts(spark, folder, out, ckpt)  # a restart with nothing new
-    got = sorted((r.post_id, r.tokens, r.ingest_ts) for r in spark.read.parquet(out).collect())
+    found = jobs.stream_clean_posts(spark, folder, out, ckpt)  # a restart with nothing new
+    got = sorted((r.post_id, r.tokens, r.ingest_ts) for r in found.collect())
     assert got == [(1, ["mask", "wear"], T0), (2, ["cases", "new"], T0), (4, ["reopen", "school"], T0 + dt.timedelta(hours=4))]
 
 
@@ -79,18 +80,31 @@ def test_post_upsert_any_split_and_repeat(spark, small_dir):
     assert sorted(table.posts().select(cols).collect()) == sorted(merge_post_versions(raw).select(cols).collect())
 
 
-def test_part_files_equal_one_file_and_resumed_windows_are_not_repeated(spark, small_dir):
-    """A folder of part files gives what one file gives; a resumed stream adds to what it has emitted."""
+STREAMS = {
+    jobs.stream_clean_posts: ("post_id", "day", "tokens", "ingest_ts"),
+    jobs.stream_ingest_funnel: ("ingest_day", "n_total", "n_complete", "n_three_part", "n_in_period", "n_baskets"),
+    jobs.stream_daily_word_counts: ("day", "word", "n_posts"),
+    jobs.stream_late_posts: ("day", "n_late"),
+    jobs.stream_hourly_post_volume: ("hour_start", "n_posts", "n_users", "n_retweets"),
+    jobs.stream_window_topics: ("window_start", "items", "freq", "support"),
+    jobs.stream_topic_onsets: ("topic", "window_start", "freq"),
+}
+
+
+@pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
+def test_part_files_in_any_order_and_resumed_equal_one_file(spark, small_dir, job):
+    """A stream stopped in the middle of hours and windows and resumed gives all values of an unbroken run.
+
+    The part that is read first holds the later deliveries, so hours and windows that were closed get posts again.
+    """
     folder, work = tempfile.mkdtemp(prefix="stream-test-"), tempfile.mkdtemp(prefix="stream-test-")
-    raw = spark.read.parquet(os.path.join(small_dir, "posts_raw.parquet"))
-    spark.read.parquet(os.path.join(small_dir, "stop_words.parquet")).write.parquet(os.path.join(folder, "stop_words.parquet"))
+    for name in ("stop_words", "watch_topics"):
+        spark.read.parquet(os.path.join(small_dir, f"{name}.parquet")).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    raw = spark.read.parquet(os.path.join(small_dir, "posts_raw.parquet")).cache()
     table = os.path.join(folder, "posts_raw.parquet")
-    raw.where("ingest_ts < '2020-08-05'").coalesce(1).write.parquet(table)
-    jobs.stream_hourly_post_volume(spark, folder, work)
-    raw.where("ingest_ts >= '2020-08-05'").coalesce(1).write.mode("append").parquet(table)
-    resumed = jobs.stream_hourly_post_volume(spark, folder, work)
-    whole = {r.hour_start: r.n_posts for r in jobs.stream_hourly_post_volume(spark, small_dir).collect()}
-    hours = [r.hour_start for r in resumed.collect()]
-    assert len(hours) == len(set(hours)) and set(hours) == set(whole)
-    funnel = lambda where: sorted(map(tuple, jobs.stream_ingest_funnel(spark, where).collect()), key=str)
-    assert funnel(folder) == funnel(small_dir)
+    arguments = (f"{work}/out", f"{work}/checkpoint") if job is jobs.stream_clean_posts else (work,)
+    for part in ("ingest_ts >= '2020-08-05 12:30:00'", "ingest_ts < '2020-08-05 12:30:00'"):
+        raw.where(part).coalesce(1).write.mode("append").parquet(table)
+        resumed = job(spark, folder, *arguments)
+    rows = lambda df: sorted(map(tuple, df.select(*STREAMS[job]).collect()), key=str)
+    assert rows(resumed) == rows(job(spark, small_dir))

@@ -8,12 +8,13 @@ final table. They keep their progress in ``folder``; called again with the same
 where it stopped. Without one they begin anew under the session's shared checkpoint folder.
 
 Lateness rules are per row, from the post's own day or hour and its first delivery's ingest
-time, so the results do not depend on how the input is cut into micro-batches.
+time, so the results do not depend on how the input is cut into files and micro-batches, nor on their
+order: an hour or window that gets posts after its result was written is written anew.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,10 +22,12 @@ from wordtide.functions.dates import parse_post_time, utc_day, utc_hour_start, u
 from wordtide.operators.cleaning import annotate_posts, extraction_funnel
 from wordtide.operators.mining import match_itemsets
 from wordtide.operators.topics import windowed_frequent_itemsets
-from wordtide.operators.windows import calendar_from_daily
+from wordtide.operators.windows import calendar_from_daily, window_days
 from wordtide.plans import common
 from wordtide.session import keep, scratch_path
-from wordtide.streaming.state import BatchTable, first_deliveries, posts_stream, run_available
+from wordtide.streaming.state import (
+    BatchTable, first_deliveries, latest, newly_on_time, pending, posts_stream, run_available,
+)
 
 # A post of day d is late from midnight UTC starting day d + 4; a post of hour h from h + 7 hours.
 DAY_LATENESS_DAYS = 4
@@ -32,8 +35,6 @@ HOUR_LATENESS_HOURS = 7
 WINDOW_DAYS = 4
 # The raw posts files among the tables of a data folder.
 POSTS_FILES = "posts_raw*.parquet"
-# Batch ids from here on belong to passes that end the input; a resumed stream may end again.
-END_OF_INPUT = 2**30
 
 
 def _cleaned_firsts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,22 +43,25 @@ def _cleaned_firsts(spark: SparkSession, data_dir: str) -> DataFrame:
     return annotate_posts(firsts, stops)
 
 
-def _on_time_days(df: DataFrame) -> DataFrame:
-    return df.withColumn("_late", F.col("ingest_ts") >= utc_midnight("day", DAY_LATENESS_DAYS))
+def _day_limit() -> Column:
+    """When a post becomes too late for its day."""
+    return utc_midnight("day", DAY_LATENESS_DAYS)
 
 
 # ---------------------------------------------------------------- clean posts
 
 def stream_clean_posts(spark: SparkSession, data_dir: str, out: str | None = None,
                        checkpoint: str | None = None) -> DataFrame:
-    """Clean raw posts as they arrive, once per post id, into an append-only baskets table."""
+    """Clean raw posts as they arrive into an append-only baskets table; returns one row per post, its first delivery."""
     base = scratch_path(spark, "stream-clean")
     out = out or f"{base}/baskets"
     checkpoint = checkpoint or f"{base}/checkpoint"
     kept = (_cleaned_firsts(spark, data_dir).where(F.col("reason").isNull())
             .select("post_id", "day", "tokens", "ingest_ts"))
     run_available(kept.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint)
-    return spark.read.parquet(out)
+    # A row for every post; a second one only where an earlier delivery was read after a later one.
+    return (spark.read.parquet(out).groupBy("post_id")
+            .agg(F.min_by(F.struct("day", "tokens", "ingest_ts"), "ingest_ts").alias("first")).select("post_id", "first.*"))
 
 
 # ---------------------------------------------------------------- funnel per ingest day
@@ -95,14 +99,19 @@ def _daily_word_stream(spark: SparkSession, data_dir: str, folder: str | None) -
     words, late = BatchTable(f"{base}/words"), BatchTable(f"{base}/late")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        kept = keep(_on_time_days(batch))
-        words.write(kept.where(~F.col("_late"))
-                    .select("day", F.explode("tokens").alias("word"))
+        kept = keep(batch)
+        counted, limit = newly_on_time(_day_limit()), _day_limit()
+        words.write(kept.where(counted).select("day", F.explode("tokens").alias("word"))
                     .groupBy("day", "word").agg(F.count(F.lit(1)).alias("n_posts")), batch_id)
-        late.write(kept.where(F.col("_late")).groupBy("day").agg(F.count(F.lit(1)).alias("n_late")), batch_id)
+        # An on-time delivery read after a late one takes the post back from the late ones.
+        change = (F.when((F.col("ingest_ts") >= limit) & F.col("replaced_ts").isNull(), 1)
+                  .when(counted & F.col("replaced_ts").isNotNull(), -1))
+        late.write(kept.withColumn("change", change).where("change is not null").groupBy("day")
+                   .agg(F.sum("change").alias("n_late")), batch_id)
         kept.unpersist()
 
-    kept = _cleaned_firsts(spark, data_dir).where(F.col("reason").isNull()).select("day", "tokens", "ingest_ts")
+    kept = (_cleaned_firsts(spark, data_dir).where(F.col("reason").isNull())
+            .select("day", "tokens", "ingest_ts", "replaced_ts"))
     run_available(kept.writeStream.foreachBatch(on_batch), f"{base}/checkpoint")
     return words, late
 
@@ -117,7 +126,7 @@ def stream_daily_word_counts(spark: SparkSession, data_dir: str, folder: str | N
 def stream_late_posts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Per day, the cleaned posts the word-count stream left out as late."""
     _, late = _daily_word_stream(spark, data_dir, folder)
-    return late.read(spark, _LATE_SCHEMA).groupBy("day").agg(F.sum("n_late").cast("long").alias("n_late"))
+    return late.read(spark, _LATE_SCHEMA).groupBy("day").agg(F.sum("n_late").cast("long").alias("n_late")).where("n_late > 0")
 
 
 # ---------------------------------------------------------------- hourly volume
@@ -137,48 +146,50 @@ def _hour_volume(posts: DataFrame) -> DataFrame:
 
 
 def stream_hourly_post_volume(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Posts per hour of posting; each hour is emitted once it closes (7 hours after it starts).
+    """Posts per hour of posting; each hour is written once it closes (7 hours after it starts).
 
     On-time posts are kept partitioned by the day of their hour, and the hours seen per batch
-    apart, so closing an hour reads only the posts of the days being closed.
+    apart, so closing an hour reads only the posts of the days being closed. Hours still open at the end of the
+    input are part of the returned table, but are not recorded: a resumed job goes on counting them.
     """
     base = folder or scratch_path(spark, "stream-hourly")
     posts, hours_seen = BatchTable(f"{base}/posts"), BatchTable(f"{base}/hours")
-    progress, emitted, output = (BatchTable(f"{base}/progress"), BatchTable(f"{base}/emitted"),
-                                 BatchTable(f"{base}/volume"))
+    progress, written, output = BatchTable(f"{base}/progress"), BatchTable(f"{base}/written"), BatchTable(f"{base}/volume")
     lateness = F.expr(f"INTERVAL {HOUR_LATENESS_HOURS} HOURS")
 
-    def emit(batch_id: int, final: bool) -> None:
-        hours = hours_seen.read(spark, _HOURS_SCHEMA, before=batch_id + 1).distinct()
-        if not final:
-            wm = progress.read(spark, _PROGRESS_SCHEMA, before=batch_id + 1).select(F.max("max_ingest")).scalar()
-            hours = hours.where(F.col("hour_start") + lateness <= wm)
-        new = keep(hours.join(emitted.read(spark, _HOURS_SCHEMA, but=batch_id), "hour_start", "left_anti"))
-        lo = new.select(utc_day(F.min("hour_start"))).scalar()
-        hi = new.select(utc_day(F.max("hour_start"))).scalar()
-        seen = (posts.read(spark, _HOUR_POSTS_STORED, before=batch_id + 1)
+    def due(upto: int | None = None, done_upto: int | None = None) -> DataFrame:
+        return pending(hours_seen.read(spark, _HOURS_SCHEMA, upto, batch=True),
+                       written.read(spark, _HOURS_SCHEMA, done_upto, batch=True), "hour_start")
+
+    def volume(hours: DataFrame, upto: int | None = None) -> DataFrame:
+        lo, hi = (hours.select(utc_day(of("hour_start"))).scalar() for of in (F.min, F.max))
+        seen = (posts.read(spark, _HOUR_POSTS_STORED, upto)
                 .where(F.col("_hour_day").cast("date").between(lo, hi)).drop("_hour_day"))
-        output.write(_hour_volume(seen.join(new, "hour_start", "left_semi")), batch_id)
-        emitted.write(new, batch_id)
+        return _hour_volume(seen.join(hours, "hour_start", "left_semi"))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         timed = batch.withColumn("hour_start", utc_hour_start(parse_post_time("date")))
-        on_time = keep(timed.where(F.col("hour_start").isNotNull()
-                                   & (F.col("ingest_ts") < F.col("hour_start") + lateness))
+        on_time = keep(timed.where(F.col("hour_start").isNotNull() & newly_on_time(F.col("hour_start") + lateness))
                        .select("hour_start", "user_name", "is_retweet",
                                utc_day("hour_start").alias("_hour_day")))
         posts.write(on_time, batch_id, by=("_hour_day",))
         hours_seen.write(on_time.select("hour_start").distinct(), batch_id)
         on_time.unpersist()
         progress.write(batch.agg(F.max("ingest_ts").alias("max_ingest")), batch_id)
-        emit(batch_id, final=False)
+        now = progress.read(spark, _PROGRESS_SCHEMA, batch_id).select(F.max("max_ingest")).scalar()
+        closed = keep(due(batch_id, batch_id - 1).where(F.col("hour_start") + lateness <= now))
+        output.write(volume(closed, batch_id), batch_id)
+        # Written last: a batch that breaks off before this is done again as a whole.
+        written.write(closed, batch_id)
+        closed.unpersist()
 
     firsts = first_deliveries(posts_stream(spark, f"{data_dir}/{POSTS_FILES}"))
     run_available(firsts.writeStream.foreachBatch(on_batch), f"{base}/checkpoint")
-    emit(emitted.next_from(spark, END_OF_INPUT), final=True)
     schema = T.StructType([T.StructField("hour_start", T.TimestampType()), T.StructField("n_posts", T.LongType()),
                            T.StructField("n_users", T.LongType()), T.StructField("n_retweets", T.LongType())])
-    return output.read(spark, schema)
+    still_open = keep(due())
+    closed = latest(output.read(spark, schema, batch=True), written.read(spark, _HOURS_SCHEMA, batch=True), "hour_start")
+    return closed.join(still_open, "hour_start", "left_anti").unionByName(volume(still_open))
 
 
 # ---------------------------------------------------------------- window topics and onsets
@@ -190,80 +201,70 @@ _DAILY_SCHEMA = T.StructType([T.StructField("day", T.DateType()), T.StructField(
 _TOPICS_SCHEMA = T.StructType([T.StructField("window_start", T.DateType()),
                                T.StructField("items", T.ArrayType(T.StringType())),
                                T.StructField("freq", T.LongType()), T.StructField("support", T.DoubleType())])
-_ALERT_SCHEMA = T.StructType([T.StructField("topic", T.StringType()), T.StructField("window_start", T.DateType()),
-                              T.StructField("freq", T.LongType())])
 
 
-def _window_stream(spark: SparkSession, data_dir: str, folder: str | None, min_support: float = 0.004) -> tuple[BatchTable, BatchTable]:
-    """Run the windowed miner over the post stream; returns (frequent sets, onset alerts) tables.
+def _window_stream(spark: SparkSession, data_dir: str, folder: str | None,
+                   min_support: float = 0.004) -> tuple[DataFrame, DataFrame]:
+    """Run the windowed miner over the post stream; returns (window calendar, frequent sets).
 
     Window s covers days s .. s+3; its last day stops taking posts at midnight UTC starting
-    s + 7, so the window is mined and emitted once the largest first-delivery ingest time seen
-    reaches that instant. Each emission also writes the watched-topic onsets of its windows.
+    s + 7, so the window is mined and written once the largest first-delivery ingest time seen
+    reaches that instant. Windows still open at the end of the input are mined for the returned table only.
     """
     base = folder or scratch_path(spark, "stream-windows")
-    baskets, progress = BatchTable(f"{base}/baskets"), BatchTable(f"{base}/progress")
-    daily = BatchTable(f"{base}/daily")
-    emitted, topics_out, alerts = (BatchTable(f"{base}/emitted"), BatchTable(f"{base}/topics"),
-                                   BatchTable(f"{base}/alerts"))
-    watch = keep(common.watch_topics(spark, data_dir))
-
-    def emit(batch_id: int, final: bool) -> None:
-        cal = keep(calendar_from_daily(daily.read(spark, _DAILY_SCHEMA, before=batch_id + 1),
-                                       WINDOW_DAYS, min_support=min_support))
-        closing = cal.select("window_start")
-        if not final:
-            wm = progress.read(spark, _PROGRESS_SCHEMA, before=batch_id + 1).select(F.max("max_ingest")).scalar()
-            closing = closing.where(utc_midnight("window_start", WINDOW_DAYS - 1 + DAY_LATENESS_DAYS) <= wm)
-        done_before = emitted.read(spark, _WINDOWS_SCHEMA, but=batch_id)
-        new = keep(closing.join(done_before, "window_start", "left_anti"))
-        # Only the days of the windows being emitted are read (baskets are partitioned by day).
-        lo = new.select(F.min("window_start")).scalar()
-        hi = new.select(F.date_add(F.max("window_start"), WINDOW_DAYS - 1)).scalar()
-        seen = (baskets.read(spark, _BASKET_SCHEMA, before=batch_id + 1)
+    baskets, progress, daily = BatchTable(f"{base}/baskets"), BatchTable(f"{base}/progress"), BatchTable(f"{base}/daily")
+    written, topics_out = BatchTable(f"{base}/written"), BatchTable(f"{base}/topics")
+
+    def calendar(upto: int | None = None) -> DataFrame:
+        return keep(calendar_from_daily(daily.read(spark, _DAILY_SCHEMA, upto), WINDOW_DAYS, min_support=min_support))
+
+    def due(cal: DataFrame, upto: int | None = None, done_upto: int | None = None) -> DataFrame:
+        seen = window_days(cal, "day", WINDOW_DAYS).join(daily.read(spark, _DAILY_SCHEMA, upto, batch=True), "day")
+        return pending(seen, written.read(spark, _WINDOWS_SCHEMA, done_upto, batch=True), "window_start")
+
+    def mined(windows: DataFrame, cal: DataFrame, upto: int | None = None) -> DataFrame:
+        # Only the days of these windows are read (baskets are partitioned by day).
+        lo = windows.select(F.min("window_start")).scalar()
+        hi = windows.select(F.date_add(F.max("window_start"), WINDOW_DAYS - 1)).scalar()
+        seen = (baskets.read(spark, _BASKET_SCHEMA, upto)
                 .withColumn("day", F.col("day").cast("date")).where(F.col("day").between(lo, hi)))
-        sets = keep(windowed_frequent_itemsets(seen, min_support, WINDOW_DAYS,
-                                               calendar=cal.join(new, "window_start", "left_semi")))
-        topics_out.write(sets, batch_id)
-        # Onsets: a watched topic present in a new window and absent from the window a day
-        # earlier, or with no earlier window in the calendar.
-        near = topics_out.read(spark, _TOPICS_SCHEMA).where(F.col("window_start").between(F.date_sub(lo, 1), hi))
-        present = (match_itemsets(near, watch)
-                   .groupBy("topic", "window_start").agg(F.max("freq").alias("freq")))
-        now = present.join(new, "window_start", "left_semi")
-        before = present.select("topic", F.date_add("window_start", 1).alias("window_start"))
-        first = cal.select(F.min("window_start")).scalar()
-        earlier_exists = F.col("window_start") > first
-        onset = (now.join(before.withColumn("_was", F.lit(True)), ["topic", "window_start"], "left")
-                 .where(F.col("_was").isNull() | ~earlier_exists).select("topic", "window_start", "freq"))
-        alerts.write(onset, batch_id)
-        # Written last: a pass that breaks off before this is done again as a whole.
-        emitted.write(new, batch_id)
+        return windowed_frequent_itemsets(seen, min_support, WINDOW_DAYS, calendar=cal.join(windows, "window_start", "left_semi"))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        kept = keep(_on_time_days(batch.where(F.col("reason").isNull())).where(~F.col("_late")))
+        kept = keep(batch.where(F.col("reason").isNull() & newly_on_time(_day_limit())))
         baskets.write(kept.select("day", "tokens"), batch_id, by=("day",))
         daily.write(kept.groupBy("day").agg(F.count(F.lit(1)).alias("n")), batch_id)
         kept.unpersist()
         progress.write(batch.agg(F.max("ingest_ts").alias("max_ingest")), batch_id)
-        emit(batch_id, final=False)
-
-    stream = _cleaned_firsts(spark, data_dir).select("day", "tokens", "ingest_ts", "reason")
+        now = progress.read(spark, _PROGRESS_SCHEMA, batch_id).select(F.max("max_ingest")).scalar()
+        cal = calendar(batch_id)
+        closed = keep(due(cal, batch_id, batch_id - 1)
+                      .where(utc_midnight("window_start", WINDOW_DAYS - 1 + DAY_LATENESS_DAYS) <= now))
+        topics_out.write(mined(closed, cal, batch_id), batch_id)
+        # Written last: a batch that breaks off before this is done again as a whole.
+        written.write(closed, batch_id)
+
+    stream = _cleaned_firsts(spark, data_dir).select("day", "tokens", "ingest_ts", "replaced_ts", "reason")
     run_available(stream.writeStream.foreachBatch(on_batch), f"{base}/checkpoint")
-    emit(emitted.next_from(spark, END_OF_INPUT), final=True)
-    return topics_out, alerts
+    cal = calendar()
+    still_open = keep(due(cal))
+    closed = latest(topics_out.read(spark, _TOPICS_SCHEMA, batch=True),
+                    written.read(spark, _WINDOWS_SCHEMA, batch=True), "window_start")
+    return cal, closed.join(still_open, "window_start", "left_anti").unionByName(mined(still_open, cal))
 
 
 def stream_window_topics(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Frequent word sets per four-day window of on-time streamed posts, emitted as windows close."""
-    topics_out, _ = _window_stream(spark, data_dir, folder)
-    return topics_out.read(spark, _TOPICS_SCHEMA)
+    """Frequent word sets per four-day window of on-time streamed posts, written as windows close."""
+    return _window_stream(spark, data_dir, folder)[1]
 
 
 def stream_topic_onsets(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Alerts when a watched topic becomes frequent in a window after not being so the day before."""
-    _, alerts = _window_stream(spark, data_dir, folder)
-    return alerts.read(spark, _ALERT_SCHEMA)
+    _, windowed = _window_stream(spark, data_dir, folder)
+    present = keep(match_itemsets(windowed, common.watch_topics(spark, data_dir))
+                   .groupBy("topic", "window_start").agg(F.max("freq").alias("freq")))
+    day_before = present.select("topic", F.date_add("window_start", 1).alias("window_start"))
+    return present.join(day_before, ["topic", "window_start"], "left_anti")
 
 
 # ---------------------------------------------------------------- incremental batches

@@ -1,10 +1,11 @@
 """Building blocks for restartable streaming jobs.
 
-``first_deliveries`` keeps one row per post id, the earliest delivery, with the seen ids held in
-the query's state store (checkpointed with it). ``BatchTable`` is an append-only table written
+``first_deliveries`` keeps one row per post id, the earliest delivery, with the ids' times held in
+the query's state store (checkpointed with it); an earlier delivery that is read later comes as a correction. ``BatchTable`` is an append-only table written
 from ``foreachBatch``: each micro-batch writes its own partition, keyed by the batch id, with
 dynamic partition overwrite, so a batch replayed after a failure replaces its earlier partial
-output instead of adding to it.
+output instead of adding to it. Results that later input can still change are written anew, and
+``pending`` tells which.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -29,29 +30,37 @@ BATCH_COL = "_batch"
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _earliest_once(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the earliest delivery of a post the first time the post is seen; never again."""
-    if state.exists:
-        return
+def _earliest_so_far(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Emit the earliest delivery of a post when it is earlier than all seen before, with the time that it replaces."""
     batch = pd.concat(list(frames), ignore_index=True)
     first = batch.loc[[batch["ingest_ts"].idxmin()]]
-    state.update((True,))
-    yield first
+    time = first["ingest_ts"].iloc[0].value
+    before = state.get[0] if state.exists else None
+    if before is None or time < before:
+        state.update((time,))
+        yield first.assign(replaced_ts=pd.to_datetime(pd.Series([before], index=first.index), unit="ns"))
+
+
+_FIRSTS_SCHEMA = T.StructType([*POSTS_RAW_SCHEMA.fields, T.StructField("replaced_ts", T.TimestampType())])
 
 
 def first_deliveries(stream: DataFrame) -> DataFrame:
-    """The earliest delivery of each post id, emitted once across all micro-batches.
+    """The earliest delivery of each post id, whatever order the files are read in.
 
-    Within a micro-batch the earliest of a post's deliveries is taken; a post already emitted in
-    an earlier micro-batch is ignored. With input arriving in ingest order this is the post's
-    first delivery overall.
+    A post comes once, with a null ``replaced_ts``. If an earlier delivery of it is read afterwards, that one comes
+    too, and ``replaced_ts`` is the time of the delivery that it replaces.
     """
     return stream.groupBy("post_id").applyInPandasWithState(
-        _earliest_once, outputStructType=POSTS_RAW_SCHEMA,
-        stateStructType=T.StructType([T.StructField("seen", T.BooleanType())]),
+        _earliest_so_far, outputStructType=_FIRSTS_SCHEMA,
+        stateStructType=T.StructType([T.StructField("first", T.LongType())]),
         outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
 
 
+def newly_on_time(limit: Column) -> Column:
+    """Whether a first delivery before ``limit`` is one that counts now and did not count before."""
+    return (F.col("ingest_ts") < limit) & (F.col("replaced_ts").isNull() | (F.col("replaced_ts") >= limit))
+
+
 def posts_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Raw posts read as a stream of the Parquet files that ``path`` names.
 
@@ -73,27 +82,28 @@ class BatchTable:
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BATCH_COL, *by).parquet(self.path))
 
-    def next_from(self, spark: SparkSession, first: int) -> int:
-        """The smallest batch id from ``first`` on that lies beyond all written ones."""
-        try:
-            last = spark.read.parquet(self.path).agg(F.max(BATCH_COL)).first()[0]
-        except AnalysisException:
-            last = None
-        return first if last is None else max(first, last + 1)
-
-    def read(self, spark: SparkSession, schema: T.StructType, before: int | None = None,
-             but: int | None = None) -> DataFrame:
-        """All committed rows, without the batch column; optionally only those of batches before
-        ``before``, or of all batches but one."""
+    def read(self, spark: SparkSession, schema: T.StructType, upto: int | None = None, batch: bool = False) -> DataFrame:
+        """All committed rows, or those of batches up to ``upto``; with the batch column only if asked for."""
         try:
             df = spark.read.parquet(self.path)
         except AnalysisException:
-            return spark.createDataFrame([], schema)
-        if before is not None:
-            df = df.where(F.col(BATCH_COL) < before)
-        if but is not None:
-            df = df.where(F.col(BATCH_COL) != but)
-        return df.drop(BATCH_COL)
+            df = spark.createDataFrame([], T.StructType([*schema.fields, T.StructField(BATCH_COL, T.IntegerType())]))
+        if upto is not None:
+            df = df.where(F.col(BATCH_COL) <= upto)
+        return df if batch else df.drop(BATCH_COL)
+
+
+def pending(seen: DataFrame, done: DataFrame, key: str) -> DataFrame:
+    """The keys that got input (``seen``) in a later batch than their last result (``done``), or have none."""
+    newest = lambda df, name: df.groupBy(key).agg(F.max(BATCH_COL).alias(name))
+    return (newest(seen, "_seen").join(newest(done, "_done"), key, "left")
+            .where(F.col("_done").isNull() | (F.col("_seen") > F.col("_done"))).select(key))
+
+
+def latest(results: DataFrame, done: DataFrame, key: str) -> DataFrame:
+    """Each key's rows from the last batch that wrote a result for it."""
+    last = done.groupBy(key).agg(F.max(BATCH_COL).alias(BATCH_COL))
+    return results.join(last, [key, BATCH_COL], "left_semi").drop(BATCH_COL)
 
 
 def run_available(query_builder, checkpoint: str) -> None:

@@ -5,15 +5,17 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from wordtide.llm import personal_data
 from wordtide.llm.bpe_codec import decode_ids, encode_texts, load_encoding
 from wordtide.llm.jobs import document_personal_data
-from wordtide.llm.main_text import extract_main_text, main_text
+from wordtide.llm.main_text import extract_main_text, main_text, parse_page
 from wordtide.llm.personal_data import KINDS, SpanModel, find_personal_data, fit_span_model, mask_personal_data, passes_luhn, pattern_spans
 from wordtide.llm.pieces import vocabulary_path
 from wordtide.llm.token_counts import TokenCounter, count_tokens
@@ -150,3 +152,21 @@ def test_personal_data_job_counts_each_kind(spark, tmp_path):
     assert [(r.n_email, r.n_ip, r.n_card, r.n_phone) for _, r in sorted(rows.items())] == [
         (2, 1, 0, 0), (0, 0, 0, 1), (0, 0, 0, 0), (0, 0, 0, 0), (0, 0, 1, 0)]
     assert rows[4].spans == "card:5:24" and rows[2].spans == ""
+
+
+def test_broken_pages_and_long_lists_take_linear_time():
+    started = time.monotonic()
+    assert len(parse_page("<a " * 300_000).children[0]) == 900_000
+    assert parse_page("<b>" * 30_000 + "<p>deep" + "</b>" * 30_000).children
+    assert parse_page("<p>x</p> tail <!-- open").children[-1] == " tail "
+    addresses = " ".join(f"user{i}@example.org" for i in range(20_000))  # made up for the test
+    assert len(personal_data.find_spans(addresses, personal_data.SpanModel({}))[1]) == 20_000
+    assert time.monotonic() - started < 60
+
+
+def test_places_share_what_a_span_may_hold():
+    # A made-up number list without spaces: any ten neighbouring digits lie whole in one piece.
+    text = ",".join(str(1000 + i) for i in range(900))
+    pieces = [(p.start, p.start + len(p.text)) for p in personal_data.places(text)]
+    assert len(pieces) > 5 and pieces[-1][1] == len(text)
+    assert all(any(a <= at and at + 20 <= b for a, b in pieces) for at in range(len(text) - 20))

@@ -12,6 +12,7 @@ kept also if it is named after what else it contains.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 
 import pyarrow as pa
@@ -73,8 +74,26 @@ def _beside_names(attributes: str) -> frozenset[str]:
 def parse_page(html: str) -> Element:
     """The element tree of a page; missing and stray end tags are tolerated, as in browsers."""
     root = at = Element("html", None)
-    pos, end = 0, len(html)
+    pos, end, last = 0, len(html), html.rfind(">")
+    # Open elements by tag: without an open one to end, there is no need to look for it.
+    open_tags: Counter[str] = Counter()
+
+    def leave(node: Element) -> Element:
+        """Close everything up to and with this element."""
+        inner = at
+        while inner is not node:
+            open_tags[inner.tag] -= 1
+            inner = inner.parent
+        open_tags[node.tag] -= 1
+        return node.parent
+
     while pos < end:
+        if pos > last and (pos := html.find("<!--", (start := pos))) < 0:
+            # Nothing after the last ">" is a tag.
+            at.children.append(unescape(html[start:]))
+            break
+        if pos > last and pos > start:
+            at.children.append(unescape(html[start:pos]))
         found = _MARKUP.search(html, pos)
         text = html[pos:found.start() if found else end]
         if text:
@@ -85,11 +104,11 @@ def parse_page(html: str) -> Element:
         if not (tag := (found["tag"] or "").lower()):
             continue
         if found["end"]:
-            node = at
+            node = at if open_tags[tag] else None
             while node and node.tag != tag and not (tag not in CONTAINERS and node.tag in CONTAINERS):
                 node = node.parent
             if node and node.parent and node.tag == tag:
-                at = node.parent
+                at = leave(node)
             continue
         if tag in RAW:
             close = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(html, pos)
@@ -99,14 +118,15 @@ def parse_page(html: str) -> Element:
             at.children.append(Element(tag, at) if tag in VOID else "")
             continue
         ends = CLOSES.get(tag, {"p"} if tag in BLOCK or tag in LEFT_OUT else ())
-        node = at
+        node = at if any(open_tags[t] for t in ends) else None
         while node and node.tag not in ends and node.tag not in CONTAINERS:
             node = node.parent
         if node and node.parent and node.tag in ends:
-            at = node.parent
+            at = leave(node)
         child = Element(tag, at, tag in LEFT_OUT, _beside_names(found["attributes"]))
         at.children.append(child)
         at = child
+        open_tags[tag] += 1
     _leave_out_named(root)
     return root
 

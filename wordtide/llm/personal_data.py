@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 import random
 import re
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -76,6 +77,8 @@ _PLACE = re.compile(r"[^\s0-9@]{0,64}[0-9@](?:[^\s]{0,64}(?:[ ](?=[(+]?[0-9]))?)
 _MARK = re.compile("[0-9@]")
 _ATOM = re.compile(r"[0-9]+|[^\W\d_]+|\s|.", re.S)
 MAX_ATOMS, MAX_PLACE = 16, 400
+# What a text with a find of the patterns holds.
+_LIKELY = r"[A-Za-z0-9]@[A-Za-z0-9-]+\.[A-Za-z0-9]|\+[0-9][ ().0-9-]{7}|[0-9]\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]|([0-9][ -]?){12}"
 
 
 @dataclass(frozen=True)
@@ -85,6 +88,7 @@ class Place:
     text: str
     start: int
     ends: tuple[int, ...]  # borders between atoms, from the stretch's start
+    following: float = math.inf  # where the next piece begins, if the stretch goes on: spans from there on are its own
 
     def features(self, i: int, j: int) -> list[str]:
         """What the model sees of the span from border i to border j."""
@@ -98,13 +102,20 @@ class Place:
 
 
 def places(text: str) -> Iterator[Place]:
-    """Where to look: every stretch with a digit or an at-sign; long ones in pieces."""
+    """Where to look: every stretch with a digit or an at-sign; long ones in pieces that share as much as a span may hold."""
     if not _MARK.search(text):
         return
     for m in _PLACE.finditer(text):
-        for start in range(m.start(), m.end(), MAX_PLACE):
+        start = m.start()
+        while start < m.end():
             stretch = text[start:min(start + MAX_PLACE, m.end())]
-            yield Place(stretch, start, (0, *(a.end() for a in _ATOM.finditer(stretch))))
+            ends = (0, *(a.end() for a in _ATOM.finditer(stretch)))
+            if start + len(stretch) == m.end():
+                yield Place(stretch, start, ends)
+                break
+            following = start + (ends[-1 - MAX_ATOMS] if len(ends) > 2 * MAX_ATOMS else ends[-2] or ends[-1])
+            yield Place(stretch, start, ends, following)
+            start = following
 
 
 @dataclass(frozen=True)
@@ -210,14 +221,16 @@ def _looser(text: str, spans: list[Span], rng: random.Random) -> tuple[str, list
 def learn_personal_data(docs: DataFrame, text: str = "text", max_texts: int = 400, max_places: int = 800) -> SpanModel:
     """Fit the span model on at most ``max_texts`` texts with finds of the patterns, chosen by hash.
 
-    Without such texts the model finds nothing.
+    At most ``max_places`` stretches of these texts are examples, drawn at random. Without such texts the model
+    finds nothing.
     """
-    chosen = (docs.where(F.col(text).rlike("[0-9]{3}|@")).select(F.col(text).alias("text")).distinct()
+    chosen = (docs.where(F.col(text).rlike(_LIKELY)).select(F.col(text).alias("text")).distinct()
               .orderBy(F.xxhash64("text"), "text").limit(max_texts))
     examples, rng = [], random.Random(11)
     for row in chosen.toLocalIterator():
         for whole in (row["text"], None):
-            spans = pattern_spans(row["text"])
+            if not (spans := pattern_spans(row["text"])):
+                break
             if whole is None:
                 if not any(kind in ("phone", "card") for kind, _, _ in spans):
                     continue
@@ -234,12 +247,21 @@ def learn_personal_data(docs: DataFrame, text: str = "text", max_texts: int = 40
 def find_spans(text: str, model: SpanModel, least: float = 2.0) -> tuple[list[Span], list[Span]]:
     """The patterns' spans, and those with the model's spans that overlap none of them."""
     base = pattern_spans(text)
-    found, taken = list(base), sorted((a, b) for _, a, b in base)
+    found, starts, ends = list(base), [], []
+    for _, start, end in sorted(base, key=lambda s: s[1]):
+        if ends and start < ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
+    last = 0
     for place in places(text):
         for i, j, kind in model.best(place, least):
             start, end = place.start + place.ends[i], place.start + place.ends[j]
-            if all(end <= a or start >= b for a, b in taken):
+            # The patterns' finds, joined where they overlap, and the model's own before this one must lie beside it.
+            if last <= start < place.following and bisect_right(ends, start) == bisect_left(starts, end):
                 found.append((KINDS[kind], start, end))
+                last = end
     return base, sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 

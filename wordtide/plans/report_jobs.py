@@ -64,13 +64,12 @@ def window_itemset_size_profile(spark: SparkSession, data_dir: str) -> DataFrame
             .agg(F.count(F.lit(1)).alias("n_sets"), F.max("freq").alias("max_freq")))
 
 
-def baseline_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole-corpus topics against persistent windowed topics: which are in both, or one only."""
-    baskets = _baskets(spark, data_dir)
-    glob = corpus_topics(baskets).select("items", F.col("freq").alias("global_freq"))
-    _, windowed = stored_windows(spark, data_dir)
+def compare_topics(whole_corpus: DataFrame, windowed: DataFrame, min_windows: int = MIN_WINDOWS,
+                   max_windows: int = MAX_WINDOWS) -> DataFrame:
+    """Whole-corpus topics (items, freq) against those of windowed mining: which are in both, or one only."""
+    glob = whole_corpus.select("items", F.col("freq").alias("global_freq"))
     counts = windowed.groupBy("items").agg(F.count(F.lit(1)).alias("n_windows"))
-    persistent = topics.filter_persistence_band(counts, MIN_WINDOWS, MAX_WINDOWS).select("items", F.lit(True).alias("_p"))
+    persistent = topics.filter_persistence_band(counts, min_windows, max_windows).select("items", F.lit(True).alias("_p"))
     both = glob.join(persistent, "items", "full_outer").join(counts, "items", "left")
     kind = (F.when(F.col("global_freq").isNotNull() & F.col("_p").isNotNull(), F.lit("both"))
             .when(F.col("global_freq").isNotNull(), F.lit("global_only"))
@@ -79,6 +78,11 @@ def baseline_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
                        kind.alias("kind"))
 
 
+def baseline_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole-corpus topics against persistent windowed topics of the stored posts."""
+    return compare_topics(corpus_topics(_baskets(spark, data_dir)), stored_windows(spark, data_dir)[1])
+
+
 def persistent_topic_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every persistent topic's freq in every window, 0 where it is not frequent."""
     cal, windowed = stored_windows(spark, data_dir)

@@ -23,6 +23,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wordtide.functions.dates import parse_post_time
+
 POST_CSV_COLUMNS = ("user_name", "user_location", "user_followers", "date", "text", "hashtags",
                     "source", "is_retweet", "lang")
 
@@ -50,6 +52,10 @@ _FIELD_WITH_SEP = rf',("{_QUOTED_BODY}"[^,]*+|[^,]*+)'
 _QUOTED_VALUE = rf'(?s)\A"({_QUOTED_BODY})"(.*)\z'
 
 
+# A list of tags in single quotes.
+_TAG_LIST = r"\A\[(?:'[^']*'(?:,\s*'[^']*')*)?\]\z"
+
+
 def _strip_cr(line: Column) -> Column:
     """A '\\r' ending a line belongs to the line break."""
     return F.regexp_replace(line, r"\r\z", "")
@@ -148,6 +154,25 @@ def read_posts_csv(lines: DataFrame) -> DataFrame:
                        *[_by_header(F.col("fields"), F.col("header"), c).alias(c) for c in POST_CSV_COLUMNS])
 
 
+def typed_posts(posts: DataFrame) -> DataFrame:
+    """Export records with typed values: followers, ``posted_at``, a list of hashtags and the share flag.
+
+    A value that doesn't fit becomes null, and ``bad_columns`` names its column as in the file. Followers are digits only;
+    hashtags are a list text such as ``['Mask', 'covid19']``; the flag is true or false in any letter case.
+    """
+    parsed = {
+        "date": parse_post_time("date"),
+        "hashtags": F.when(F.col("hashtags").rlike(_TAG_LIST), F.regexp_extract_all("hashtags", F.lit("'([^']*)'"), 1)),
+        "is_retweet": F.when(F.lower("is_retweet").isin("true", "false"), F.lower("is_retweet") == "true"),
+        "user_followers": F.when(F.col("user_followers").rlike(r"\A[0-9]+\z"), F.col("user_followers").try_cast("long")),
+    }
+    bad = [F.when(F.col(c).isNotNull() & value.isNull(), F.lit(c)) for c, value in parsed.items()]
+    return posts.select(
+        "file_name", "record_no", "user_name", "user_location", parsed["user_followers"].alias("user_followers"),
+        parsed["date"].alias("posted_at"), "text", parsed["hashtags"].alias("hashtags"), "source",
+        parsed["is_retweet"].alias("is_retweet"), "lang", F.array_compact(F.array(*bad)).alias("bad_columns"))
+
+
 def malformed_records(lines: DataFrame) -> DataFrame:
     """Records whose field count differs from the header's, with file and first line number."""
     recs = records(lines).where(F.size("fields") != F.col("n_header"))

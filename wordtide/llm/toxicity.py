@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wordtide.session import Scratch
+
 _WORD = re.compile(r"\w+")
 # A passage counts as significant if clean text of the same length has fewer such passages than this.
 SIGNIFICANT = 0.3
@@ -114,7 +116,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, *, key: str = "doc_id", tex
               .select(key, F.col(label).cast("int").alias("toxic")).orderBy(F.xxhash64(key), key).limit(max_texts))
     texts = (docs.select(key, F.coalesce(F.col(text), F.lit("")).alias("text")).join(F.broadcast(chosen), key)
              .select("toxic", _words("text").alias("words")).where(F.size("words") > 0))
-    texts = _one_per_family(_one_per_family(texts, 1), 2).persist()
+    # Written, not kept in memory: whole texts as words would fill the executors.
+    held = Scratch(_one_per_family(_one_per_family(texts, 1), 2), "labelled-texts")
+    texts = held.table
     try:
         learning = F.pmod(F.xxhash64("words"), F.lit(PARTS)) > 0
         uses = texts.where(learning).select("toxic", F.explode(F.array_distinct("words")).alias("word"))
@@ -134,7 +138,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, *, key: str = "doc_id", tex
         model = ToxicityModel({r["word"]: r["odds"] for r in telling}, math.log1p(-share))
         return _calibrated(model, texts.where(~learning))
     finally:
-        texts.unpersist()
+        held.drop()
 
 
 def _calibrated(model: ToxicityModel, texts: DataFrame) -> ToxicityModel:

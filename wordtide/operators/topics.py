@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wordtide.operators.containment import contained_sets
 from wordtide.operators.mining import match_itemsets, mine_itemsets
+from wordtide.operators.ranking import top_k_per_group
 from wordtide.operators.windows import window_calendar, window_days
 from wordtide.session import keep
 
@@ -137,3 +139,15 @@ def persistent_from_windowed(windowed: DataFrame, min_windows: int = 8, max_wind
     counts = windowed.groupBy("items").agg(F.count(F.lit(1)).alias("n_windows"))
     return filter_persistence_band(counts, min_windows, max_windows)
 
+
+
+def example_posts(posts: DataFrame, topics: DataFrame, k: int = 3) -> DataFrame:
+    """The ``k`` posts that hold each topic among the fewest words: items, position from 1, post_id, day.
+
+    ``posts`` has one row per post: post_id, day and tokens (distinct, sorted). Posts with the same words count as
+    one, the one with the smallest post_id; ties go to the smaller post_id too.
+    """
+    plainest = posts.groupBy("tokens").agg(F.min(F.struct("post_id", "day")).alias("post")).select("post.*", "tokens")
+    held = contained_sets(plainest.withColumn("n_words", F.size("tokens")), ["post_id", "day", "n_words"], topics, ["items"])
+    order = [F.col("n_words"), F.col("post_id")]
+    return top_k_per_group(held, ["items"], order, k, "position").select("items", "position", "post_id", "day")

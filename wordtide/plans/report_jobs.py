@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.operators import posts as post_ops
-from wordtide.operators import rules, topics, vocabulary
+from wordtide.operators import influence, rules, topics, vocabulary
+from wordtide.operators.cleaning import clean_posts
 from wordtide.operators.containment import contained_sets
 from wordtide.operators.graph import connected_components
 from wordtide.operators.mining import frequent_itemsets as mine_corpus
@@ -19,7 +20,7 @@ from wordtide.operators.ranking import top_k_per_group
 from wordtide.operators.windows import assign_windows, window_calendar
 from wordtide.plans import common
 from wordtide.plans.topic_jobs import (
-    GLOBAL_SUPPORT, MAX_WINDOWS, MIN_WINDOWS, WINDOW_SUPPORT, corpus_topics, ranked_band, stored_windows,
+    GLOBAL_SUPPORT, MAX_WINDOWS, MIN_WINDOWS, WINDOW_SUPPORT, corpus_topics, persistent_of, ranked_band, stored_windows,
 )
 from wordtide.session import keep, materialize
 
@@ -252,6 +253,21 @@ def user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return post_ops.user_activity(common.posts_raw(spark, data_dir))
 
 
+def account_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account: how often and by how many it is shared, and its score by who shares it."""
+    return influence.account_influence(influence.share_counts(common.posts_raw(spark, data_dir)))
+
+
+def topic_example_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each persistent topic of the raw posts, the three posts that hold it among the fewest other words."""
+    raw, stop = common.posts_raw(spark, data_dir), common.stop_list(spark, data_dir)
+    found = materialize(persistent_of(common.cleaned_posts(spark, data_dir)).select("items"))
+    posts = materialize(post_ops.first_deliveries(raw, ("user_name", "date", "text")))
+    examples = topics.example_posts(clean_posts(posts, stop), found)
+    return (examples.join(posts.select("post_id", "user_name", "text"), "post_id")
+            .select("items", "position", "post_id", "day", "user_name", "text"))
+
+
 def hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and hashtag: distinct posts and users."""
     return post_ops.hashtag_counts(common.posts_raw(spark, data_dir))

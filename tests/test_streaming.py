@@ -108,3 +108,15 @@ def test_part_files_in_any_order_and_resumed_equal_one_file(spark, small_dir, jo
         resumed = job(spark, folder, *arguments)
     rows = lambda df: sorted(map(tuple, df.select(*STREAMS[job]).collect()), key=str)
     assert rows(resumed) == rows(job(spark, small_dir))
+
+
+@pytest.mark.parametrize("job", [jobs.stream_clean_posts], ids=lambda job: job.__name__)
+def test_many_small_files_are_read_together(spark, small_dir, job):
+    """Part files that came together are one micro-batch, not one for each file."""
+    folder, work = tempfile.mkdtemp(prefix="stream-test-"), tempfile.mkdtemp(prefix="stream-test-")
+    for name in ("stop_words", "watch_topics"):
+        spark.read.parquet(os.path.join(small_dir, f"{name}.parquet")).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    posts = _posts(spark, [(i, "2020-07-20 12:00:00", "mask wear", T0) for i in range(6)])
+    posts.repartitionByRange(3, "post_id").write.parquet(os.path.join(folder, "posts_raw.parquet"))
+    job(spark, folder, *((f"{work}/out", f"{work}/checkpoint") if job is jobs.stream_clean_posts else (work,)))
+    assert [name for name in os.listdir(f"{work}/checkpoint/commits") if name.isdigit()] == ["0"]

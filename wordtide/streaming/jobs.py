@@ -26,7 +26,7 @@ from wordtide.operators.windows import calendar_from_daily, window_days
 from wordtide.plans import common
 from wordtide.session import keep, scratch_path
 from wordtide.streaming.state import (
-    BatchTable, first_deliveries, latest, newly_on_time, pending, posts_stream, run_available,
+    BatchTable, FirstDeliveries, latest, newly_on_time, pending, posts_stream, run_available,
 )
 
 # A post of day d is late from midnight UTC starting day d + 4; a post of hour h from h + 7 hours.
@@ -37,10 +37,15 @@ WINDOW_DAYS = 4
 POSTS_FILES = "posts_raw*.parquet"
 
 
-def _cleaned_firsts(spark: SparkSession, data_dir: str) -> DataFrame:
+def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return posts_stream(spark, f"{data_dir}/{POSTS_FILES}")
+
+
+def _cleaned_firsts(spark: SparkSession, data_dir: str, base: str) -> FirstDeliveries:
+    """First deliveries with their day and words, and why the cleaning drops them, if it does."""
     stops = common.stop_list(spark, data_dir)
-    firsts = first_deliveries(posts_stream(spark, f"{data_dir}/{POSTS_FILES}"))
-    return annotate_posts(firsts, stops)
+    return FirstDeliveries(f"{base}/firsts", ("date", "text"), lambda firsts: annotate_posts(firsts, stops).select(
+        "post_id", "ingest_ts", "replaced_ts", "day", "tokens", "reason"))
 
 
 def _day_limit() -> Column:
@@ -50,17 +55,26 @@ def _day_limit() -> Column:
 
 # ---------------------------------------------------------------- clean posts
 
+_CLEAN_SCHEMA = T.StructType([
+    T.StructField("post_id", T.LongType()), T.StructField("day", T.DateType()),
+    T.StructField("tokens", T.ArrayType(T.StringType())), T.StructField("ingest_ts", T.TimestampType())])
+
+
 def stream_clean_posts(spark: SparkSession, data_dir: str, out: str | None = None,
                        checkpoint: str | None = None) -> DataFrame:
     """Clean raw posts as they arrive into an append-only baskets table; returns one row per post, its first delivery."""
     base = scratch_path(spark, "stream-clean")
     out = out or f"{base}/baskets"
     checkpoint = checkpoint or f"{base}/checkpoint"
-    kept = (_cleaned_firsts(spark, data_dir).where(F.col("reason").isNull())
-            .select("post_id", "day", "tokens", "ingest_ts"))
-    run_available(kept.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint)
+    firsts, baskets = _cleaned_firsts(spark, data_dir, checkpoint), BatchTable(out)
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        kept = firsts.take(spark, batch, batch_id).where(F.col("reason").isNull())
+        baskets.write(kept.select("post_id", "day", "tokens", "ingest_ts"), batch_id)
+
+    run_available(_posts(spark, data_dir).writeStream.foreachBatch(on_batch), checkpoint)
     # A row for every post; a second one only where an earlier delivery was read after a later one.
-    return (spark.read.parquet(out).groupBy("post_id")
+    return (baskets.read(spark, _CLEAN_SCHEMA).groupBy("post_id")
             .agg(F.min_by(F.struct("day", "tokens", "ingest_ts"), "ingest_ts").alias("first")).select("post_id", "first.*"))
 
 
@@ -79,8 +93,7 @@ def stream_ingest_funnel(spark: SparkSession, data_dir: str, folder: str | None
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         partials.write(extraction_funnel(batch, stops, by=[utc_day("ingest_ts").alias("ingest_day")]), batch_id)
 
-    stream = posts_stream(spark, f"{data_dir}/{POSTS_FILES}")
-    run_available(stream.writeStream.foreachBatch(on_batch), f"{base}/checkpoint")
+    run_available(_posts(spark, data_dir).writeStream.foreachBatch(on_batch), f"{base}/checkpoint")
     counts = [c for c in _FUNNEL_SCHEMA.fieldNames() if c != "ingest_day"]
     return (partials.read(spark, _FUNNEL_SCHEMA).groupBy("ingest_day")
             .agg(*[F.sum(c).cast("long").alias(c) for c in counts]))
@@ -97,9 +110,10 @@ def _daily_word_stream(spark: SparkSession, data_dir: str, folder: str | None) -
     """Run the per-day word counting stream; returns its (word counts, late posts) tables."""
     base = folder or scratch_path(spark, "stream-words")
     words, late = BatchTable(f"{base}/words"), BatchTable(f"{base}/late")
+    firsts = _cleaned_firsts(spark, data_dir, base)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        kept = keep(batch)
+        kept = firsts.take(spark, batch, batch_id).where(F.col("reason").isNull())
         counted, limit = newly_on_time(_day_limit()), _day_limit()
         words.write(kept.where(counted).select("day", F.explode("tokens").alias("word"))
                     .groupBy("day", "word").agg(F.count(F.lit(1)).alias("n_posts")), batch_id)
@@ -108,11 +122,8 @@ def _daily_word_stream(spark: SparkSession, data_dir: str, folder: str | None) -
                   .when(counted & F.col("replaced_ts").isNotNull(), -1))
         late.write(kept.withColumn("change", change).where("change is not null").groupBy("day")
                    .agg(F.sum("change").alias("n_late")), batch_id)
-        kept.unpersist()
 
-    kept = (_cleaned_firsts(spark, data_dir).where(F.col("reason").isNull())
-            .select("day", "tokens", "ingest_ts", "replaced_ts"))
-    run_available(kept.writeStream.foreachBatch(on_batch), f"{base}/checkpoint")
+    run_available(_posts(spark, data_dir).writeStream.foreachBatch(on_batch), f"{base}/checkpoint")
     return words, late
 
 
@@ -155,6 +166,8 @@ def stream_hourly_post_volume(spark: SparkSession, data_dir: str, folder: str |
     base = folder or scratch_path(spark, "stream-hourly")
     posts, hours_seen = BatchTable(f"{base}/posts"), BatchTable(f"{base}/hours")
     progress, written, output = BatchTable(f"{base}/progress"), BatchTable(f"{base}/written"), BatchTable(f"{base}/volume")
+    firsts = FirstDeliveries(f"{base}/firsts", ("date", "user_name", "is_retweet"), lambda posts: posts.withColumn(
+        "hour_start", utc_hour_start(parse_post_time("date"))).drop("date"))
     lateness = F.expr(f"INTERVAL {HOUR_LATENESS_HOURS} HOURS")
 
     def due(upto: int | None = None, done_upto: int | None = None) -> DataFrame:
@@ -168,14 +181,12 @@ def stream_hourly_post_volume(spark: SparkSession, data_dir: str, folder: str |
         return _hour_volume(seen.join(hours, "hour_start", "left_semi"))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        timed = batch.withColumn("hour_start", utc_hour_start(parse_post_time("date")))
-        on_time = keep(timed.where(F.col("hour_start").isNotNull() & newly_on_time(F.col("hour_start") + lateness))
-                       .select("hour_start", "user_name", "is_retweet",
-                               utc_day("hour_start").alias("_hour_day")))
+        read = firsts.take(spark, batch, batch_id)
+        on_time = (read.where(F.col("hour_start").isNotNull() & newly_on_time(F.col("hour_start") + lateness))
+                   .select("hour_start", "user_name", "is_retweet", utc_day("hour_start").alias("_hour_day")))
         posts.write(on_time, batch_id, by=("_hour_day",))
         hours_seen.write(on_time.select("hour_start").distinct(), batch_id)
-        on_time.unpersist()
-        progress.write(batch.agg(F.max("ingest_ts").alias("max_ingest")), batch_id)
+        progress.write(read.agg(F.max("ingest_ts").alias("max_ingest")), batch_id)
         now = progress.read(spark, _PROGRESS_SCHEMA, batch_id).select(F.max("max_ingest")).scalar()
         closed = keep(due(batch_id, batch_id - 1).where(F.col("hour_start") + lateness <= now))
         output.write(volume(closed, batch_id), batch_id)
@@ -183,8 +194,7 @@ def stream_hourly_post_volume(spark: SparkSession, data_dir: str, folder: str |
         written.write(closed, batch_id)
         closed.unpersist()
 
-    firsts = first_deliveries(posts_stream(spark, f"{data_dir}/{POSTS_FILES}"))
-    run_available(firsts.writeStream.foreachBatch(on_batch), f"{base}/checkpoint")
+    run_available(_posts(spark, data_dir).writeStream.foreachBatch(on_batch), f"{base}/checkpoint")
     schema = T.StructType([T.StructField("hour_start", T.TimestampType()), T.StructField("n_posts", T.LongType()),
                            T.StructField("n_users", T.LongType()), T.StructField("n_retweets", T.LongType())])
     still_open = keep(due())
@@ -214,6 +224,7 @@ def _window_stream(spark: SparkSession, data_dir: str, folder: str | None,
     base = folder or scratch_path(spark, "stream-windows")
     baskets, progress, daily = BatchTable(f"{base}/baskets"), BatchTable(f"{base}/progress"), BatchTable(f"{base}/daily")
     written, topics_out = BatchTable(f"{base}/written"), BatchTable(f"{base}/topics")
+    firsts = _cleaned_firsts(spark, data_dir, base)
 
     def calendar(upto: int | None = None) -> DataFrame:
         return keep(calendar_from_daily(daily.read(spark, _DAILY_SCHEMA, upto), WINDOW_DAYS, min_support=min_support))
@@ -231,11 +242,11 @@ def _window_stream(spark: SparkSession, data_dir: str, folder: str | None,
         return windowed_frequent_itemsets(seen, min_support, WINDOW_DAYS, calendar=cal.join(windows, "window_start", "left_semi"))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        kept = keep(batch.where(F.col("reason").isNull() & newly_on_time(_day_limit())))
+        read = firsts.take(spark, batch, batch_id)
+        kept = read.where(F.col("reason").isNull() & newly_on_time(_day_limit()))
         baskets.write(kept.select("day", "tokens"), batch_id, by=("day",))
         daily.write(kept.groupBy("day").agg(F.count(F.lit(1)).alias("n")), batch_id)
-        kept.unpersist()
-        progress.write(batch.agg(F.max("ingest_ts").alias("max_ingest")), batch_id)
+        progress.write(read.agg(F.max("ingest_ts").alias("max_ingest")), batch_id)
         now = progress.read(spark, _PROGRESS_SCHEMA, batch_id).select(F.max("max_ingest")).scalar()
         cal = calendar(batch_id)
         closed = keep(due(cal, batch_id, batch_id - 1)
@@ -244,8 +255,7 @@ def _window_stream(spark: SparkSession, data_dir: str, folder: str | None,
         # Written last: a batch that breaks off before this is done again as a whole.
         written.write(closed, batch_id)
 
-    stream = _cleaned_firsts(spark, data_dir).select("day", "tokens", "ingest_ts", "replaced_ts", "reason")
-    run_available(stream.writeStream.foreachBatch(on_batch), f"{base}/checkpoint")
+    run_available(_posts(spark, data_dir).writeStream.foreachBatch(on_batch), f"{base}/checkpoint")
     cal = calendar()
     still_open = keep(due(cal))
     closed = latest(topics_out.read(spark, _TOPICS_SCHEMA, batch=True),

@@ -1,59 +1,28 @@
 """Building blocks for restartable streaming jobs.
 
-``first_deliveries`` keeps one row per post id, the earliest delivery, with the ids' times held in
-the query's state store (checkpointed with it); an earlier delivery that is read later comes as a correction. ``BatchTable`` is an append-only table written
+``BatchTable`` is an append-only table written
 from ``foreachBatch``: each micro-batch writes its own partition, keyed by the batch id, with
 dynamic partition overwrite, so a batch replayed after a failure replaces its earlier partial
-output instead of adding to it. Results that later input can still change are written anew, and
-``pending`` tells which.
+output instead of adding to it. ``FirstDeliveries`` keeps the earliest delivery of every post id in such a
+table; an earlier delivery that is read later comes as a correction. Results that later input can still change
+are written anew, and ``pending`` tells which.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from wordtide.operators.posts import first_deliveries
 from wordtide.sources.tables import POSTS_RAW_SCHEMA
 
 BATCH_COL = "_batch"
-
-# The per-post state function runs in Python workers; ship this module's code with it, so the
-# workers need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def _earliest_so_far(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the earliest delivery of a post when it is earlier than all seen before, with the time that it replaces."""
-    batch = pd.concat(list(frames), ignore_index=True)
-    first = batch.loc[[batch["ingest_ts"].idxmin()]]
-    time = first["ingest_ts"].iloc[0].value
-    before = state.get[0] if state.exists else None
-    if before is None or time < before:
-        state.update((time,))
-        yield first.assign(replaced_ts=pd.to_datetime(pd.Series([before], index=first.index), unit="ns"))
-
-
-_FIRSTS_SCHEMA = T.StructType([*POSTS_RAW_SCHEMA.fields, T.StructField("replaced_ts", T.TimestampType())])
-
-
-def first_deliveries(stream: DataFrame) -> DataFrame:
-    """The earliest delivery of each post id, whatever order the files are read in.
-
-    A post comes once, with a null ``replaced_ts``. If an earlier delivery of it is read afterwards, that one comes
-    too, and ``replaced_ts`` is the time of the delivery that it replaces.
-    """
-    return stream.groupBy("post_id").applyInPandasWithState(
-        _earliest_so_far, outputStructType=_FIRSTS_SCHEMA,
-        stateStructType=T.StructType([T.StructField("first", T.LongType())]),
-        outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
+# Bytes of files in a micro-batch: enough to keep a cluster busy, so that a batch's fixed costs stay small beside its work.
+BATCH_BYTES = 512 << 20
 
 
 def newly_on_time(limit: Column) -> Column:
@@ -61,13 +30,12 @@ def newly_on_time(limit: Column) -> Column:
     return (F.col("ingest_ts") < limit) & (F.col("replaced_ts").isNull() | (F.col("replaced_ts") >= limit))
 
 
-def posts_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Raw posts read as a stream of the Parquet files that ``path`` names.
+def posts_stream(spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Raw posts read as a stream of the Parquet files that ``path`` names, so many bytes of files at a time.
 
     It may name a file, a folder of part files, or several of either by a pattern.
     """
-    return (spark.readStream.schema(POSTS_RAW_SCHEMA)
-            .option("maxFilesPerTrigger", max_files_per_trigger).parquet(path))
+    return spark.readStream.schema(POSTS_RAW_SCHEMA).option("maxBytesPerTrigger", batch_bytes).parquet(path)
 
 
 class BatchTable:
@@ -78,6 +46,9 @@ class BatchTable:
 
     def write(self, df: DataFrame, batch_id: int, by: tuple[str, ...] = ()) -> None:
         """Write one batch; ``by`` adds partition columns (for example the day) below the batch."""
+        if by:
+            # Rows of a day come together first, or every task would write a small file for each day.
+            df = df.hint("rebalance", *map(F.col, by))
         (df.withColumn(BATCH_COL, F.lit(int(batch_id)))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BATCH_COL, *by).parquet(self.path))
@@ -93,6 +64,33 @@ class BatchTable:
         return df if batch else df.drop(BATCH_COL)
 
 
+class FirstDeliveries:
+    """The earliest delivery of each post id, whatever order the files are read in.
+
+    ``take`` gives a micro-batch's deliveries that are earlier than all seen before. A post comes once, with a null
+    ``replaced_ts``. If an earlier delivery of it is read afterwards, that one comes too, and ``replaced_ts`` is the
+    time of the delivery that it replaces. ``columns`` are the posts' columns to keep; ``derive`` turns
+    them into what is stored, and must keep ``post_id`` and ``ingest_ts``.
+    """
+
+    def __init__(self, path: str, columns: tuple[str, ...], derive: Callable[[DataFrame], DataFrame] = lambda df: df):
+        self.table, self.columns, self.derive = BatchTable(path), columns, derive
+
+    def take(self, spark: SparkSession, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Store and return the batch's new first deliveries. Of the batches before, only ids and times are read."""
+        seen = (self.table.read(spark, _TIMES_SCHEMA, batch_id - 1).groupBy("post_id")
+                .agg(F.min("ingest_ts").alias("replaced_ts")))
+        firsts = (first_deliveries(batch, self.columns).join(seen, "post_id", "left")
+                  .where(F.col("replaced_ts").isNull() | (F.col("ingest_ts") < F.col("replaced_ts"))))
+        found = self.derive(firsts)
+        self.table.write(found, batch_id)
+        return (self.table.read(spark, found.schema, batch_id, batch=True)
+                .where(F.col(BATCH_COL) == batch_id).drop(BATCH_COL))
+
+
+_TIMES_SCHEMA = T.StructType([POSTS_RAW_SCHEMA["post_id"], POSTS_RAW_SCHEMA["ingest_ts"]])
+
+
 def pending(seen: DataFrame, done: DataFrame, key: str) -> DataFrame:
     """The keys that got input (``seen``) in a later batch than their last result (``done``), or have none."""
     newest = lambda df, name: df.groupBy(key).agg(F.max(BATCH_COL).alias(name))

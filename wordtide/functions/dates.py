@@ -84,12 +84,12 @@ def parse_post_time(date: Column | str) -> Column:
         return F.when(p == "", F.lit(default)).otherwise(p.try_cast("int"))
 
     day = _make_day(part(1), part(2), part(3))
-    ts = F.try_make_timestamp(
-        F.year(day), F.month(day), F.dayofmonth(day), num(4, 0), num(5, 0),
-        num(6, 0).cast("decimal(16,6)"), F.lit("UTC"))
     hour, minute, second = num(4, 0), num(5, 0), num(6, 0)
+    seconds = (hour * 3600 + minute * 60 + second).cast("long")
+    # The day is used once: each use would read its parts out of the text again.
+    ts = F.timestamp_micros(F.unix_date(day).cast("long") * F.lit(_MICROS_PER_DAY) + seconds * F.lit(1_000_000))
     valid_time = hour.between(0, 23) & minute.between(0, 59) & second.between(0, 59)
-    return F.when(ok & day.isNotNull() & valid_time, ts)
+    return F.when(ok & valid_time, ts)
 
 
 def utc_day(ts: Column | str) -> Column:

@@ -7,7 +7,7 @@ import math
 from pyspark.sql import functions as F
 
 from wordtide.operators.approx import near_duplicate_groups
-from wordtide.operators.topic_model import fit_topic_model
+from wordtide.operators.topic_model import digamma, fit_topic_model
 
 
 def test_near_duplicates_group_copies_and_close_sets(spark):
@@ -54,3 +54,21 @@ def test_near_duplicate_groups_of_given_posts(spark, sf_dir):
     for members in groups.values():
         sets = {s for m in members for s in words[m]}
         assert len(sets) == 1 or all(any(alike(s, t) for t in sets if t is not s) for s in sets)
+
+
+def test_topic_model_is_the_same_however_rows_are_spread_and_tells_topics_apart(spark):
+    """Every basket is about one of two subjects; the order and the partitions of the rows don't matter."""
+    assert abs(digamma(0.1) + 10.4237549404) < 1e-9 and abs(digamma(5.0) - 1.5061176685) < 1e-9
+    subjects = (["mask", "virus", "school", "cases"], ["goal", "match", "team", "league"])
+    rows = [(i, [w for j, w in enumerate(subjects[i % 2]) if j != i // 2 % 4]) for i in range(400)] + [(400, []), (401, ["once"])]
+    baskets = spark.createDataFrame(rows, "row_index BIGINT, tokens ARRAY<STRING>")
+    found = []
+    for spread in (baskets.coalesce(1), baskets.orderBy(F.desc("row_index")).repartition(5)):
+        per_doc, terms = fit_topic_model(spread, k=2, max_iter=10)
+        found.append({r.row_index: r.mixture for r in per_doc.collect()})
+        assert {r.word for r in terms.collect()} == {w for s in subjects for w in s}
+    assert found[0].keys() == found[1].keys() == set(range(402))
+    assert all(math.isclose(a, b, abs_tol=1e-6) for i in found[0] for a, b in zip(found[0][i], found[1][i]))
+    assert found[0][400] == found[0][401] == [0.0, 0.0]
+    main = [{found[0][i].index(max(found[0][i])) for i in range(s, 400, 2)} for s in (0, 1)]
+    assert len(main[0]) == len(main[1]) == 1 and main[0] != main[1]

@@ -111,7 +111,7 @@ def test_part_files_in_any_order_and_resumed_equal_one_file(spark, small_dir, jo
 
 
 @pytest.mark.parametrize("job", [jobs.stream_clean_posts, jobs.stream_daily_word_counts, jobs.stream_hourly_post_volume, jobs.stream_late_posts,
-                                 jobs.stream_ingest_funnel, jobs.stream_window_topics], ids=lambda job: job.__name__)
+                                 jobs.stream_ingest_funnel, jobs.stream_window_topics, jobs.stream_topic_onsets], ids=lambda job: job.__name__)
 def test_many_small_files_are_read_together(spark, small_dir, job):
     """Part files that came together are one micro-batch, not one for each file."""
     folder, work = tempfile.mkdtemp(prefix="stream-test-"), tempfile.mkdtemp(prefix="stream-test-")

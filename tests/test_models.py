@@ -72,3 +72,11 @@ def test_topic_model_is_the_same_however_rows_are_spread_and_tells_topics_apart(
     assert found[0][400] == found[0][401] == [0.0, 0.0]
     main = [{found[0][i].index(max(found[0][i])) for i in range(s, 400, 2)} for s in (0, 1)]
     assert len(main[0]) == len(main[1]) == 1 and main[0] != main[1]
+
+
+def test_topic_words_need_words_of_several_baskets(spark):
+    """Where no two baskets share a word there is nothing to learn: no topic words, and empty mixtures."""
+    baskets = spark.createDataFrame([(1, ["one", "two"]), (2, ["three"])], "row_index BIGINT, tokens ARRAY<STRING>")
+    per_doc, terms = fit_topic_model(baskets, k=3)
+    assert terms.count() == 0
+    assert {r.row_index: r.mixture for r in per_doc.collect()} == {1: [0.0] * 3, 2: [0.0] * 3}

@@ -9,7 +9,7 @@ import random
 from collections import Counter
 
 from wordtide.operators.mining import frequent_itemsets, mine_itemsets
-from wordtide.operators.rules import association_rules, closed_itemsets, maximal_itemsets
+from wordtide.operators.rules import association_rules, closed_itemsets, maximal_itemsets, rule_predictions
 from wordtide.operators.topics import persistent_from_windowed, topic_series, windowed_frequent_itemsets
 from wordtide.operators.windows import window_calendar
 
@@ -157,3 +157,23 @@ def test_overlapping_groups_count_each_basket_once(spark):
                 if least and (n := sum(t.issuperset(items) for t in held)) >= least:
                     expected[first, items] = n
     assert {(r["first"], tuple(r["items"])): r["freq"] for r in found.collect()} == expected
+
+
+def test_predictions_shuffle_the_baskets_once(spark):
+    """Baskets and what is found in them are partitioned by key alone, in one shuffle that both sides of the join read."""
+    baskets = spark.createDataFrame([(1, ["a", "b"]), (2, ["c"]), (3, []), (None, ["a"])], "row_index LONG, tokens ARRAY<STRING>")
+    rules = spark.createDataFrame([(["a"], "b"), (["a"], "d"), (["a", "b"], "e"), (["c"], "a")],
+                                  "antecedent ARRAY<STRING>, consequent STRING")
+    found = rule_predictions(baskets, rules)
+    assert {r.row_index: r.prediction for r in found.collect()} == {1: ["d", "e"], 2: ["a"], 3: [], None: []}
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    # The rules' own small tables are computed before and stand below a cached relation.
+    shuffles, cached = [], None
+    for line in plan.splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        cached = None if cached is not None and depth <= cached else cached
+        if cached is None and "InMemoryRelation" in line:
+            cached = depth
+        if cached is None and "Exchange hashpartitioning" in line and "ReusedExchange" not in line:
+            shuffles.append(line)
+    assert len(shuffles) == 1 and "row_index" in shuffles[0]

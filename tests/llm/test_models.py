@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -84,6 +86,28 @@ def test_scores_without_texts_or_training(spark):
     assert score_texts(docs.where("doc_id > 5"), F.lit(True)).count() == 0
 
 
+def test_more_blocks_than_pairs_of_bytes(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, "a" * i) for i in range(1, 25)], "doc_id long, text string").coalesce(1)
+    whole = score_texts(docs, F.col("doc_id") > 3).orderBy("doc_id").toPandas()
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 1)
+    parted = score_texts(docs, F.col("doc_id") > 3).orderBy("doc_id").toPandas()
+    assert np.allclose(whole, parted, rtol=1e-5)
+
+
+def test_equal_runs_of_many_blocks_take_little_memory():
+    runs = np.arange(1 << 14, dtype=np.uint64) << np.uint64(8)
+    asked = pa.table({"runs": pa.array([runs.tobytes()] * 300, pa.binary()),
+                      "counts": pa.array([np.ones(len(runs), np.uint32).tobytes()] * 300, pa.binary()),
+                      "words": pa.array([[b"a"]] * 300, pa.list_(pa.binary())),
+                      "word_counts": pa.array([[1]] * 300, pa.list_(pa.int64()))})
+    tracemalloc.start()
+    shard = language_model.Shard(asked)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (shard.runs == runs).all() and (shard.counts == 300).all() and shard.word_counts.tolist() == [300]
+    assert peak < 2 * asked.nbytes
+
+
 def test_eigenvalues_are_counted_and_found():
     rng = np.random.default_rng(4)
     for _ in range(100):
